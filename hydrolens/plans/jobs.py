@@ -1,0 +1,288 @@
+"""Runnable jobs over an exported table folder.
+
+Each job takes a session and the folder holding ``coletas.parquet``,
+``locais.parquet`` and ``fotos.parquet``, reads them with their declared
+schemas and returns the result DataFrame (lazily where possible).  Jobs
+that must leave a table behind write it as a new version under the shared
+checkpoint folder and return the written rows.  The parameter values used by
+the overview jobs (a site, classes, a period, chart selections) are named
+constants below, so every job is reproducible.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hydrolens import schemas
+from hydrolens.operators import distributions, filters, ordering, reports, selection, summaries, view
+from hydrolens.operators.filters import Filters
+from hydrolens.operators.selection import Selection
+from hydrolens.session import shared_dir
+from hydrolens.sources import snapshots, tables
+
+#: Overview filters of the flagship job: one site category and one year.
+FLAGSHIP_FILTERS = Filters(site="Prédio 1", start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31))
+#: Site, classes and period used by the single-filter jobs.
+SITE = "Anexo II"
+CLASSES = ("Ácido", "Neutro")
+PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 8, 31))
+#: Chart clicks used by the drill-down jobs.
+DRILL_RANK = 1
+SCATTER_POSITIONS = (0, 1, 5, 42, 600)
+MAP_POSITIONS = (0, 3, 7)
+SELECTION = Selection(pie=(0,), bar=(1,), scatter=(), map=(2,))
+#: Ids that are never sample ids, appended to lookups to show they are ignored.
+UNKNOWN_IDS = (-1, -2)
+
+
+def _dataset_key(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_root(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Folder of a table written from the sources in ``source_dir``."""
+    return shared_dir(spark, "tables", _dataset_key(source_dir), table)
+
+
+def _sources(spark: SparkSession, source_dir: str) -> tables.Sources:
+    return tables.read_sources(spark, source_dir)
+
+
+def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return view.enriched_view(s.coletas, s.locais, s.fotos)
+
+
+def _base(spark: SparkSession, source_dir: str) -> DataFrame:
+    return filters.apply_filters(_enriched(spark, source_dir))
+
+
+def _samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return view.one_row_per_sample(s.coletas, s.locais, s.fotos)
+
+
+# --- loading -------------------------------------------------------------
+
+def read_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.source_row_counts(_sources(spark, source_dir))
+
+
+def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.parse_timestamps(_sources(spark, source_dir).coletas)
+
+
+def require_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return tables.require_rows(view.sample_view(s.coletas, s.locais, s.fotos))
+
+
+def sample_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the sample view, refusing an empty ``coletas``, and write it as a table."""
+    s = _sources(spark, source_dir)
+    tables.require_rows(s.coletas, "coletas table")
+    built = view.sample_view(s.coletas, s.locais, s.fotos)
+    return snapshots.publish_and_read(built, output_root(spark, source_dir, "sample_view"))
+
+
+def enrich_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return view.enrich_samples(view.sample_view(s.coletas, s.locais, s.fotos))
+
+
+def enriched_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the enriched view as a new complete snapshot version and return it."""
+    return snapshots.publish_and_read(_enriched(spark, source_dir),
+                                      output_root(spark, source_dir, "enriched"))
+
+
+def snapshot_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serve the enriched snapshot, rebuilding it when older than 300 seconds."""
+    return snapshots.refresh(spark, output_root(spark, source_dir, "enriched"),
+                             lambda: _enriched(spark, source_dir), ttl_seconds=300)
+
+
+def join_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return view.join_sites(s.coletas, s.locais)
+
+
+def join_photos(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return view.join_photos(view.join_sites(s.coletas, s.locais), s.fotos).select(
+        "coleta_id", "url_foto")
+
+
+def one_row_per_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _samples(spark, source_dir)
+
+
+# --- filters and drill-down ----------------------------------------------
+
+def filter_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    return filters.filter_site(_enriched(spark, source_dir), SITE)
+
+
+def filter_ph_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return filters.filter_ph_classes(_enriched(spark, source_dir), CLASSES)
+
+
+def filter_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return filters.filter_period(_enriched(spark, source_dir), *PERIOD)
+
+
+def apply_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _base(spark, source_dir)
+
+
+def drill_ph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.drill_ph_rank(_base(spark, source_dir), DRILL_RANK)
+
+
+def drill_site_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.drill_site_rank(_base(spark, source_dir), DRILL_RANK)
+
+
+def select_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.select_rows(_base(spark, source_dir), SCATTER_POSITIONS)
+
+
+def select_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.select_map_points(_base(spark, source_dir), MAP_POSITIONS)
+
+
+def cross_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.cross_filter(_base(spark, source_dir), SELECTION)
+
+
+def lookup_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Look up every sample id of ``coletas`` plus ids that do not exist."""
+    s = _sources(spark, source_dir)
+    ids = s.coletas.select("coleta_id").unionByName(
+        spark.createDataFrame([(i,) for i in UNKNOWN_IDS], "coleta_id bigint"))
+    return selection.lookup_samples(view.enriched_view(s.coletas, s.locais, s.fotos), ids)
+
+
+# --- overview figures -----------------------------------------------------
+
+def sample_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.sample_count(_base(spark, source_dir))
+
+
+def measurement_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.measurement_means(_base(spark, source_dir))
+
+
+def ph_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.ph_distribution(_base(spark, source_dir))
+
+
+def site_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.site_counts(_base(spark, source_dir))
+
+
+def geo_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.geo_counts(_base(spark, source_dir))
+
+
+def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.date_bounds(_enriched(spark, source_dir))
+
+
+def site_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.site_options(_enriched(spark, source_dir))
+
+
+def ph_class_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.ph_class_options(_enriched(spark, source_dir))
+
+
+def scatter_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.scatter_series(_base(spark, source_dir))
+
+
+def temperatures_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.temperatures_long(_base(spark, source_dir))
+
+
+def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.kpi_report(_base(spark, source_dir))
+
+
+def overview_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and mean readings for the flagship filters (one site, one year)."""
+    return summaries.overview_summary(_enriched(spark, source_dir), FLAGSHIP_FILTERS)
+
+
+def turbidity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.turbidity_histogram(_base(spark, source_dir))
+
+
+def temperature_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.temperature_box_stats(_base(spark, source_dir))
+
+
+def temperature_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.temperature_outliers(_base(spark, source_dir))
+
+
+def measurement_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.measurement_quartiles(_samples(spark, source_dir), schemas.MEASURES)
+
+
+def approx_measurement_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.approx_measurement_quantiles(_samples(spark, source_dir),
+                                                      schemas.MEASURES)
+
+
+# --- ordering, labels and the catalogue ------------------------------------
+
+def newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ordering.newest_first(_enriched(spark, source_dir))
+
+
+def sort_by_site_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ordering.sort_by_site_order(_enriched(spark, source_dir))
+
+
+def sample_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ordering.sample_labels(_enriched(spark, source_dir))
+
+
+def sample_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ordering.sample_catalog(_enriched(spark, source_dir))
+
+
+# --- sites, photos and classifications --------------------------------------
+
+def categorize_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return view.categorized_sites(_sources(spark, source_dir).locais).select(
+        "local_id", "descricao_local", "local_categoria")
+
+
+def normalize_photo_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.normalize_photo_urls(_sources(spark, source_dir).fotos)
+
+
+def resolve_photo_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.resolve_photo_links(_sources(spark, source_dir).fotos)
+
+
+def classify_turbidity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.classify_turbidity(_sources(spark, source_dir).coletas)
+
+
+def classify_ph(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.classify_ph(_sources(spark, source_dir).coletas)
+
+
+def classify_water_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.classify_water_temperature(_sources(spark, source_dir).coletas)
+
+
+def sample_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sample_report(_enriched(spark, source_dir))
