@@ -22,6 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrolens.operators.ordering import freeze
 from hydrolens.operators.summaries import temperatures_long
 
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
@@ -33,7 +34,8 @@ def cumulative_counts(values: DataFrame, group_cols: list[str], value_col: str,
     counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
     n = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).asc()]
-    ranged = counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # frozen so that both branches below see the same split points
+    ranged = freeze(counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local_cum", F.sum("_c").over(within))

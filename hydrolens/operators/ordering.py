@@ -6,6 +6,13 @@ samples the key to pick balanced split points), work inside each range in
 parallel, and combine the ranges through a table with one row per range,
 which is the only part that is gathered and is bounded by the partition
 count.
+
+The range-partitioned rows are read by two branches (the per-range totals
+and the rows themselves).  Each execution of a range exchange draws its own
+sample, so the split points could differ between the branches; the
+partitioned rows are therefore written once with a reliable checkpoint
+(under the session's checkpoint folder, which survives executor loss) and
+both branches read that copy.
 """
 
 from __future__ import annotations
@@ -15,11 +22,18 @@ from pyspark.sql import functions as F
 
 from hydrolens.functions.categories import SITE_ORDER, order_rank
 from hydrolens.functions.formatting import zero_padded
+from hydrolens.session import ensure_checkpoint_dir
 
 _PART = "_range_part"
 _IDX = "_range_idx"
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint and return the frozen copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _num_ranges(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -38,10 +52,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "posicao",
     matter.
     """
     n = _num_ranges(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_IDX, F.monotonically_increasing_id()
-                          - F.col(_PART).cast("long") * F.lit(1 << 33)))
+    ranged = freeze(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                    .withColumn(_PART, F.spark_partition_id())
+                    .withColumn(_IDX, F.monotonically_increasing_id()
+                                - F.col(_PART).cast("long") * F.lit(1 << 33)))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -60,7 +74,8 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, name: str,
     row has a value.
     """
     n = _num_ranges(df, num_partitions)
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn(_PART, F.spark_partition_id())
+    ranged = freeze(df.repartitionByRange(n, F.col(order_col))
+                    .withColumn(_PART, F.spark_partition_id()))
     within = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max(value_col).over(within))
