@@ -3,13 +3,13 @@
 All are aggregations whose partial step runs map-side before the shuffle,
 so a hot category or site costs one combined row per task, not a hot task.
 Ranks over grouped rows use the range-partitioned numbering of
-:mod:`hydrolens.operators.ordering`, and shares divide by a one-row total
-that is broadcast.
+:mod:`hydrolens.operators.ordering`; shares divide by a total taken over the
+grouped rows (one per class or category), never over the data rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.functions.formatting import fixed, with_unit
@@ -28,19 +28,11 @@ def with_share(df: DataFrame, count_col: str, name: str = "percentual",
                by: list[str] | None = None) -> DataFrame:
     """Add ``100 * count / total``, the total taken over ``by`` groups (or all rows).
 
-    The totals are an aggregate of ``df`` itself, one row per ``by`` group,
-    joined back on the group keys (broadcast when they are few).
+    ``df`` is an already grouped table (one row per class or category), so
+    the window holding a total sees only those grouped rows.
     """
-    by = by or []
-    if not by:
-        keyed = df.withColumn("_all", F.lit(1))
-        totals = keyed.groupBy("_all").agg(F.sum(count_col).alias("_total"))
-        out = keyed.join(F.broadcast(totals), "_all").drop("_all")
-    else:
-        totals = df.groupBy(*by).agg(F.sum(count_col).alias("_total"))
-        out = df.join(totals, [df[c].eqNullSafe(totals[c]) for c in by]).drop(
-            *[totals[c] for c in by])
-    return out.withColumn(name, F.lit(100.0) * F.col(count_col) / F.col("_total")).drop("_total")
+    total = F.sum(count_col).over(Window.partitionBy(*(by or [])))
+    return df.withColumn(name, F.lit(100.0) * F.col(count_col) / total)
 
 
 def sample_count(df: DataFrame) -> DataFrame:

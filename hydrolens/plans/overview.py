@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolens.operators import distributions, filters, selection, summaries
+from hydrolens.operators import dashboard, distributions, filters, selection, summaries
 from hydrolens.plans.common import (BASE_SQL, CLASSES, DRILL_RANK, ENRICHED_COLUMNS_SQL,
                                     ENRICHED_SQL, FLAGSHIP_FILTERS, MAP_POSITIONS, PERIOD,
                                     SCATTER_POSITIONS, SELECTION, SITE, base, enriched)
@@ -331,3 +331,8 @@ WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)"""
 def temperature_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outlying water and air readings of the base frame."""
     return distributions.temperature_outliers(base(spark, source_dir))
+
+
+def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every overview figure for the flagship filters and the chart selections."""
+    return dashboard.overview_figures(enriched(spark, source_dir), FLAGSHIP_FILTERS, SELECTION)
