@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrolens.plans import details, loading, overview
+from hydrolens.plans import details, insights, loading, overview, quality
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -53,6 +53,28 @@ CASES = [
     (details.classify_ph, details.PH_BADGES_SQL),
     (details.classify_water_temperature, details.WATER_TEMPERATURE_CLASSES_SQL),
     (details.sample_report, details.SAMPLE_RECORDS_SQL),
+    (quality.orphan_samples, quality.UNKNOWN_SITE_SAMPLES_SQL),
+    (quality.orphan_photos, quality.UNKNOWN_SAMPLE_PHOTOS_SQL),
+    (quality.duplicate_photo_rows, quality.REPEATED_PHOTO_ROWS_SQL),
+    (quality.duplicate_sample_entries, quality.REPEATED_SAMPLE_ENTRIES_SQL),
+    (quality.duplicate_sites, quality.REPEATED_SITES_SQL),
+    (quality.invalid_photo_links, quality.UNUSABLE_PHOTO_LINKS_SQL),
+    (quality.physical_range_violations, quality.IMPOSSIBLE_READINGS_SQL),
+    (quality.late_entries, quality.LATE_ENTRIES_SQL),
+    (insights.category_measurement_summary, insights.CATEGORY_SUMMARY_SQL),
+    (insights.monthly_category_summary, insights.MONTHLY_CATEGORY_SQL),
+    (insights.ph_class_by_category, insights.PH_BADGE_BY_CATEGORY_SQL),
+    (insights.turbidity_status_by_category, insights.TURBIDITY_CLASS_BY_CATEGORY_SQL),
+    (insights.heated_water_by_category, insights.HEATED_WATER_SHARE_SQL),
+    (insights.photo_coverage_by_category, insights.PHOTO_COVERAGE_SQL),
+    (insights.air_humidity_correlation, insights.AIR_HUMIDITY_CORRELATION_SQL),
+    (insights.site_summary, insights.SITE_SUMMARY_SQL),
+    (insights.site_latest_sample, insights.SITE_LATEST_SAMPLE_SQL),
+    (insights.top_sites, insights.TOP_SITES_SQL),
+    (insights.daily_sample_counts, insights.DAILY_COUNTS_SQL),
+    (insights.approx_frequent_sites, insights.FREQUENT_SITES_SQL),
+    (insights.measurement_quartiles, insights.READING_QUARTILES_SQL),
+    (insights.ph_class_thresholds, insights.PH_THRESHOLDS_SQL),
 ]
 
 
