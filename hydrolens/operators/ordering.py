@@ -10,28 +10,35 @@ count.
 The range-partitioned rows are read by two branches (the per-range totals
 and the rows themselves).  Each execution of a range exchange draws its own
 sample, so the split points could differ between the branches; the
-partitioned rows are therefore written once with a reliable checkpoint
-(under the session's checkpoint folder, which survives executor loss) and
-both branches read that copy.
+partitioned rows are therefore written once as a Parquet table under the
+session's shared checkpoint folder (which survives executor loss) and both
+branches read that copy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.functions.categories import SITE_ORDER, order_rank
 from hydrolens.functions.formatting import zero_padded
-from hydrolens.session import ensure_checkpoint_dir
+from hydrolens.session import shared_dir
 
 _PART = "_range_part"
 _IDX = "_range_idx"
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the frozen copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    A columnar write is much cheaper than an RDD checkpoint of the same rows,
+    and like it the copy survives the loss of executors and cuts lineage.
+    """
+    path = shared_dir(df.sparkSession, "frozen", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _num_ranges(df: DataFrame, num_partitions: int | None) -> int:

@@ -66,7 +66,17 @@ def sample_report(view: DataFrame, limit_turbidity: int = classify.TURBIDITY_LIM
     reading gives a null field, except the note, which reads
     ``Sem descrição``.
     """
-    rows = first_row_per_sample(view)
+    return sample_records(first_row_per_sample(view), limit_turbidity, limit_water)
+
+
+def sample_records(rows: DataFrame, limit_turbidity: int = classify.TURBIDITY_LIMIT,
+                   limit_water: float = classify.WATER_TEMPERATURE_LIMIT) -> DataFrame:
+    """The detail record of rows that are already one per sample.
+
+    :func:`hydrolens.operators.view.one_row_per_sample` gives such rows
+    without materialising the photo fan-out, which makes this the cheaper
+    path from the source tables.
+    """
     links = photo_link_columns(F.col("url_foto"))
     t = F.col("turbidez_ntu")
     deg = " °C"

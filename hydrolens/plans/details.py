@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrolens.operators import ordering, reports, selection, view
 from hydrolens.plans.common import (ENRICHED_COLUMNS_SQL, ENRICHED_SQL, SAMPLES_SQL, UNKNOWN_IDS,
-                                    enriched, sources)
+                                    enriched, samples, sources)
 
 NEWEST_FIRST_POSITIONS_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY data_hora DESC NULLS LAST, coleta_id,
@@ -149,4 +149,4 @@ FROM r"""
 
 def sample_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The detail record of every sample in the view."""
-    return reports.sample_report(enriched(spark, source_dir))
+    return reports.sample_records(samples(spark, source_dir))
