@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hydrolens.functions import classify
 from hydrolens.functions.formatting import fixed, scientific, shortest_double_text, with_unit
-from hydrolens.functions.links import direct_view_url, photo_link_columns
+from hydrolens.functions.links import (OPEN_PREFIX, OPEN_SUFFIX, THUMBNAIL_PREFIX, THUMBNAIL_SUFFIX,
+                                       direct_view_url, photo_file_id, photo_link_columns)
 from hydrolens.operators.selection import first_row_per_sample
 
 
@@ -77,28 +78,39 @@ def sample_records(rows: DataFrame, limit_turbidity: int = classify.TURBIDITY_LI
     without materialising the photo fan-out, which makes this the cheaper
     path from the source tables.
     """
-    links = photo_link_columns(F.col("url_foto"))
-    t = F.col("turbidez_ntu")
-    deg = " °C"
-    return rows.select(
+    # shared intermediate results first, so each is computed once per row
+    staged = rows.select(
+        "*", photo_file_id(F.col("url_foto")).alias("_fid"),
+        F.concat(shortest_double_text(F.col("latitude")), F.lit(", "),
+                 shortest_double_text(F.col("longitude"))).alias("_coords"),
+        classify.truncated(F.col("turbidez_ntu")).alias("_turb"))
+    fid, turb, deg = F.col("_fid"), F.col("_turb"), " °C"
+    status = (F.when(F.col("url_foto").isNull(), F.lit("missing"))
+              .when(fid.isNotNull(), F.lit("ok")).otherwise(F.lit("invalid")))
+    return staged.select(
         "coleta_id",
         F.concat(F.lit("#"), F.col("coleta_id").cast("string")).alias("id_texto"),
         F.date_format("data_hora", "dd/MM/yyyy").alias("data"),
         F.date_format("data_hora", "HH:mm:ss").alias("hora"),
         "local_categoria", "descricao_local", "carac_ph",
-        F.concat(shortest_double_text(F.col("latitude")), F.lit(", "),
-                 shortest_double_text(F.col("longitude"))).alias("coordenadas"),
+        F.col("_coords").alias("coordenadas"),
         F.coalesce(F.col("descricao_amostra"), F.lit("Sem descrição")).alias("nota"),
         fixed(F.col("ph"), 2).alias("ph_texto"),
         with_unit(fixed(F.col("temp_agua_c"), 1), deg).alias("agua_texto"),
         with_unit(fixed(F.col("temp_ar_c"), 1), deg).alias("ar_texto"),
         with_unit(fixed(F.col("ponto_orvalho_c"), 1), deg).alias("orvalho_texto"),
         with_unit(fixed(F.col("umidade_ar_perc"), 1), " %").alias("umidade_texto"),
-        with_unit(classify.truncated(t).cast("string"), " NTU").alias("turbidez_texto"),
+        with_unit(turb.cast("string"), " NTU").alias("turbidez_texto"),
         with_unit(scientific(F.col("h_ion_conc")), " mol/L").alias("h_texto"),
         with_unit(scientific(F.col("oh_ion_conc")), " mol/L").alias("oh_texto"),
-        classify.turbidity_class(t, limit_turbidity).alias("classe_turbidez"),
-        classify.turbidity_status(t, limit_turbidity).alias("status_turbidez"),
+        F.when(turb.isNotNull(), F.when(turb > F.lit(limit_turbidity), F.lit("Alta"))
+               .otherwise(F.lit("Baixa"))).alias("classe_turbidez"),
+        F.when(turb.isNotNull(), F.when(turb > F.lit(limit_turbidity), F.lit("Turbidez Alta"))
+               .otherwise(F.lit("Turbidez Normal"))).alias("status_turbidez"),
         classify.ph_badge(F.col("carac_ph")).alias("classe_ph"),
         classify.water_temperature_class(F.col("temp_agua_c"), limit_water).alias("classe_agua"),
-        *[c.alias(name) for name, c in links.items()])
+        fid.alias("foto_id"),
+        F.concat(F.lit(THUMBNAIL_PREFIX), fid, F.lit(THUMBNAIL_SUFFIX)).alias("foto_miniatura"),
+        F.when(fid.isNotNull(), F.concat(F.lit(OPEN_PREFIX), fid, F.lit(OPEN_SUFFIX)))
+        .otherwise(F.col("url_foto")).alias("foto_link"),
+        status.alias("foto_status"))
