@@ -55,8 +55,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, before: int | None = None,
+                 keep_batch: bool = False) -> DataFrame | None:
     """Rows written by :func:`write_batch`, optionally only of batches before ``before``."""
     try:
         df = spark.read.parquet(root)
@@ -64,7 +64,7 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
         return None
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(before))
-    return df.drop(BATCH)
+    return df if keep_batch else df.drop(BATCH)
 
 
 def _ts_literal(value):
@@ -88,13 +88,26 @@ def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: st
     """Keep the sample view for arriving samples.
 
     Sites and photos are tables that may grow: each batch reads their
-    current contents, so a batch sees every site and photo present when it
-    runs.
+    current contents.  A sample whose site is not known yet is held in a
+    pending table (``<output>/_pending``, one folder per batch) and joined
+    again by every later batch, so its rows appear once its site does.
+    Samples without a site id never enter the view and are not held.
     """
+    pending_root = f"{output.rstrip('/')}/_pending"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         locais = tables.read_table(spark, locais_path, "locais")
         fotos = tables.read_table(spark, fotos_path, "fotos")
-        write_batch(view.sample_view(batch, locais, fotos), output, batch_id)
+        held = read_batches(spark, pending_root, before=batch_id, keep_batch=True)
+        if held is not None:
+            # the pending table as left by the latest earlier batch
+            last = held.agg(F.max(BATCH)).collect()[0][0]
+            held = None if last is None else held.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+        arrived = batch if held is None else batch.unionByName(held)
+        write_batch(view.sample_view(arrived, locais, fotos), output, batch_id)
+        waiting = arrived.where(F.col("local_id").isNotNull()).join(
+            locais.select("local_id"), "local_id", "left_anti").select(*batch.columns)
+        write_batch(waiting, pending_root, batch_id)
 
     return _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
 
