@@ -132,12 +132,27 @@ def daily_sample_counts(view: DataFrame) -> DataFrame:
         F.countDistinct("coleta_id").alias("amostras"), F.count(F.lit(1)).alias("linhas"))
 
 
-def approx_distinct_samples(view: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and category: estimated distinct samples (HyperLogLog++) and exact rows."""
-    timed = view.where(F.col("data_hora").isNotNull())
-    return timed.groupBy(F.to_date("data_hora").alias("dia"), "local_categoria").agg(
-        F.approx_count_distinct("coleta_id", rsd).alias("amostras_aprox"),
-        F.count(F.lit(1)).alias("linhas"))
+def approx_distinct_samples(view: DataFrame, rsd: float = 0.01,
+                            exact_below: int = 5000) -> DataFrame:
+    """Per day and category: estimated distinct samples and exact view rows.
+
+    Large groups use a HyperLogLog++ sketch (``approx_count_distinct``):
+    bounded memory per group, merged across tasks, standard error ``rsd``.
+    Spark's sketch has no sparse mode, so in small groups a single register
+    collision is already a large relative error; groups of at most
+    ``exact_below`` rows are therefore counted exactly, which for them is
+    cheap.
+    """
+    keys = ["dia", "local_categoria"]
+    timed = view.where(F.col("data_hora").isNotNull()).select(
+        F.to_date("data_hora").alias("dia"), "local_categoria", "coleta_id")
+    est = timed.groupBy(*keys).agg(F.approx_count_distinct("coleta_id", rsd).alias("_sketch"),
+                                   F.count(F.lit(1)).alias("linhas"))
+    small = est.where(F.col("linhas") <= F.lit(exact_below)).select(*keys)
+    exact = (timed.join(small, keys, "left_semi").groupBy(*keys)
+             .agg(F.countDistinct("coleta_id").alias("_exact")))
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_sketch").alias("amostras_aprox"), "linhas")
 
 
 def frequent_sites(coletas: DataFrame, support: float = 0.01) -> DataFrame:
