@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolens.operators.ordering import freeze
+from hydrolens.operators.ordering import fits_one_task, freeze
 from hydrolens.operators.summaries import temperatures_long
 
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
@@ -32,6 +32,11 @@ def cumulative_counts(values: DataFrame, group_cols: list[str], value_col: str,
                       num_partitions: int | None = None) -> DataFrame:
     """Per distinct (group, value): ``_c`` its count and ``_cum`` the count of values <= it."""
     counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    if fits_one_task(counts):
+        # at most SINGLE_TASK_ROWS distinct (group, value) pairs
+        upto = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
+            Window.unboundedPreceding, 0)
+        return counts.withColumn("_cum", F.sum("_c").over(upto))
     n = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).asc()]
     # frozen so that both branches below see the same split points

@@ -5,7 +5,8 @@ The helpers here instead range-partition the rows on the order key (Spark
 samples the key to pick balanced split points), work inside each range in
 parallel, and combine the ranges through a table with one row per range,
 which is the only part that is gathered and is bounded by the partition
-count.
+count.  Frames proven small by a cheap row-count check are handled by a plain
+window in one task instead, which saves the sampling and the copy below.
 
 The range-partitioned rows are read by two branches (the per-range totals
 and the rows themselves).  Each execution of a range exchange draws its own
@@ -29,6 +30,20 @@ from hydrolens.session import shared_dir
 _PART = "_range_part"
 _IDX = "_range_idx"
 
+#: Frames proven to hold at most this many rows are ordered in a single task
+#: (a plain window); larger frames take the range-partitioned path.
+SINGLE_TASK_ROWS = 100_000
+
+
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (default :data:`SINGLE_TASK_ROWS`).
+
+    Each task reads at most ``limit + 1`` rows of its partition to decide,
+    so the check stays cheap on large inputs.
+    """
+    limit = SINGLE_TASK_ROWS if limit is None else limit
+    return df.limit(limit + 1).count() <= limit
+
 
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
@@ -58,6 +73,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "posicao",
     arbitrary order, so ``order`` should end with a unique key when ties
     matter.
     """
+    if fits_one_task(df):
+        # at most SINGLE_TASK_ROWS rows
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - F.lit(1)).cast("long"))
     n = _num_ranges(df, num_partitions)
     ranged = freeze(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                     .withColumn(_PART, F.spark_partition_id())
@@ -80,6 +98,10 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, name: str,
     earlier ranges come from a one-row-per-range table.  Null when no earlier
     row has a value.
     """
+    if fits_one_task(df):
+        # at most SINGLE_TASK_ROWS rows
+        earlier = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.max(value_col).over(earlier))
     n = _num_ranges(df, num_partitions)
     ranged = freeze(df.repartitionByRange(n, F.col(order_col))
                     .withColumn(_PART, F.spark_partition_id()))

@@ -1,0 +1,33 @@
+"""The range-partitioned paths give the same answers as the single-task paths.
+
+The test tables are small enough for the single-task paths, so the size
+threshold is lowered to force the distributed ones.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from hydrolens.operators import ordering
+from hydrolens.plans import details, insights, overview, quality
+from tests.conftest import assert_same_rows, data_dir
+
+CASES = [
+    (details.newest_first, details.NEWEST_FIRST_POSITIONS_SQL),
+    (details.sort_by_site_order, details.SITE_ORDER_POSITIONS_SQL),
+    (details.sample_catalog, details.CATALOGUE_SQL),
+    (overview.geo_counts, overview.MAP_GROUP_COUNTS_SQL),
+    (overview.ph_distribution, overview.PH_CLASS_SHARES_SQL),
+    (overview.ph_class_options, overview.PH_CLASS_OPTIONS_SQL),
+    (overview.select_map_points, overview.MAP_PICK_SQL),
+    (overview.temperature_box_stats, overview.TEMPERATURE_BOXES_SQL),
+    (overview.temperature_outliers, overview.TEMPERATURE_OUTLIERS_SQL),
+    (quality.late_entries, quality.LATE_ENTRIES_SQL),
+    (insights.measurement_quartiles, insights.READING_QUARTILES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_distributed_path_matches_reference_sql(spark, monkeypatch, job, sql):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    assert_same_rows(job(spark, data_dir("sf0.01")), sql, "sf0.01")
