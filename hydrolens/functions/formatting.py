@@ -64,7 +64,9 @@ def shortest_double_text(x: Column) -> Column:
                  F.concat(sign, F.rpad(digits, n_int, "0"), F.lit(".0"))
                  ).otherwise(F.concat(sign, F.substr(digits, F.lit(1), n_int), F.lit("."),
                                       F.substr(digits, n_int + F.lit(1), F.length(digits))))
+    # most values print without an exponent and skip the pattern matching
     return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(~text.contains("E"), text)
             .when(exp == F.lit(""), text)
             .when(exp_n == F.lit(-4), small)
             .when(exp_n < F.lit(-4), tiny)
