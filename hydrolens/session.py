@@ -9,7 +9,6 @@ setting is absent, which is the situation of unit tests and notebooks.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,19 +56,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
     return "/".join([base, "hydrolens", *parts]) if parts else f"{base}/hydrolens"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    spark.sparkContext.setCheckpointDir(shared_dir(spark, "rdd-checkpoints"))
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path``, or None for remote schemes."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
