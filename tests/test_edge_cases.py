@@ -103,13 +103,14 @@ def test_classifications(spark):
                            for i, (t, p, w) in enumerate([(100.0, "Neutro", 25.0),
                                                           (100.9, "Ácido", 25.01),
                                                           (101.0, "acido", -127.0),
-                                                          (None, None, None)])])
+                                                          (None, None, None),
+                                                          (float("nan"), " Neutro", float("nan"))])])
     t = [r["classe_turbidez"] for r in reports.classify_turbidity(c).orderBy("coleta_id").collect()]
     p = [r["classe_ph"] for r in reports.classify_ph(c).orderBy("coleta_id").collect()]
     w = [r["classe_agua"] for r in reports.classify_water_temperature(c).orderBy("coleta_id").collect()]
-    assert t == ["Baixa", "Baixa", "Alta", None]
-    assert p == ["pH Neutro", "pH Ácido", "pH Básico", None]
-    assert w == ["Temperatura Normal", "Água Aquecida", "Temperatura Normal", None]
+    assert t == ["Baixa", "Baixa", "Alta", None, None]
+    assert p == ["pH Neutro", "pH Ácido", "pH Básico", None, "pH Básico"]
+    assert w == ["Temperatura Normal", "Água Aquecida", "Temperatura Normal", None, None]
 
 
 def test_kpi_text_rounds_exact_binary_value(spark):
