@@ -13,12 +13,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolens.functions.categories import site_category
 from hydrolens.functions.classify import PH_CLASSES
-from hydrolens.operators.ordering import freeze
+from hydrolens.operators.ordering import freeze, previous_max, running_sums
 from hydrolens.operators.quality import _folded_udf, folded_form
 
 ACID, NEUTRAL, BASIC = PH_CLASSES
@@ -32,38 +32,38 @@ def ph_class_thresholds(coletas: DataFrame) -> DataFrame:
     A row is predicted acid below ``a``, basic above ``b`` and neutral in
     between.  With ``f(a) = acid rows below a - neutral rows below a`` and
     ``g(b) = neutral rows up to b + basic rows above b``, the number of
-    correct predictions is ``f(a) + g(b)``; the best ``a`` for each ``b`` is a
-    running maximum of ``f``.  Candidates are the distinct training pH values
-    (readings of bounded precision within 0 to 14), counted per class by a
-    distributed aggregation before the running sums.  Ties go to the
-    smallest ``a``, then the smallest ``b``.
+    correct predictions is ``f(a) + g(b)``; the best ``a`` for each ``b`` is
+    a running maximum of ``f``.  Candidates are the distinct training pH
+    values, counted per class by a distributed aggregation; the running sums
+    and the running maximum use the range-partitioned helpers, so no task
+    holds all candidates.  Ties go to the smallest ``a``, then ``b``.
     """
     train = coletas.where(F.col("ph").isNotNull() & F.col("ph").between(0, 14)
                           & F.col("carac_ph").isin(PH_CLASSES))
+    is_ = {cls: (F.col("carac_ph") == cls).cast("long") for cls in PH_CLASSES}
     per_value = train.groupBy("ph").agg(
-        F.sum((F.col("carac_ph") == ACID).cast("long")).alias("_acid"),
-        F.sum((F.col("carac_ph") == NEUTRAL).cast("long")).alias("_neutral"),
-        F.sum((F.col("carac_ph") == BASIC).cast("long")).alias("_basic"))
-    w_before = Window.orderBy("ph").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.orderBy("ph").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.orderBy("ph").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cum = per_value.select(
-        "ph",
-        (F.coalesce(F.sum("_acid").over(w_before), F.lit(0))
-         - F.coalesce(F.sum("_neutral").over(w_before), F.lit(0))).alias("_f"),
-        (F.sum("_neutral").over(w_upto) + F.sum("_basic").over(w_all)
-         - F.sum("_basic").over(w_upto)).alias("_g"),
-        F.sum(F.col("_acid") + F.col("_neutral") + F.col("_basic")).over(w_all).alias("linhas"))
-    # best a <= b: largest f, then smallest a
-    best_a = F.max(F.struct(F.col("_f"), (-F.col("ph")).alias("_neg_a"))).over(w_upto)
-    scored = cum.withColumn("_best", best_a).select(
-        (-F.col("_best._neg_a")).alias("limiar_acido"), F.col("ph").alias("limiar_basico"),
-        "linhas", (F.col("_best._f") + F.col("_g")).alias("acertos"))
-    top = scored.orderBy(F.col("acertos").desc(), F.col("limiar_acido").asc(),
-                         F.col("limiar_basico").asc()).limit(1)
-    return top.select("limiar_acido", "limiar_basico", F.col("linhas").cast("long"),
+        F.sum(is_[ACID] - is_[NEUTRAL]).alias("_d"), F.sum(is_[NEUTRAL] - is_[BASIC]).alias("_e"))
+    # two numbers: training rows and basic rows
+    totals = train.agg(F.count(F.lit(1)).alias("n"), F.sum(is_[BASIC]).alias("basic")).collect()[0]
+    spark = coletas.sparkSession
+    schema = "limiar_acido double, limiar_basico double, linhas bigint, acertos bigint, acerto double"
+    if totals["n"] == 0:
+        return spark.createDataFrame([], schema)
+    sums = running_sums(per_value, "ph", ["_d", "_e"])
+    scored = sums.select("ph", (F.col("cum__d") - F.col("_d")).alias("_f"),
+                         (F.lit(totals["basic"]) + F.col("cum__e")).alias("_g"))
+    # best a up to b: the largest f, then the smallest a
+    keyed = scored.withColumn("_key", F.struct(F.col("_f"), (-F.col("ph")).alias("_neg_a")))
+    best = previous_max(keyed, "ph", "_key", "_prev").withColumn(
+        "_best", F.greatest(F.col("_prev"), F.col("_key")))
+    pairs = best.select((-F.col("_best._neg_a")).alias("limiar_acido"),
+                        F.col("ph").alias("limiar_basico"),
+                        (F.col("_best._f") + F.col("_g")).alias("acertos"))
+    top = pairs.orderBy(F.col("acertos").desc(), F.col("limiar_acido").asc(),
+                        F.col("limiar_basico").asc()).limit(1)
+    return top.select("limiar_acido", "limiar_basico", F.lit(totals["n"]).cast("long").alias("linhas"),
                       F.col("acertos").cast("long"),
-                      (F.col("acertos") / F.col("linhas")).alias("acerto"))
+                      (F.col("acertos") / F.lit(float(totals["n"]))).alias("acerto"))
 
 
 def ph_class_mismatch(coletas: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:

@@ -116,6 +116,31 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, name: str,
         _PART, "_local_max", "_carried")
 
 
+def running_sums(df: DataFrame, order_col: str, columns: list[str],
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``cum_<c>``, the sum of ``c`` over rows up to and including each row.
+
+    ``order_col`` must be unique.  Sums inside each key range plus the totals
+    of all earlier ranges (one row per range) give the running sums.
+    """
+    if fits_one_task(df):
+        # at most SINGLE_TASK_ROWS rows
+        upto = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in columns})
+    n = _num_ranges(df, num_partitions)
+    ranged = freeze(df.repartitionByRange(n, F.col(order_col))
+                    .withColumn(_PART, F.spark_partition_id()))
+    within = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"_l_{c}": F.sum(c).over(within) for c in columns})
+    totals = ranged.groupBy(_PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))
+                                     .alias(f"_o_{c}") for c in columns])
+    out = local.join(F.broadcast(offsets), _PART, "inner")
+    out = out.withColumns({f"cum_{c}": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in columns})
+    return out.drop(_PART, *[f"_l_{c}" for c in columns], *[f"_o_{c}" for c in columns])
+
+
 #: Newest-first order of the view: time descending (nulls last), then id,
 #: then link (nulls last).  Rows equal on all three are identical rows.
 def newest_first_order() -> list[Column]:
