@@ -1,4 +1,7 @@
-"""Edge cases on small hand-made frames, with answers worked out by hand."""
+"""Edge cases on small hand-made frames, with answers worked out by hand.
+
+All readings, site descriptions and photo links here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from tests.test_edge_cases import coletas_df
 def test_partitioned_jdbc_read_conforms_types(spark):
     # an in-process, in-memory Derby database private to this test
     url = f"jdbc:derby:memory:hl{uuid.uuid4().hex[:8]};create=true"
+    # readings made up for the test
     rows = [{"coleta_id": i, "local_id": i % 3, "data_hora": dt.datetime(2024, 1, 1, 8, i),
              "ph": 7.0 + i / 10, "carac_ph": "Neutro"} for i in range(1, 21)]
     coletas_df(spark, rows).write.jdbc(url, "COLETAS", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
