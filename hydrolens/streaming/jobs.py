@@ -82,6 +82,13 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 # --- the sample view -----------------------------------------------------------
 
+def _photo_fingerprints(fotos: DataFrame) -> DataFrame:
+    """Per sample: its number of photo rows and the sum of their link hashes."""
+    return fotos.groupBy("coleta_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64("url_foto").cast("decimal(38,0)")).alias("_h"))
+
+
 def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: str,
                        fotos_path: str, output: str, checkpoint: str,
                        files_per_batch: int | None = None) -> StreamingQuery:
@@ -89,29 +96,67 @@ def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: st
 
     Sites and photos are tables that may grow: each batch reads their
     current contents.  A sample whose site is not known yet is held in a
-    pending table (``<output>/_pending``, one folder per batch) and joined
-    again by every later batch, so its rows appear once its site does.
-    Samples without a site id never enter the view and are not held.
+    pending table (``_pending``) and joined again by every later batch, so
+    its rows appear once its site does; samples without a site id never
+    enter the view.  Each batch also records, per emitted sample, a
+    fingerprint of its photo rows (``_photos``) and the sample row itself
+    (``_samples``); when a later batch finds a sample's photos changed, it
+    emits that sample's rows again, and :func:`read_sample_view` keeps each
+    sample's rows from the latest batch that emitted it.
     """
-    pending_root = f"{output.rstrip('/')}/_pending"
+    root = output.rstrip("/")
+
+    def latest(name: str, batch_id: int) -> DataFrame | None:
+        held = read_batches(spark, f"{root}/{name}", before=batch_id, keep_batch=True)
+        if held is None:
+            return None
+        # rows as left by the latest earlier batch
+        last = held.agg(F.max(BATCH)).collect()[0][0]
+        return None if last is None else held.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         locais = tables.read_table(spark, locais_path, "locais")
         fotos = tables.read_table(spark, fotos_path, "fotos")
-        held = read_batches(spark, pending_root, before=batch_id, keep_batch=True)
+        current = _photo_fingerprints(fotos)
+        columns = batch.columns
+        todo = batch
+        held = latest("_pending", batch_id)
         if held is not None:
-            # the pending table as left by the latest earlier batch
-            last = held.agg(F.max(BATCH)).collect()[0][0]
-            held = None if last is None else held.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
-        arrived = batch if held is None else batch.unionByName(held)
-        write_batch(view.sample_view(arrived, locais, fotos), output, batch_id)
-        waiting = arrived.where(F.col("local_id").isNotNull()).join(
-            locais.select("local_id"), "local_id", "left_anti").select(*batch.columns)
-        write_batch(waiting, pending_root, batch_id)
+            todo = todo.unionByName(held)
+        recorded = read_batches(spark, f"{root}/_photos", before=batch_id, keep_batch=True)
+        if recorded is not None:
+            newest = recorded.groupBy("coleta_id").agg(
+                F.max_by(F.struct("_n", "_h"), F.col(BATCH)).alias("_fp"))
+            compared = newest.join(current, "coleta_id", "left")
+            changed = compared.where(
+                ~F.col("_fp._n").eqNullSafe(F.coalesce(F.col("_n"), F.lit(0)))
+                | ~F.col("_fp._h").eqNullSafe(F.coalesce(F.col("_h"), F.lit(0).cast("decimal(38,0)"))))
+            again = read_batches(spark, f"{root}/_samples", before=batch_id).join(
+                changed.select("coleta_id"), "coleta_id", "left_semi").dropDuplicates(["coleta_id"])
+            todo = todo.unionByName(again.select(*columns))
+        known = todo.join(locais.select("local_id"), "local_id", "left_semi")
+        write_batch(view.sample_view(todo, locais, fotos), root, batch_id)
+        write_batch(known, f"{root}/_samples", batch_id)
+        write_batch(known.select("coleta_id").join(current, "coleta_id", "left").select(
+            "coleta_id", F.coalesce(F.col("_n"), F.lit(0)).alias("_n"),
+            F.coalesce(F.col("_h"), F.lit(0).cast("decimal(38,0)")).alias("_h")),
+            f"{root}/_photos", batch_id)
+        waiting = todo.where(F.col("local_id").isNotNull()).join(
+            locais.select("local_id"), "local_id", "left_anti")
+        write_batch(waiting, f"{root}/_pending", batch_id)
 
     return _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
 
 
+def read_sample_view(spark: SparkSession, output: str) -> DataFrame | None:
+    """The view kept by :func:`sample_view_stream`: each sample's rows from its latest batch."""
+    rows = read_batches(spark, output, keep_batch=True)
+    if rows is None:
+        return None
+    newest = rows.groupBy("coleta_id").agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, ["coleta_id", BATCH], "left_semi").drop(BATCH)
+
+
 # --- running counts ----------------------------------------------------------------
 
 def _publish_complete(root: str) -> Callable[[DataFrame, int], None]:

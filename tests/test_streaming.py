@@ -16,22 +16,24 @@ def _arrive(spark, rows, folder):
 def test_sample_waits_for_its_site(spark, tmp_path):
     landing, sites, photos = tmp_path / "landing", tmp_path / "locais", tmp_path / "fotos"
     spark.createDataFrame([(1, 1.0, 1.0, "a")], schemas.LOCAIS).write.parquet(str(sites / "p0"))
-    spark.createDataFrame([(10, "u")], schemas.FOTOS).write.parquet(str(photos))
+    spark.createDataFrame([(10, "u")], schemas.FOTOS).write.parquet(str(photos / "p0"))
     _arrive(spark, [{"coleta_id": 10, "local_id": 1}, {"coleta_id": 11, "local_id": 2},
                     {"coleta_id": 12, "local_id": None}], str(landing / "c0"))
 
     def run():
         streams.run_to_end(streams.sample_view_stream(
-            spark, f"{landing}/*", f"{sites}/*", str(photos), str(tmp_path / "out"),
+            spark, f"{landing}/*", f"{sites}/*", f"{photos}/*", str(tmp_path / "out"),
             str(tmp_path / "ckpt"), files_per_batch=1))
 
     run()
-    assert sorted(r.coleta_id for r in streams.read_batches(spark, str(tmp_path / "out")).collect()) == [10]
+    assert [r.coleta_id for r in streams.read_sample_view(spark, str(tmp_path / "out")).collect()] == [10]
     spark.createDataFrame([(2, 2.0, 2.0, "b")], schemas.LOCAIS).write.parquet(str(sites / "p1"))
+    spark.createDataFrame([(10, "v")], schemas.FOTOS).write.parquet(str(photos / "p1"))
     _arrive(spark, [{"coleta_id": 13, "local_id": 1}], str(landing / "c1"))
     run()
-    out = streams.read_batches(spark, str(tmp_path / "out"))
-    assert sorted(r.coleta_id for r in out.collect()) == [10, 11, 13]
+    out = streams.read_sample_view(spark, str(tmp_path / "out"))
+    assert sorted((r.coleta_id, r.url_foto) for r in out.collect()) == [
+        (10, "u"), (10, "v"), (11, None), (13, None)]
 
 
 def _late_rows(spark, tmp_path, cuts):
