@@ -49,6 +49,9 @@ def _late_rows(spark, tmp_path, cuts):
                                                    max_delay_days=7, files_per_batch=1))
     late = {r.coleta_id: r.motivo for r in streams.late_rows_result(spark, root).collect()}
     days = {r.dia: r.amostras for r in streams.daily_counts_result(spark, root).collect()}
+    closed = {r.dia: r.amostras for r in streams.read_batches(spark, f"{root}/closed").collect()}
+    # latest time 9 Feb, so days before 2 Feb can no longer receive on-time rows
+    assert closed == {d: n for d, n in days.items() if d < dt.date(2024, 2, 2)}
     return late, days
 
 
