@@ -1,17 +1,16 @@
 """Session settings and the shared folder that jobs write to.
 
 Jobs that write tables (snapshots, quarantine tables, streaming outputs and
-their checkpoints) put them under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``.  It is read from the running session; a private
-temporary folder is used only when the session runs in local mode and the
-setting is absent, which is the situation of unit tests and notebooks.
+their checkpoints, intermediate results) put them where every executor can
+read them: under ``spark.checkpoint.dir`` or, when that is unset, under the
+session's warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings this package is tuned for.  Adaptive execution re-plans joins at
 #: run time (a join side that turns out small is broadcast, a skewed shuffle
@@ -37,22 +36,24 @@ def build_session(app_name: str = "hydrolens", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder under the cluster's shared checkpoint location.
+    """Folder that the driver and all executors share.
 
-    Order of preference: the ``spark.checkpoint.dir`` setting, then the
-    checkpoint folder set on the SparkContext.  When neither exists and the
-    session is local, a private temporary folder becomes the checkpoint
-    folder; on a cluster the absence is an error, because executors cannot
-    share a machine-local folder.
+    Order of preference: the ``spark.checkpoint.dir`` setting, the checkpoint
+    folder set on the SparkContext, the warehouse folder, which Spark always
+    has and requires to be shared.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="hydrolens-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    return "/".join([base, "hydrolens", *parts]) if parts else f"{base}/hydrolens"
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    return "/".join([base.rstrip("/"), "hydrolens", *parts])
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared location and read it back.
+
+    Later steps then start from files that outlive any executor, read only the
+    columns they use, and know the table's size when they plan a join.
+    """
+    path = shared_dir(df.sparkSession, "work", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
