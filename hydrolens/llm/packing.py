@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrolens.llm.text import map_batches
-from hydrolens.llm.tokens import opened, read_ranks
+from hydrolens.llm.tokens import read_ranks, token_ids
 from hydrolens.session import saved
 
 CAPACITY = 2048
@@ -87,10 +87,10 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer, part, seen = opened(ranks), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        tokenize, part, seen = token_ids(ranks), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.ids(text.as_py() or "") + end
+                ids = tokenize(text.as_py() or "") + end
                 total = len(ids) // 4
                 stop = (total - 1) % capacity + 1
                 start = piece = 0

@@ -1,26 +1,17 @@
-"""Byte-level BPE ids at corpus speed.
-
-The vocabulary is a public file of ranks.  A token never crosses from a
-non-space to a white-space character, so a text is cut there, and the pieces
-(mostly a space and a word) are looked up in a cache that each Python worker
-keeps; only pieces seen for the first time go through the tokenizer.
-"""
+"""Byte-level BPE token ids from a public vocabulary file."""
 
 from __future__ import annotations
 
 import base64
 import os
 import re
-from array import array
+from collections.abc import Callable
+from functools import lru_cache
 
 #: How the vocabulary's texts are cut before merging.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
-
-_CACHED = 400_000
-_opened: dict[int, BytePairs] = {}
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same cuts for texts without two white-space characters in a row; a pattern without look-ahead runs faster.
+SINGLE_SPACED_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -29,32 +20,22 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-class BytePairs(dict):
-    """Maps a piece of text to its ids as little-endian unsigned 32-bit integers."""
-
-    def __init__(self, ranks: bytes):
-        import tiktoken
-
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
-                                        special_tokens={}).encode_ordinary
+@lru_cache(maxsize=2)
+def token_ids(ranks: bytes) -> Callable[[str], bytes]:
+    """A function from a whole text to its ids, four little-endian bytes each.
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.encode(piece)).tobytes()
-        if len(piece) < 40:
-            if len(self) >= _CACHED:
-                self.clear()
-            self[piece] = ids
-        return ids
+    Strings that look like special tokens are ordinary text.  Each Python
+    worker builds the tables once.
+    """
+    import tiktoken
 
-    def ids(self, text: str) -> bytes:
-        """Ids of a whole text, four bytes each."""
-        return b"".join([self[piece] for piece in _pieces(text)])
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    general, single = (tiktoken.Encoding("byte_pairs", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+                       for pattern in (SPLIT_PATTERN, SINGLE_SPACED_PATTERN))
+    double_space = re.compile(r"\s\s").search
 
+    def ids(text: str) -> bytes:
+        encoding = general if double_space(text) else single
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
-def opened(ranks: bytes) -> BytePairs:
-    """The worker's tokenizer for these ranks, built once in each Python process."""
-    key = hash(ranks)
-    if key not in _opened:
-        _opened[key] = BytePairs(ranks)
-    return _opened[key]
+    return ids
