@@ -15,13 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm.blocks import paired_blocks
+from hydrolens.llm.blocks import meetings, paired_blocks, whole_units
 from hydrolens.llm.text import lower_ascii, words_of
 from hydrolens.operators.components import connected_components
 from hydrolens.session import saved
@@ -132,42 +131,26 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
         for r in range(most_bits + 1)]))
     rows = prints.select(turned.alias("t")).select("t.turn", "t.bits").withColumn(
         "node", F.shiftrightunsigned("bits", 64 - width))
-    unit = ["turn", "node", "block_a", "block_b"]
-    units = paired_blocks(rows, ["turn", "node"], F.xxhash64("bits"), NODE_ROWS)
+    key = ["turn", "node"]
+    order = [*key, "block_a", "block_b"]
+    units = paired_blocks(rows, key, F.xxhash64("bits"), NODE_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = batch.to_pandas()
-            held = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            last = (held[unit] == held[unit].iloc[-1]).all(axis=1).to_numpy()
-            if not last.all() and len(held) >= NODE_ROWS:
-                yield links(held[~last])
-                held = held[last]
-        if held is not None and len(held):
-            yield links(held)
-
-    def links(rows: pd.DataFrame) -> pa.RecordBatch:
-        rows = rows.reset_index(drop=True)
-        start = np.flatnonzero((rows[[*unit, "side"]] != rows[[*unit, "side"]].shift()).any(axis=1).to_numpy())
-        ranges = np.column_stack([start, np.append(start[1:], len(rows))])
-        first, values = rows.iloc[start], rows["bits"].to_numpy().view(np.uint64)
-        own = np.flatnonzero((first["block_a"] == first["block_b"]).to_numpy())
-        across = np.flatnonzero((first["side"] == 1).to_numpy())
-        across = across[(first[unit].to_numpy()[across] == first[unit].to_numpy()[across - 1]).all(axis=1)]
-        labels = trie_links(values, ranges[np.append(own, across - 1)], ranges[np.append(own, across)],
-                            most_bits, 63 - width)
-        linked = np.flatnonzero(labels != np.arange(len(labels)))
-        turn = rows["turn"].to_numpy()[linked].astype(np.uint64) * np.uint64(width)
-
-        def back(v):
-            return np.where(turn == 0, v, v >> turn | v << (np.uint64(64) - turn) % np.uint64(64)).view(np.int64)
-
-        return pa.RecordBatch.from_arrays([pa.array(back(values[linked])), pa.array(back(values[labels[linked]]))],
-                                          ["src", "dst"])
-
-    return (units.select(*unit, "side", "bits").repartition(*unit)
-            .sortWithinPartitions(*unit, "side", F.col("bits").bitwiseXOR(F.lit(-2 ** 63)))
+        for rows in whole_units(batches, order, NODE_ROWS):
+            values = rows["bits"].to_numpy().view(np.uint64)
+            labels = trie_links(values, *meetings(rows, key), most_bits, 63 - width)
+            linked = np.flatnonzero(labels != np.arange(len(labels)))
+            turn = rows["turn"].to_numpy()[linked].astype(np.uint64) * np.uint64(width)
+
+            def turned_back(v):
+                return (v >> turn | v << (np.uint64(64) - turn) % np.uint64(64)).view(np.int64)
+
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(turned_back(values[linked])), pa.array(turned_back(values[labels[linked]]))], ["src", "dst"])
+
+    return (units.select(*order, "side", "bits").repartition(*order)
+            # flipping the sign bit sorts bigints as unsigned numbers
+            .sortWithinPartitions(*order, "side", F.col("bits").bitwiseXOR(F.lit(-2 ** 63)))
             .mapInArrow(run, "src bigint, dst bigint"))
 
 
