@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolens.llm.blocks import meetings, paired_blocks, whole_units
-from hydrolens.llm.text import lower_ascii, words_of
+from hydrolens.llm.text import lower_words
 from hydrolens.operators.components import connected_components
 from hydrolens.session import saved
 
@@ -35,14 +35,14 @@ PAIRS_AT_A_TIME = 1 << 20
 
 def text_fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint; a text with fewer words than a shingle is one shingle, without words it is 0."""
-    words = words_of(lower_ascii(text or ""))
+    words = lower_words(text)
     if not words:
         return 0
     n = max(1, len(words) - shingle + 1)
     ones = np.zeros(64, np.int64)
     for at in range(0, n, 1 << 16):
         part = words[at:min(at + (1 << 16), n) + shingle - 1]
-        joined = map(" ".join, zip(*(part[k:] for k in range(shingle)))) if len(part) >= shingle else [" ".join(part)]
+        joined = map(b" ".join, zip(*(part[k:] for k in range(shingle)))) if len(part) >= shingle else [b" ".join(part)]
         hashes = np.array([xxhash.xxh64_intdigest(s, 42) for s in joined], "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])

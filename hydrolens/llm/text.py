@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -11,9 +10,16 @@ from pyspark.sql import functions as F
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-words_of: Callable[[str], list[str]] = re.compile(WORD_PATTERN).findall
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+
+def words_of(text: str | None) -> list[bytes]:
+    """The words in UTF-8; splitting bytes cuts at exactly these six characters."""
+    return (text or "").encode().split()
+
+
+def lower_words(text: str | None) -> list[bytes]:
+    """The words with A to Z in lower case and all other letters as they are."""
+    return (text or "").encode().lower().split()
 
 
 def word_count(text: Column) -> Column:
