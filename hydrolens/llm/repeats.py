@@ -11,10 +11,11 @@ place in both.  Windows around repeated anchors are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolens.session import saved
@@ -25,12 +26,14 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 #: Hashes that a task compares by itself before it sends them on.
 AT_A_TIME = 2_000_000
+#: Text whose hashes are compared in one task.
+BUCKET_BYTES = 64 << 20
 _SLICE = 1 << 20
 
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _random = np.random.default_rng(35)
 _BYTE = _random.integers(0, 2 ** 64, 256, np.uint64)
-_BASES = [int(b) * 8 + 3 for b in _random.integers(0, 2 ** 60, 3)]
+_BASES = [int(b) * 8 + 3 for b in _random.integers(0, 2 ** 60, 2)]
 
 
 class Powers:
@@ -49,7 +52,7 @@ class Powers:
         return (total[end] - total[start]) * self.down[start]
 
 
-_in_word, _in_window, _in_check = map(Powers, _BASES)
+_in_word, in_window = map(Powers, _BASES)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +78,7 @@ def anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the cover and the hash of ``length`` words from each."""
     at = np.arange(max(0, len(words) - length + 1))
     at = at[np.isin(at % PERIOD, COVER)]
-    return at, _in_window.sums(words, at, at + length)
+    return at, in_window.sums(words, at, at + length)
 
 
 def candidate_windows(n: int, anchored: np.ndarray, length: int, window: int) -> np.ndarray:
@@ -87,84 +90,87 @@ def candidate_windows(n: int, anchored: np.ndarray, length: int, window: int) ->
     return inside[inside <= n - window]
 
 
-def kept_text(data: np.ndarray, removed: np.ndarray) -> bytes:
-    """The words that are not removed, joined by one space."""
-    start, end = word_bounds(data)
-    start, end = start[~removed], end[~removed]
-    if not len(start):
-        return b""
-    # each word brings one byte before it, which becomes its space
-    padded = np.concatenate([[np.uint8(32)], data])
-    change = np.zeros(len(padded) + 1, np.int8)
-    change[start] = 1
-    change[end + 1] -= 1
-    padded[start] = 32
-    return padded[np.cumsum(change[:-1], dtype=np.int8) > 0][1:].tobytes()
-
-
-def _bytes_of(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
-
-
-_PLACES = "hash bigint, check int, row bigint, pos int, state int"
+_PLACES = "bucket int, sure int, hashes binary, rows binary, positions binary"
 
 
-def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Rows of (row, positions, hashes, checks), each hash once per chunk.
+def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack (row, positions, hashes) by bucket of the hash; arrays travel in a third of the space of rows.
 
-    ``state`` is 0 for a hash seen once in the chunk, 1 for the first of
-    several, and 2 for the others, which are known to be repeated and are
-    dealt out by a key of their own.  So a passage that most documents share
-    sends one row a chunk to be compared.
+    A hash goes to its bucket once per chunk, so a passage that most documents
+    share sends one entry a chunk.  Its other places are known to be repeated
+    and travel without a hash.  The first ``sure`` entries are known as well.
     """
-    held, size = [], 0
+    held, size, turn = [], 0, 0
+
+    def record(bucket, sure, h, row, pos):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([bucket], pa.int32()), pa.array([sure], pa.int32()),
+             *(pa.array([x.tobytes()], pa.binary()) for x in (h, row, pos))],
+            ["bucket", "sure", "hashes", "rows", "positions"])
 
     def chunk():
-        row, pos, h, check = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((check, h))
-        again = (h[order][1:] == h[order][:-1]) & (check[order][1:] == check[order][:-1])
-        state = np.zeros(len(h), np.int32)
-        state[order[1:]] = 2 * again
-        state[order[:-1]] += again & (state[order[:-1]] == 0)
-        h = np.where(state == 2, (row.astype(np.uint64) + pos.astype(np.uint64)) * np.uint64(_BASES[0]), h)
-        for at in range(0, len(h), 100_000):
-            part = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(x[part]) for x in (h.view(np.int64), check, row, pos, state)],
-                                             ["hash", "check", "row", "pos", "state"])
-
-    for row, pos, h, check in found:
-        held.append((np.full(len(pos), row), pos.astype(np.int32), h, check))
+        row, pos, h = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((pos, row, h))
+        h_, row_, pos_ = h[order], row[order], pos[order]
+        again = np.append(False, h_[1:] == h_[:-1])
+        copy = again & np.append(False, (row_[1:] == row_[:-1]) & (pos_[1:] == pos_[:-1]))  # of the same text
+        sure = np.append(again[1:], False) & ~again
+        yield record(turn % buckets, int((again & ~copy).sum()), h[:0], row_[again & ~copy], pos_[again & ~copy])
+        first = np.empty(len(h), np.int8)
+        first[order] = np.where(again, 2, ~sure)
+        bucket = (h >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((first, bucket))  # stable, so a document's entries stay together and compress well
+        order = order[first[order] < 2]
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            part = order[cuts[k]:cuts[k + 1]]
+            yield record(int(k), int((first[part] == 0).sum()), h[part], row[part], pos[part])
+
+    for row, pos, h in found:
+        held.append((np.full(len(pos), row), pos.astype(np.int32), h))
         size += len(pos)
         if size >= AT_A_TIME:
             yield from chunk()
-            held, size = [], 0
+            held, size, turn = [], 0, turn + 1
     if size:
         yield from chunk()
 
 
 def repeated_places(places: DataFrame) -> DataFrame:
-    """``row`` and ``at`` (positions, ascending) of all hashes that occur more than once."""
+    """``row`` and ``at`` (its positions) of all hashes that occur more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        bucket, held = None, []
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            h, check, state = (rows[c].to_numpy() for c in ("hash", "check", "state"))
-            same = (h[1:] == h[:-1]) & (check[1:] == check[:-1]) & (state[1:] < 2)
-            repeated = state > 0
-            repeated[1:] |= same
-            repeated[:-1] |= same
-            # the last row waits for the next batch and brings what is known of it
-            rest = rows.slice(len(rows) - 1)
-            if repeated[-1] and state[-1] == 0:
-                rest = rest.set_column(rest.schema.get_field_index("state"), "state", pa.array([1], pa.int32()))
-            rest = rest.combine_chunks().to_batches()[0]
-            yield from rows.slice(0, len(rows) - 1).filter(pa.array(repeated[:-1])).select(["row", "pos"]).to_batches()
-        if rest is not None and rest.column(4)[0].as_py():
-            yield rest.select(["row", "pos"])
-
-    found = (places.repartition("hash").sortWithinPartitions(F.col("state") == 2, "hash", "check")
-             .mapInArrow(run, "row bigint, pos int"))
-    return found.groupBy("row").agg(F.sort_array(F.collect_list("pos")).alias("at"))
+            for now, sure, *packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if now != bucket and held:
+                    yield from compared(held)
+                    held = []
+                bucket = now
+                held.append((sure, *map(np.frombuffer, packed, (np.uint64, np.int64, np.int32))))
+        if held:
+            yield from compared(held)
+
+    def compared(held) -> Iterator[pa.RecordBatch]:
+        h = np.concatenate([h for _, h, _, _ in held])
+        order = np.argsort(h)
+        same = h[order][1:] == h[order][:-1]
+        repeated = np.concatenate([np.arange(len(h)) < sure for sure, h, _, _ in held])
+        repeated[order[1:]] |= same
+        repeated[order[:-1]] |= same
+        hashed = [(row, pos) for _, h, row, pos in held if len(h)]
+        parts = [tuple(np.concatenate(x)[repeated] for x in zip(*hashed))] if hashed else []
+        parts += [(row, pos) for _, h, row, pos in held if not len(h)]
+        row, pos = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((pos, row))
+        row, pos = row[order], pos[order]
+        start = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)])
+        for at in range(0, len(start), 20_000):
+            some = np.append(start[at:at + 20_000], start[at + 20_000] if at + 20_000 < len(start) else len(row))
+            lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(pos[some[0]:some[-1]]))
+            yield pa.RecordBatch.from_arrays([pa.array(row[some[:-1]]), lists], ["row", "at"])
+
+    return (places.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "row bigint, at array<int>")
+            .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at")))
 
 
 def _columns(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
@@ -172,6 +178,28 @@ def _columns(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
         yield from zip(*(map(lambda v: v.as_py(), batch.column(batch.schema.get_field_index(n))) for n in names))
 
 
+def _shrunk(text: Column) -> Column:
+    """UTF-8 bytes of a text, compressed, because texts cross the network twice here."""
+    @F.arrow_udf("binary")
+    def shrunk(texts: pa.Array) -> pa.Array:
+        return pa.array([_length(t := (text.as_py() or "").encode()) + pa.compress(t, "zstd", asbytes=True)
+                         for text in texts], pa.binary())
+
+    return shrunk(text)
+
+
+def _length(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little")
+
+
+def _grown(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _finished(rows: list[tuple], *types: pa.DataType, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(x), t) for x, t in zip(zip(*rows), types)], names)
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut every word that a repeated window covers out of ``text``.
 
@@ -179,71 +207,71 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     kept (UTF-8 bytes of the words that stay, joined by one space).  Windows
     are judged on the input, so all copies of a passage go.  Null texts have
     no words; texts shorter than a window stay; a repeated row is a copy like
-    any other.  ``window`` must be at least the period of the cover.
+    any other.  ``window`` must be at least the period of the cover.  Equal
+    windows are told by 64-bit hashes: among n windows, n * n / 2**65 pairs
+    are expected to match by chance.
     """
     length = window - PERIOD + 1
     if length < 1:
         raise ValueError(f"a window needs {PERIOD} words or more")
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def anchor_places(batches):
         def found():
             for row, text in _columns(batches, "row", "text"):
-                pos, h = anchors(word_hashes(_bytes_of(text)), length)
-                yield row, pos, h, np.zeros(len(h), np.int32)
-        return _places(found())
+                pos, h = anchors(word_hashes(np.frombuffer((text or "").encode(), np.uint8)), length)
+                yield row, pos, h
+        return _places(found(), buckets)
 
-    # rows with equal text share a key here; a false match only adds windows to compare
+    # Rows with equal text share a key.  Different texts with one key (rare) only get more windows to compare.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     anchored = repeated_places(keyed.select("row", "text").mapInArrow(anchor_places, _PLACES))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the documents without repeated anchors."""
         for batch in batches:
             rows = []
-            for doc_id, text, at in _columns([batch], "doc_id", "text", "at"):
-                data = _bytes_of(text)
-                n = len(word_bounds(data)[0])
-                open_ = at is not None and n >= window
-                rows.append((doc_id, n, None if open_ else kept_text(data, np.zeros(n, bool)),
-                             text if open_ else None, at if open_ else None))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(x), t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.string(),
-                                                                    pa.list_(pa.int32())))],
-                ["doc_id", "n_words", "kept", "text", "at"])
-
-    halfway = saved(keyed.join(anchored, "row", "left").select("doc_id", "text", "at")
-                    .mapInArrow(split, "doc_id bigint, n_words bigint, kept binary, text string, at array<int>")
+            for doc_id, data, at in _columns([batch], "doc_id", "data", "at"):
+                words = _grown(data).split()
+                open_ = at is not None and len(words) >= window
+                rows.append((doc_id, len(words), None if open_ else b" ".join(words),
+                             data if open_ else None, at if open_ else None))
+            yield _finished(rows, pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int32()),
+                            names=["doc_id", "n_words", "kept", "data", "at"])
+
+    halfway = saved(keyed.select("doc_id", "row", _shrunk(F.col("text")).alias("data")).join(anchored, "row", "left")
+                    .select("doc_id", "data", "at")
+                    .mapInArrow(split, "doc_id bigint, n_words bigint, kept binary, data binary, at array<int>")
                     .withColumn("row", F.monotonically_increasing_id()), "anchored")
-    done = halfway.where("text is null").select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_removed"), "kept")
-    open_ = halfway.where("text is not null")
+    done = halfway.where("data is null").select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_removed"), "kept")
+    open_ = halfway.where("data is not null")
 
     def window_places(batches):
         def found():
-            for row, text, at in _columns(batches, "row", "text", "at"):
-                words = word_hashes(_bytes_of(text))
+            for row, data, at in _columns(batches, "row", "data", "at"):
+                words = word_hashes(np.frombuffer(_grown(data), np.uint8))
                 pos = candidate_windows(len(words), np.array(at), length, window)
-                check = _in_check.sums(words, pos, pos + window) >> np.uint64(32)
-                yield row, pos, _in_window.sums(words, pos, pos + window), check.astype(np.uint32).view(np.int32)
-        return _places(found())
+                yield row, pos, in_window.sums(words, pos, pos + window)
+        return _places(found(), buckets)
 
-    repeated = repeated_places(open_.select("row", "text", "at").mapInArrow(window_places, _PLACES))
+    repeated = repeated_places(open_.select("row", "data", "at").mapInArrow(window_places, _PLACES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, at in _columns([batch], "doc_id", "text", "repeated"):
-                data = _bytes_of(text)
-                change = np.zeros(len(word_bounds(data)[0]) + 1, np.int64)
+            for doc_id, data, at in _columns([batch], "doc_id", "data", "repeated"):
+                words = _grown(data).split()
+                change = np.zeros(len(words) + 1, np.int64)
                 if at:
                     change[at] += 1
                     change[np.array(at) + window] -= 1
-                removed = np.cumsum(change[:-1]) > 0
-                rows.append((doc_id, len(removed), int(removed.sum()), kept_text(data, removed)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(x), t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "n_words", "n_removed", "kept"])
+                kept = list(compress(words, (np.cumsum(change[:-1]) == 0).tolist()))
+                rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept)))
+            yield _finished(rows, pa.int64(), pa.int64(), pa.int64(), pa.binary(),
+                            names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return done.union(open_.select("doc_id", "text", "row")
+    return done.union(open_.select("doc_id", "data", "row")
                       .join(repeated.select("row", F.col("at").alias("repeated")), "row", "left")
                       .drop("row").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept binary"))
 
