@@ -32,6 +32,13 @@ def lower_ascii(text: str) -> str:
     return text.lower() if text.isascii() else text.translate(_LOWER)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for functions that hold results of a whole batch."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(df: DataFrame, rows: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]],
                 schema: str, at_a_time: int = 2000) -> DataFrame:
     """``mapInArrow`` for a function that yields one dict a row, sent back in small batches.
