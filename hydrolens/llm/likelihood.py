@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from hydrolens.session import saved
 ROUNDS = 2
 #: Added to each word's count in the plain word model.
 SMOOTHING = 0.1
-#: This many frequent words, none longer than LONGEST bytes, are sent to every task; other words are joined.
-FREQUENT, LONGEST = 200_000, 32
+#: Words that make up a share of 1 / FREQUENT of the training tokens or more are sent to every task, if they have
+#: no more than LONGEST bytes.  There are at most FREQUENT of them, and far fewer in practice.  Others are joined.
+FREQUENT, LONGEST = 1_000_000, 32
 #: Distinct words that a task counts before it sends them on.
 WORDS_AT_A_TIME = 400_000
 _START = "▁"
@@ -49,47 +51,106 @@ def read_pieces(path: str | None = None) -> list[str]:
 
 
 class Lattice:
-    """All segmentations of a word, with the log-probability of each piece."""
+    """All segmentations of many words at once, with the log-probability of each piece."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores, self.longest = scores, max(map(len, scores))
-
-    def arcs(self, word: str) -> list[list[tuple[int, float, str | None]]]:
-        """For each position, the (start, score, piece) that end there."""
-        get, ends = self.scores.get, [[] for _ in range(len(word) + 1)]
-        for i, char in enumerate(word):
-            if char not in self.scores or (i and char == _START):
-                ends[i + 1].append((i, sum(get(f"<0x{b:02X}>") for b in char.encode()), None))
-            for j in range(i + 1, min(i + self.longest, len(word)) + 1):
-                score = get(word[i:j])
-                if score is not None and not (i and char == _START):
-                    ends[j].append((i, score, word[i:j]))
-        return ends
-
-    def forward(self, ends) -> list[float]:
-        """Log-probability of reaching each position over all ways there."""
-        reached = [0.0]
-        for arcs in ends[1:]:
-            ways = [reached[i] + score for i, score, _ in arcs]
-            best = max(ways)
-            reached.append(best if len(ways) == 1 else best + math.log(sum([math.exp(w - best) for w in ways])))
+        self.pieces = list(scores)
+        self.scores = np.array([*scores.values(), -np.inf])  # the last is for no piece
+        self.bytes = np.array([scores[f"<0x{b:02X}>"] for b in range(256)])
+        self.longest = max(map(len, self.pieces))
+        self.keys = np.zeros(len(self.pieces) + 1, np.uint64)
+        for n in range(1, self.longest + 1):
+            some = [i for i, p in enumerate(self.pieces) if len(p) == n]
+            if some:
+                self.keys[some] = self._hashes(_letters([self.pieces[i] for i in some]), n)[-1][:, 0]
+        self.tables, rest = [], np.arange(len(self.pieces))
+        while len(rest):  # a piece takes its place in the first table where that is free
+            table = np.full(1 << 18, len(self.pieces), np.int32)
+            table[self._place(self.keys[rest], len(self.tables))[::-1]] = rest[::-1]
+            self.tables.append(table)
+            rest = rest[table[self._place(self.keys[rest], len(self.tables) - 1)] != rest]
+
+    @staticmethod
+    def _hashes(letters: np.ndarray, longest: int) -> list[np.ndarray]:
+        """Hashes of the stretches of 1, 2, ... letters from each position."""
+        found = [letters.astype(np.uint64) + np.uint64(1)]
+        for n in range(1, longest):
+            found.append(found[-1][:, :-1] * np.uint64(0x9E3779B97F4A7C15) + found[0][:, n:])
+        return found
+
+    @staticmethod
+    def _place(keys: np.ndarray, table: int) -> np.ndarray:
+        return (keys * np.uint64(0xD6E8FEB86659FD93 + 2 * table) >> np.uint64(46)).astype(np.int64)
+
+    def _arcs(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece and score by (word, end, longest length - length), and which single letters are spelled in bytes."""
+        words, size = letters.shape
+        most, none = min(self.longest, size), len(self.pieces)
+        ids = np.full((words, size + 1, most), none, np.int32)
+        for n, keys in enumerate(self._hashes(letters, most), 1):
+            found = np.full(keys.shape, none, np.int32)
+            for k, table in enumerate(self.tables):
+                at = table[self._place(keys, k)]
+                found = np.where(self.keys[at] == keys, at, found)
+            found[:, 1:][letters[:, 1:size - n + 1] == ord(_START)] = none  # only a word's first mark is a mark
+            ids[:, n:, most - n] = found
+        scores = self.scores[ids]
+        spelled = np.zeros((words, size + 1), bool)
+        spelled[:, 1:] = ids[:, 1:, -1] == none
+        chars, which = np.unique(letters[spelled[:, 1:]], return_inverse=True)
+        scores[..., -1][spelled] = np.array([self.bytes[list(chr(c).encode())].sum() for c in chars] or [0.0])[which]
+        return ids, scores, spelled
+
+    def _forward(self, scores: np.ndarray) -> np.ndarray:
+        """Log-probability of reaching each position over all ways there, after as many columns as a piece is long."""
+        words, ends, most = scores.shape
+        reached = np.full((words, most + ends), -np.inf)
+        reached[:, most] = 0.0
+        for end in range(1, ends):
+            ways = reached[:, end:end + most] + scores[:, end]
+            best = ways.max(axis=1, keepdims=True)
+            reached[:, most + end] = best[:, 0] + np.log(np.exp(ways - best).sum(axis=1))
         return reached
 
-    def log_probability(self, word: str) -> float:
-        """Natural logarithm of a word's probability."""
-        return self.forward(self.arcs(_START + word))[-1]
-
-    def expected(self, word: str, times: float, counts: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in ``times`` such words."""
-        ends = self.arcs(_START + word)
-        reached = self.forward(ends)
-        onward = [0.0] * (len(ends) - 1) + [times]  # shares of the words that pass each position
-        for j in range(len(ends) - 1, 0, -1):
-            for i, score, piece in ends[j]:
-                share = onward[j] * math.exp(reached[i] + score - reached[j])
-                onward[i] += share
-                for p in [piece] if piece else [f"<0x{b:02X}>" for b in (_START + word)[i].encode()]:
-                    counts[p] += share
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Natural logarithm of each word's probability."""
+        found = np.empty(len(words))
+        for at, letters in _by_length(words):
+            found[at] = self._forward(self._arcs(letters)[1])[:, -1]
+        return found
+
+    def expected(self, words: list[str], times: np.ndarray) -> np.ndarray:
+        """Expected number of uses of each piece if each word occurs so many times."""
+        uses, spelled_bytes = np.zeros(len(self.pieces) + 1), np.zeros(256)
+        for at, letters in _by_length(words):
+            ids, scores, spelled = self._arcs(letters)
+            reached, most = self._forward(scores), scores.shape[2]
+            passing = np.zeros(reached.shape)  # how many of the words pass each position
+            passing[:, -1] = times[at]
+            for end in range(letters.shape[1], 0, -1):
+                here = most + end
+                share = passing[:, here, None] * np.exp(reached[:, end:here] + scores[:, end] - reached[:, here, None])
+                passing[:, end:here] += share
+                uses += np.bincount(ids[:, end].ravel(), share.ravel(), len(uses))
+                for row in np.flatnonzero(spelled[:, end]):
+                    np.add.at(spelled_bytes, list(chr(letters[row, end - 1]).encode()), share[row, -1])
+        uses[[self.pieces.index(f"<0x{b:02X}>") for b in range(256)]] += spelled_bytes
+        return uses[:-1]
+
+
+def _letters(words: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+
+
+def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of one length at a time, as positions in the list and a matrix of letters with the start mark."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(sizes, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        step = max(1, 400_000 // (sizes[group[0]] + 1)) if len(group) else 1
+        for at in range(0, len(group), step):
+            some = group[at:at + step]
+            yield some, _letters([_START + words[i] for i in some])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -121,11 +182,10 @@ def piece_scores(words: DataFrame, texts: int, pieces: list[str]) -> tuple[dict[
         lattice = Lattice(scores)
 
         def expect(batches, lattice=lattice):
-            counts: dict[str, float] = defaultdict(float)
+            uses = np.zeros(len(lattice.pieces))
             for batch in batches:
-                for word, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    lattice.expected(word.decode(), c, counts)
-            yield from ({"piece": p, "n": n} for p, n in counts.items())
+                uses += lattice.expected([w.decode() for w in batch.column(0).to_pylist()], batch.column(1).to_numpy())
+            yield from ({"piece": lattice.pieces[i], "n": uses[i]} for i in np.flatnonzero(uses))
 
         # one row a piece of the vocabulary
         found = {r["piece"]: r["n"] for r in map_batches(
@@ -159,13 +219,15 @@ def scored(docs: DataFrame, learn: Column, pieces: list[str]) -> DataFrame:
 
     def score_words(batches):
         for batch in batches:
-            for word, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield {"word": word, "c": c, "base": base(c), "score": lattice.log_probability(word.decode()) / math.log(10)}
+            words, counts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            found = lattice.log_probabilities([w.decode() for w in words]) / math.log(10)
+            for word, c, score in zip(words, counts, found.tolist()):
+                yield {"word": word, "c": c, "base": base(c), "score": score}
 
     words = saved(map_batches(counted.select("word", "c"), score_words,
                               "word binary, c bigint, base double, score double", 20_000), "word-scores")
     frequent = {bytes(r["word"]): (r["c"] > 0, r["base"], r["score"]) for r in words.where(
-        F.octet_length("word") <= LONGEST).orderBy(F.desc("c"), "word").limit(FREQUENT).collect()}
+        (F.col("c") > n / FREQUENT) & (F.octet_length("word") <= LONGEST)).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score_texts(batches):

@@ -238,15 +238,15 @@ def test_lattice_sums_over_all_segmentations():
     def total(text):
         return 1.0 if not text else sum(math.exp(s) * total(text[len(p):]) for p, s in scores.items() if text.startswith(p))
 
-    for word in ("a", "ab", "abab", "b"):
-        assert lattice.log_probability(word) == pytest.approx(math.log(total("▁" + word)))
-        counts = defaultdict(float)
-        lattice.expected(word, 3, counts)
-        assert sum(len(p) * n for p, n in counts.items()) == pytest.approx(3 * len("▁" + word))
-    assert lattice.log_probability("é") == pytest.approx(math.log(.1 * .0001 ** 2))
+    words = ["a", "ab", "abab", "b", "ba", "a"]
+    assert lattice.log_probabilities(words) == pytest.approx([math.log(total("▁" + w)) for w in words])
+    uses = dict(zip(lattice.pieces, lattice.expected(words, np.array([3, 1, 2, 1, 1, 5]))))
+    assert sum(len(p) * n for p, n in uses.items()) == pytest.approx(sum(n * len("▁" + w) for w, n in zip(words, [3, 1, 2, 1, 1, 5])))
+    assert lattice.log_probabilities(["é", "▁"]) == pytest.approx([math.log(.1 * .0001 ** 2), math.log(.1 * .0001 ** 3)])
+    assert dict(zip(lattice.pieces, lattice.expected(["é"], np.array([2]))))["<0xC3>"] == pytest.approx(2)
 
 
-@pytest.mark.parametrize("frequent", [200_000, 5])
+@pytest.mark.parametrize("frequent", [1_000_000, 5])
 def test_word_scores_equal_plain_counts(spark, odd, monkeypatch, frequent):
     monkeypatch.setattr(likelihood, "FREQUENT", frequent)  # the other words are joined
     learn = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
