@@ -8,6 +8,8 @@ only used for the ``%e`` and ``%d`` forms.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ def zero_padded(x: Column, width: int = 2) -> Column:
     return F.when(x.isNotNull(), F.format_string(f"%0{width}d", x))
 
 
+def local_time_text(time: Column, pattern: str) -> Column:
+    """A time without a zone as text, with ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` in ``pattern``.
+
+    ``date_format`` would read the clock time in the session's zone, where it
+    may not exist on a day when clocks change.
+    """
+    text = time.cast("timestamp_ntz").cast("string")  # 2024-03-10 02:30:00
+    fields = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+    parts = [part for part in re.split("(yyyy|MM|dd|HH|mm|ss)", pattern) if part]
+    return F.concat(*[F.substring(text, *fields[p]) if p in fields else F.lit(p) for p in parts])
+
+
 def shortest_double_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, Python style.
 

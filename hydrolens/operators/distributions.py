@@ -6,55 +6,33 @@ interpolated linearly between ranks ``floor(h)`` and ``ceil(h)`` (definition
 5 of Hyndman and Fan, 1996).
 
 To find the values at given ranks without sorting a whole group in one
-task, rows are first reduced to counts per distinct (group, value).  Those
-are range-partitioned on (group, value), so a large group spreads over many
-tasks; a running sum inside each range plus the totals of the earlier ranges
-of the same group (a table with one row per range and group) give every
-value's cumulative count.  The value at rank r is the one whose cumulative
-count first reaches r, picked by a conditional aggregate.
+task, rows are first reduced to counts per distinct (group, value), which are
+written once and serve every later step.  Running sums over those counts,
+bucket by bucket, give every value's cumulative count.  The value at rank r is
+the one whose cumulative count first reaches r, picked by a conditional
+aggregate.
 """
 
 from __future__ import annotations
 
 import decimal
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrolens.operators.ordering import fits_one_task, freeze
+from hydrolens.operators.ordering import number_bucket, running_sums
 from hydrolens.operators.summaries import temperatures_long
+from hydrolens.session import saved
 
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
 
 
-def cumulative_counts(values: DataFrame, group_cols: list[str], value_col: str,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Per distinct (group, value): ``_c`` its count and ``_cum`` the count of values <= it."""
-    counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    if fits_one_task(counts):
-        # at most SINGLE_TASK_ROWS distinct (group, value) pairs
-        upto = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-            Window.unboundedPreceding, 0)
-        return counts.withColumn("_cum", F.sum("_c").over(upto))
-    n = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).asc()]
-    # frozen so that both branches below see the same split points
-    ranged = freeze(counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    within = Window.partitionBy("_part", *group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local_cum", F.sum("_c").over(within))
-    part_totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_c").alias("_pt"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = part_totals.select("_part", *group_cols,
-                                 F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_off"))
-    # one row per (range, group): bounded by partitions x groups
-    keys = ["_part", *group_cols]
-    joined = local.join(F.broadcast(offsets), [local[k].eqNullSafe(offsets[k]) for k in keys])
-    joined = joined.drop(*[offsets[k] for k in keys])
-    return joined.withColumn("_cum", F.col("_local_cum") + F.col("_off")).drop(
-        "_part", "_local_cum", "_off")
+def value_counts(values: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Count ``_c`` per distinct (group, non-null value), kept for several uses."""
+    return saved(values.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(
+        F.count(F.lit(1)).alias("_c")), "value-counts")
 
 
 def _rank_position(n, p: float):
@@ -62,24 +40,21 @@ def _rank_position(n, p: float):
     return h, F.floor(h), F.ceil(h)
 
 
-def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float] | None = None,
-                    with_extremes: bool = False) -> DataFrame:
-    """Exact quantiles per group by the box-plot rule; nulls are skipped.
+def counted_quantiles(counts: DataFrame, group_cols: list[str], value_col: str,
+                      probs: dict[str, float] | None = None,
+                      with_extremes: bool = False) -> DataFrame:
+    """Exact quantiles per group by the box-plot rule, from :func:`value_counts`.
 
     Output: the group columns, ``n`` and one column per entry of ``probs``
     (default q1, mediana, q3), plus ``minimo`` and ``maximo`` on request.
     Groups without a value are absent.
     """
     probs = probs or QUARTILES
-    clean = values.where(F.col(value_col).isNotNull())
-    cum = cumulative_counts(clean, group_cols, value_col)
-    sizes = cum.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
-    # one row per group
-    withn = cum.join(F.broadcast(sizes), [cum[g].eqNullSafe(sizes[g]) for g in group_cols])
-    withn = withn.drop(*[sizes[g] for g in group_cols])
+    cum = running_sums(counts, value_col, ["_c"], number_bucket(value_col), group_cols)
+    sizes = counts.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group_cols]).agg(F.sum("_c").alias("n"))
+    withn = cum.join(sizes, reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols]))
     aggs, finals = [], []
-    v, c, s = F.col(value_col), F.col("_c"), F.col("_cum")
+    v, c, s = F.col(value_col), F.col("_c"), F.col("cum__c")
     for name, p in probs.items():
         h, lo, hi = _rank_position(F.col("n"), p)
         aggs.append(F.max(F.when((s - c < lo) & (lo <= s), v)).alias(f"_{name}_lo"))
@@ -94,6 +69,11 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
     return stats.select(*group_cols, F.col("n").cast("long").alias("n"), *finals)
 
 
+def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, **options) -> DataFrame:
+    """:func:`counted_quantiles` of rows; nulls are skipped."""
+    return counted_quantiles(value_counts(values, group_cols, value_col), group_cols, value_col, **options)
+
+
 def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Quartiles and whisker ends per group.
 
@@ -101,16 +81,11 @@ def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
     inside the box: ``min(q1, smallest value >= q1 - 1.5 iqr)`` and
     ``max(q3, largest value <= q3 + 1.5 iqr)``.
     """
-    quart = exact_quantiles(values, [group_col], value_col)
-    limits = quart.withColumns({
-        "_lo_lim": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
-        "_hi_lim": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
-    })
-    distinct_vals = values.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(
-        F.lit(1).alias("_one"))
-    # limits has one row per group
-    within = distinct_vals.join(F.broadcast(limits.select(group_col, "_lo_lim", "_hi_lim")),
-                                group_col)
+    counts = value_counts(values, [group_col], value_col)
+    quart = counted_quantiles(counts, [group_col], value_col)
+    spread = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    limits = quart.select(group_col, (F.col("q1") - spread).alias("_lo_lim"), (F.col("q3") + spread).alias("_hi_lim"))
+    within = counts.join(limits, group_col)
     v = F.col(value_col)
     ends = within.groupBy(group_col).agg(
         F.min(F.when(v >= F.col("_lo_lim"), v)).alias("_lo_end"),
@@ -124,11 +99,9 @@ def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
 def outliers(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Rows whose value lies strictly beyond 1.5 IQR outside the box of its group."""
     quart = exact_quantiles(values, [group_col], value_col)
-    limits = quart.select(group_col,
-                          (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lo_lim"),
-                          (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_hi_lim"))
-    # limits has one row per group
-    joined = values.join(F.broadcast(limits), group_col)
+    spread = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    limits = quart.select(group_col, (F.col("q1") - spread).alias("_lo_lim"), (F.col("q3") + spread).alias("_hi_lim"))
+    joined = values.join(limits, group_col)
     v = F.col(value_col)
     return joined.where((v < F.col("_lo_lim")) | (v > F.col("_hi_lim"))).drop("_lo_lim", "_hi_lim")
 
@@ -160,7 +133,8 @@ def measures_long(samples: DataFrame, measures: list[str], group_col: str = "loc
 def measurement_quartiles(samples: DataFrame, measures: list[str]) -> DataFrame:
     """Exact quartiles, minimum and maximum of each reading per site category."""
     long = measures_long(samples, measures)
-    return exact_quantiles(long, ["local_categoria", "medida"], "valor", with_extremes=True)
+    groups = ["local_categoria", "medida"]
+    return exact_quantiles(long, groups, "valor", with_extremes=True)
 
 
 def approx_measurement_quantiles(samples: DataFrame, measures: list[str],
@@ -207,9 +181,10 @@ def round_bin_width(low: float, high: float, nbins: int) -> Decimal:
 def histogram(values: DataFrame, value_col: str, nbins: int = 15) -> DataFrame:
     """Equal-width bins with a round width over the non-null values of ``value_col``.
 
-    The smallest and largest values (one row) fix the width on the driver;
-    bin indices are ``floor(value / width)`` in decimal arithmetic, so a value
-    equal to an edge opens the bin it starts.  Counting is a distributed
+    The smallest and largest values (one row) fix the width on the driver.  A
+    value's bin starts at the value less its remainder, in decimal arithmetic,
+    so nothing is rounded: a value equal to an edge opens the bin it starts,
+    and one just below stays in the bin before.  Counting is a distributed
     aggregation; empty bins between the first and the last are filled from
     a generated index range (about ``nbins`` rows).
     """
@@ -222,11 +197,13 @@ def histogram(values: DataFrame, value_col: str, nbins: int = 15) -> DataFrame:
     width = round_bin_width(bounds["lo"], bounds["hi"], nbins)
     dec = "decimal(38,18)"
     w = F.lit(str(width)).cast(dec)
-    k = F.floor(F.col(value_col).cast(dec) / w).cast("long")
-    counts = clean.groupBy(k.alias("k")).agg(
-        F.count(F.lit(1)).alias("contagem"))
-    k_lo = int((_decimal_text(bounds["lo"]) / width).to_integral_value(decimal.ROUND_FLOOR))
-    k_hi = int((_decimal_text(bounds["hi"]) / width).to_integral_value(decimal.ROUND_FLOOR))
+
+    def bin_of(x: Column) -> Column:
+        x = x.cast(dec)
+        return ((x - F.pmod(x, w)) / w).cast("long")
+
+    counts = clean.groupBy(bin_of(F.col(value_col)).alias("k")).agg(F.count(F.lit(1)).alias("contagem"))
+    k_lo, k_hi = spark.range(1).select(bin_of(F.lit(bounds["lo"])), bin_of(F.lit(bounds["hi"]))).first()
     ks = spark.range(k_lo, k_hi + 1).withColumnRenamed("id", "k")
     out = ks.join(counts, "k", "left")
     return out.select(

@@ -1,144 +1,93 @@
-"""Global orderings, positions and running maxima, computed without one-task windows.
+"""Global orderings, positions, running maxima and running sums, computed without one-task windows.
 
 A window with no partition key funnels every row through a single task.
-The helpers here instead range-partition the rows on the order key (Spark
-samples the key to pick balanced split points), work inside each range in
-parallel, and combine the ranges through a table with one row per range,
-which is the only part that is gathered and is bounded by the partition
-count.  Frames proven small by a cheap row-count check are handled by a plain
-window in one task instead, which saves the sampling and the copy below.
-
-The range-partitioned rows are read by two branches (the per-range totals
-and the rows themselves).  Each execution of a range exchange draws its own
-sample, so the split points could differ between the branches; the
-partitioned rows are therefore written once as a Parquet table under the
-session's shared checkpoint folder (which survives executor loss) and both
-branches read that copy.
+Here the caller names *buckets*: coarse keys that follow the same order as the
+rows, such as the minute of a time or a million consecutive ids.  Rows are
+worked on inside their bucket, many buckets in parallel, and what earlier
+buckets add comes from a running total over one row per bucket.  Buckets are
+fixed expressions of the row, so every branch of a plan and every retried
+task agrees on them, and the same steps run at every size.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.functions.categories import SITE_ORDER, order_rank
-from hydrolens.functions.formatting import zero_padded
-from hydrolens.session import shared_dir
+from hydrolens.functions.formatting import local_time_text, zero_padded
 
-_PART = "_range_part"
-_IDX = "_range_idx"
+#: A bucket holds 2**20 consecutive ids.
+IDS_PER_BUCKET_BITS = 20
+_LAST = (1 << 63) - 1
 
-#: Frames proven to hold at most this many rows are ordered in a single task
-#: (a plain window); larger frames take the range-partitioned path.
-SINGLE_TASK_ROWS = 100_000
 
+def id_bucket(column: str) -> Column:
+    """Bucket of an integer id in ascending order, null last."""
+    return F.coalesce(F.shiftright(F.col(column).cast("long"), IDS_PER_BUCKET_BITS), F.lit(_LAST))
 
-def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (default :data:`SINGLE_TASK_ROWS`).
 
-    Each task reads at most ``limit + 1`` rows of its partition to decide,
-    so the check stays cheap on large inputs.
-    """
-    limit = SINGLE_TASK_ROWS if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+def number_bucket(column: str) -> Column:
+    """Bucket of a number in ascending order: its whole part, NaN last."""
+    return F.when(F.isnan(column), F.lit(_LAST)).otherwise(F.floor(F.col(column)).cast("long"))
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+def _carried(df: DataFrame, buckets: list[Column], totals: dict[str, Column], combine,
+             within: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Add what earlier buckets come to, as ``_before_<name>``, and return the bucket columns.
 
-    A columnar write is much cheaper than an RDD checkpoint of the same rows,
-    and like it the copy survives the loss of executors and cuts lineage.
+    ``totals`` are aggregates of one bucket and ``combine`` merges those of
+    several.  Buckets follow each other within the groups ``within`` names.
     """
-    path = shared_dir(df.sparkSession, "frozen", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _num_ranges(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def with_position(df: DataFrame, order: list[Column], name: str = "posicao",
-                  num_partitions: int | None = None) -> DataFrame:
+    keys = [f"_bucket{i}" for i in range(len(buckets))]
+    placed, groups = df.withColumns(dict(zip(keys, buckets))), within or []
+    earlier = Window.partitionBy(*groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(*groups, *keys).agg(*[t.alias(f"_total_{n}") for n, t in totals.items()])
+    before = sums.select(*[F.col(k).alias(f"_of{k}") for k in groups + keys],
+                         *[combine(f"_total_{n}").over(earlier).alias(f"_before_{n}") for n in totals])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in groups]
+                  + [F.col(k) == F.col(f"_of{k}") for k in keys])
+    return placed.join(before, same).drop(*[f"_of{k}" for k in groups + keys]), keys
+
+
+def with_position(df: DataFrame, order: list[Column], buckets: list[Column],
+                  name: str = "posicao") -> DataFrame:
     """Add the 0-based position of each row in the total order ``order``.
 
-    Rows are range-partitioned and sorted on ``order``; each row's index in
-    its range plus the number of rows in all earlier ranges is its global
-    position.  The per-range counts (one row per range) are broadcast back.
-    Rows that tie on every order key get consecutive positions in an
-    arbitrary order, so ``order`` should end with a unique key when ties
-    matter.
+    ``buckets`` are non-null and ascend with ``order``.  Rows that tie on
+    every order key get consecutive positions in an arbitrary order, so
+    ``order`` should end with a unique key when ties matter.
     """
-    if fits_one_task(df):
-        # at most SINGLE_TASK_ROWS rows
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - F.lit(1)).cast("long"))
-    n = _num_ranges(df, num_partitions)
-    ranged = freeze(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                    .withColumn(_PART, F.spark_partition_id())
-                    .withColumn(_IDX, F.monotonically_increasing_id()
-                                - F.col(_PART).cast("long") * F.lit(1 << 33)))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = ranged.join(F.broadcast(offsets), _PART, "inner")
-    return out.withColumn(name, (F.col("_off") + F.col(_IDX)).cast("long")).drop(
-        _PART, _IDX, "_off")
-
-
-def previous_max(df: DataFrame, order_col: str, value_col: str, name: str,
-                 num_partitions: int | None = None) -> DataFrame:
+    out, keys = _carried(df, buckets, {"rows": F.count(F.lit(1))}, F.sum)
+    own = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return out.withColumn(name, (F.coalesce("_before_rows", F.lit(0)) + own - 1).cast("long")).drop(
+        *keys, "_before_rows")
+
+
+def previous_max(df: DataFrame, order_col: str, value_col: str, name: str, bucket: Column) -> DataFrame:
     """Add the largest non-null ``value_col`` among rows earlier in ``order_col``.
 
-    ``order_col`` must be unique.  Within each key range a running window
-    gives the maximum of the earlier rows of that range; the maxima of whole
-    earlier ranges come from a one-row-per-range table.  Null when no earlier
-    row has a value.
+    ``order_col`` must be unique and ``bucket`` ascend with it.  Null when no
+    earlier row has a value.
     """
-    if fits_one_task(df):
-        # at most SINGLE_TASK_ROWS rows
-        earlier = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.max(value_col).over(earlier))
-    n = _num_ranges(df, num_partitions)
-    ranged = freeze(df.repartitionByRange(n, F.col(order_col))
-                    .withColumn(_PART, F.spark_partition_id()))
-    within = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value_col).over(within))
-    range_max = ranged.groupBy(_PART).agg(F.max(value_col).alias("_range_max"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = range_max.select(_PART, F.max("_range_max").over(before).alias("_carried"))
-    out = local.join(F.broadcast(carried), _PART, "inner")
-    return out.withColumn(name, F.greatest("_local_max", "_carried")).drop(
-        _PART, "_local_max", "_carried")
-
-
-def running_sums(df: DataFrame, order_col: str, columns: list[str],
-                 num_partitions: int | None = None) -> DataFrame:
+    out, keys = _carried(df, [bucket], {"max": F.max(value_col)}, F.max)
+    earlier = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return out.withColumn(name, F.greatest(F.max(value_col).over(earlier), "_before_max")).drop(*keys, "_before_max")
+
+
+def running_sums(df: DataFrame, order_col: str, columns: list[str], bucket: Column,
+                 within: list[str] | None = None) -> DataFrame:
     """Add ``cum_<c>``, the sum of ``c`` over rows up to and including each row.
 
-    ``order_col`` must be unique.  Sums inside each key range plus the totals
-    of all earlier ranges (one row per range) give the running sums.
+    ``order_col`` must be unique in each of the groups that ``within`` names,
+    and ``bucket`` ascend with it.
     """
-    if fits_one_task(df):
-        # at most SINGLE_TASK_ROWS rows
-        upto = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in columns})
-    n = _num_ranges(df, num_partitions)
-    ranged = freeze(df.repartitionByRange(n, F.col(order_col))
-                    .withColumn(_PART, F.spark_partition_id()))
-    within = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({f"_l_{c}": F.sum(c).over(within) for c in columns})
-    totals = ranged.groupBy(_PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PART, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))
-                                     .alias(f"_o_{c}") for c in columns])
-    out = local.join(F.broadcast(offsets), _PART, "inner")
-    out = out.withColumns({f"cum_{c}": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in columns})
-    return out.drop(_PART, *[f"_l_{c}" for c in columns], *[f"_o_{c}" for c in columns])
+    out, keys = _carried(df, [bucket], {c: F.sum(c) for c in columns}, F.sum, within)
+    upto = Window.partitionBy(*(within or []), *keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return out.withColumns({f"cum_{c}": F.sum(c).over(upto) + F.coalesce(f"_before_{c}", F.lit(0))
+                            for c in columns}).drop(*keys, *[f"_before_{c}" for c in columns])
 
 
 #: Newest-first order of the view: time descending (nulls last), then id,
@@ -148,9 +97,16 @@ def newest_first_order() -> list[Column]:
             F.col("url_foto").asc_nulls_last()]
 
 
+def newest_first_buckets() -> list[Column]:
+    """Minutes, the latest first; rows without a time follow, by id."""
+    minute = F.unix_date(F.to_date("data_hora")) * 1440 + F.hour("data_hora") * 60 + F.minute("data_hora")
+    return [F.coalesce(-minute.cast("long"), F.lit(_LAST)),
+            F.when(F.col("data_hora").isNull(), id_bucket("coleta_id")).otherwise(F.lit(0))]
+
+
 def newest_first(df: DataFrame) -> DataFrame:
     """Every row plus ``posicao``, its 0-based place in newest-first order."""
-    return with_position(df, newest_first_order())
+    return with_position(df, newest_first_order(), newest_first_buckets())
 
 
 def sort_by_site_order(df: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -162,7 +118,8 @@ def sort_by_site_order(df: DataFrame, order: list[str] | None = None) -> DataFra
     rank = order_rank(F.col("local_categoria"), order or SITE_ORDER)
     keyed = df.withColumn("_site_rank", rank)
     out = with_position(keyed, [F.col("_site_rank").asc_nulls_last(), F.col("coleta_id").asc(),
-                                F.col("url_foto").asc_nulls_last()])
+                                F.col("url_foto").asc_nulls_last()],
+                        [F.coalesce(F.col("_site_rank").cast("long"), F.lit(_LAST)), id_bucket("coleta_id")])
     return out.drop("_site_rank")
 
 
@@ -173,7 +130,7 @@ def sample_label(coleta_id: Column, data_hora: Column, descricao_local: Column)
     """
     return F.concat(
         F.lit("  #"), F.coalesce(zero_padded(coleta_id), F.lit("")), F.lit(" | "),
-        F.coalesce(F.date_format(data_hora, "dd/MM/yyyy HH:mm"), F.lit("")), F.lit(" | "),
+        F.coalesce(local_time_text(data_hora, "dd/MM/yyyy HH:mm"), F.lit("")), F.lit(" | "),
         F.coalesce(F.substring(descricao_local, 1, 40), F.lit("")))
 
 
@@ -202,5 +159,7 @@ def sample_catalog(view: DataFrame, order: list[str] | None = None) -> DataFrame
         F.concat(F.lit("━━━━━━ "), F.col("categoria"), F.lit(" ━━━━━━")).alias("texto"))
     rows = headers.unionByName(items)
     out = with_position(rows, [F.col("_rank").asc(), F.col("_kind").asc(),
-                               F.col("coleta_id").asc_nulls_first()])
+                               F.col("coleta_id").asc_nulls_first()],
+                        # headers have no id and are a kind of their own
+                        [F.col("_rank"), F.col("_kind"), id_bucket("coleta_id")])
     return out.select("posicao", "categoria", "tipo", "coleta_id", "texto")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from hydrolens import schemas
 from hydrolens.functions.classify import PH_CLASSES
-from hydrolens.operators.ordering import previous_max
+from hydrolens.operators.ordering import id_bucket, previous_max
 
 
 def duplicate_photo_rows(fotos: DataFrame) -> DataFrame:
@@ -108,20 +108,13 @@ def late_entries(coletas: DataFrame, limit_hours: float = 24.0) -> DataFrame:
     ``limit_hours`` are reported with the lag in hours.
     """
     timed = coletas.select("coleta_id", "data_hora")
-    with_prev = previous_max(timed, "coleta_id", "data_hora", "anterior")
+    with_prev = previous_max(timed, "coleta_id", "data_hora", "anterior", id_bucket("coleta_id"))
     lag = F.timestamp_diff("MICROSECOND", F.col("data_hora"), F.col("anterior")) / F.lit(3.6e9)
     out = with_prev.where(F.col("data_hora").isNotNull()).withColumn("atraso_horas", lag)
     return out.where(F.col("atraso_horas") > F.lit(limit_hours)).select(
         "coleta_id", "data_hora", "anterior", "atraso_horas")
 
 
-def description_normal_form(text: str | None) -> str | None:
-    """NFC, lower case, edge white space removed, inner runs collapsed to one space."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).lower().split())
-
-
 def folded_form(text: str | None) -> str | None:
     """Decomposed, combining marks removed, edge white space removed, lower case."""
     if text is None:

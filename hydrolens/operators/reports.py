@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolens.functions import classify
-from hydrolens.functions.formatting import fixed, scientific, shortest_double_text, with_unit
+from hydrolens.functions.formatting import (fixed, local_time_text, scientific, shortest_double_text,
+                                            with_unit)
 from hydrolens.functions.links import (OPEN_PREFIX, OPEN_SUFFIX, THUMBNAIL_PREFIX, THUMBNAIL_SUFFIX,
                                        direct_view_url, photo_file_id, photo_link_columns)
 from hydrolens.operators.selection import first_row_per_sample
@@ -90,8 +91,8 @@ def sample_records(rows: DataFrame, limit_turbidity: int = classify.TURBIDITY_LI
     return staged.select(
         "coleta_id",
         F.concat(F.lit("#"), F.col("coleta_id").cast("string")).alias("id_texto"),
-        F.date_format("data_hora", "dd/MM/yyyy").alias("data"),
-        F.date_format("data_hora", "HH:mm:ss").alias("hora"),
+        local_time_text(F.col("data_hora"), "dd/MM/yyyy").alias("data"),
+        local_time_text(F.col("data_hora"), "HH:mm:ss").alias("hora"),
         "local_categoria", "descricao_local", "carac_ph",
         F.col("_coords").alias("coordenadas"),
         F.coalesce(F.col("descricao_amostra"), F.lit("Sem descrição")).alias("nota"),

@@ -12,14 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolens.operators.ordering import newest_first_order, with_position
-from hydrolens.operators.summaries import GEO_KEYS, geo_groups
-
-#: Largest position resolved by a top-k pass instead of a full numbering.
-TOP_K_POSITIONS = 10_000
+from hydrolens.operators.ordering import newest_first_buckets, newest_first_order, with_position
+from hydrolens.operators.summaries import GEO_KEYS, geo_bucket, geo_groups
 
 
 @dataclass(frozen=True)
@@ -71,15 +68,6 @@ def drill_site_rank(base: DataFrame, rank: int, frame: DataFrame | None = None)
     return target if value is None else target.where(F.col("local_categoria") == F.lit(value))
 
 
-def _positioned(df: DataFrame, order: list[Column], last: int) -> DataFrame:
-    """``df`` with ``_pos`` for at least its first ``last + 1`` rows in ``order``."""
-    if last < TOP_K_POSITIONS:
-        top = df.orderBy(*order).limit(last + 1)
-        # at most TOP_K_POSITIONS rows, already gathered by the top-k
-        return top.withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - F.lit(1))
-    return with_position(df, order, "_pos")
-
-
 def select_rows(frame: DataFrame, positions) -> DataFrame:
     """Rows at the given 0-based positions of ``frame`` in newest-first order.
 
@@ -94,7 +82,7 @@ def select_rows(frame: DataFrame, positions) -> DataFrame:
     n_wanted = len({int(p) for p in positions})
     if frame.limit(n_wanted + 1).count() <= n_wanted:
         return frame
-    numbered = _positioned(frame, newest_first_order(), wanted[-1])
+    numbered = with_position(frame, newest_first_order(), newest_first_buckets(), "_pos")
     return numbered.where(F.col("_pos").isin(wanted)).drop("_pos")
 
 
@@ -109,7 +97,7 @@ def select_map_points(frame: DataFrame, positions, dedupe: bool = False) -> Data
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
     if not positions:
         return frame
-    groups = with_position(geo_groups(frame), [F.col(k).asc() for k in GEO_KEYS], "_pos")
+    groups = with_position(geo_groups(frame), [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()], "_pos")
     picked = groups.where(F.col("_pos").isin(wanted)).select("latitude", "longitude")
     # picked holds at most len(positions) rows
     picked = F.broadcast(picked)

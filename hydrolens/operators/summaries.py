@@ -2,7 +2,7 @@
 
 All are aggregations whose partial step runs map-side before the shuffle,
 so a hot category or site costs one combined row per task, not a hot task.
-Ranks over grouped rows use the range-partitioned numbering of
+Ranks over grouped rows use the bucketed numbering of
 :mod:`hydrolens.operators.ordering`; shares divide by a total taken over the
 grouped rows (one per class or category), never over the data rows.
 """
@@ -28,10 +28,10 @@ def with_share(df: DataFrame, count_col: str, name: str = "percentual",
                by: list[str] | None = None) -> DataFrame:
     """Add ``100 * count / total``, the total taken over ``by`` groups (or all rows).
 
-    ``df`` is an already grouped table (one row per class or category), so
-    the window holding a total sees only those grouped rows.
+    ``df`` is an already grouped table (one row per class or category).  The
+    total of all rows is a single aggregated value.
     """
-    total = F.sum(count_col).over(Window.partitionBy(*(by or [])))
+    total = F.sum(count_col).over(Window.partitionBy(*by)) if by else df.agg(F.sum(count_col)).scalar()
     return df.withColumn(name, F.lit(100.0) * F.col(count_col) / total)
 
 
@@ -49,7 +49,8 @@ def frequency_table(df: DataFrame, column: str, count_name: str) -> DataFrame:
     """Row count per non-null value of ``column`` with ``posicao`` by count, then value."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias(count_name))
-    return with_position(counts, [F.col(count_name).desc(), F.col(column).asc()])
+    return with_position(counts, [F.col(count_name).desc(), F.col(column).asc()],
+                         [-F.col(count_name), F.substring(column, 1, 2)])
 
 
 def ph_distribution(df: DataFrame) -> DataFrame:
@@ -72,9 +73,14 @@ def geo_groups(df: DataFrame) -> DataFrame:
     return df.where(cond).groupBy(*GEO_KEYS).agg(F.count(F.lit(1)).alias("quantidade"))
 
 
+def geo_bucket():
+    """Bucket of a map group in key order: a band of latitude about 11 metres high."""
+    return F.floor(F.col("latitude") * F.lit(10_000))
+
+
 def geo_counts(df: DataFrame) -> DataFrame:
     """Map table: row count per group plus ``posicao`` in ascending key order."""
-    return with_position(geo_groups(df), [F.col(k).asc() for k in GEO_KEYS])
+    return with_position(geo_groups(df), [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()])
 
 
 def date_bounds(df: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def date_bounds(df: DataFrame) -> DataFrame:
 def distinct_options(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of ``column`` with ``posicao`` in code-point order."""
     values = df.where(F.col(column).isNotNull()).select(column).distinct()
-    return with_position(values, [F.col(column).asc()])
+    return with_position(values, [F.col(column).asc()], [F.substring(column, 1, 2)])
 
 
 def site_options(df: DataFrame) -> DataFrame:

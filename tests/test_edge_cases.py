@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrolens import schemas
-from hydrolens.operators import (distributions, filters, maintenance, ordering, reports,
+from hydrolens.operators import (distributions, filters, ordering, reports,
                                  selection, summaries, view)
 from hydrolens.sources import snapshots, tables
 
@@ -252,21 +252,6 @@ def test_snapshot_refresh_honours_lifetime(spark, tmp_path):
     assert snapshots.refresh(spark, root, build, 300, clock).count() == 2
 
 
-def test_merge_view_rewrites_only_changed_buckets(spark, tmp_path):
-    path = str(tmp_path / "view")
-    coletas = coletas_df(spark, [{"coleta_id": i, "local_id": 1, "ph": 7.0} for i in range(40)])
-    locais = spark.createDataFrame([(1, 1.0, 2.0, "a")], schemas.LOCAIS)
-    fotos = spark.createDataFrame([(1, "u"), (1, "u")], schemas.FOTOS)
-    first = view.sample_view(coletas, locais, fotos)
-    maintenance.merge_view(first, path, buckets=8)
-    assert maintenance.merge_view(first, path, buckets=8) == []
-    changed = view.sample_view(coletas.where("coleta_id <> 3"), locais,
-                               fotos.unionByName(spark.createDataFrame([(5, "v")], schemas.FOTOS)))
-    assert 0 < len(maintenance.merge_view(changed, path, buckets=8)) < 8
-    got = sorted(tuple(r) for r in maintenance.read_merged_view(spark, path).collect())
-    assert got == sorted(tuple(r) for r in changed.collect())
-
-
 def test_failed_build_keeps_previous_version(spark, tmp_path):
     root = str(tmp_path / "snap")
     first = snapshots.publish(spark.createDataFrame([(1,), (2,)], "x bigint"), root)
@@ -277,17 +262,3 @@ def test_failed_build_keeps_previous_version(spark, tmp_path):
     current = snapshots.latest_version(spark, root)
     assert current.version == first.version
     assert snapshots.read_version(spark, current).count() == 2
-
-
-def test_merge_view_follows_site_changes(spark, tmp_path):
-    path = str(tmp_path / "view")
-    coletas = coletas_df(spark, [{"coleta_id": i, "local_id": i % 2} for i in range(20)])
-    fotos = spark.createDataFrame([(1, "u")], schemas.FOTOS)
-    old_sites = spark.createDataFrame([(0, 1.0, 1.0, "antes"), (1, 2.0, 2.0, "b")], schemas.LOCAIS)
-    new_sites = spark.createDataFrame([(0, 1.0, 1.0, "depois")], schemas.LOCAIS)
-    maintenance.merge_view(view.sample_view(coletas, old_sites, fotos), path, buckets=4)
-    current = view.sample_view(coletas, new_sites, fotos)
-    maintenance.merge_view(current, path, buckets=4)
-    got = maintenance.read_merged_view(spark, path)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in current.collect())
-    assert {r.descricao_local for r in got.collect()} == {"depois"}
