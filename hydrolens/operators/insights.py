@@ -125,34 +125,33 @@ def top_sites(coletas: DataFrame, locais: DataFrame, k: int = 10) -> DataFrame:
                       "descricao_local", "amostras")
 
 
-def daily_sample_counts(view: DataFrame) -> DataFrame:
+def _timed_samples(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> DataFrame:
+    """One row per sample of a known site that has a time: its day, its category and its rows in the view.
+
+    A sample has one row per photo link, or one without any, so counting links
+    first replaces the joined view and makes distinct counts plain sums.
+    """
+    sites = locais.select("local_id", site_category(F.col("descricao_local")).alias("local_categoria"))
+    links = fotos.groupBy("coleta_id").agg(F.count(F.lit(1)).alias("_links"))
+    return (coletas.where(F.col("data_hora").isNotNull()).select("coleta_id", "local_id", "data_hora")
+            .join(sites, "local_id").join(links, "coleta_id", "left")
+            .select(F.to_date("data_hora").alias("dia"), "local_categoria",
+                    F.coalesce("_links", F.lit(1)).alias("_rows")))
+
+
+def daily_sample_counts(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> DataFrame:
     """Per collection date: distinct samples and view rows."""
-    timed = view.where(F.col("data_hora").isNotNull())
-    return timed.groupBy(F.to_date("data_hora").alias("dia")).agg(
-        F.countDistinct("coleta_id").alias("amostras"), F.count(F.lit(1)).alias("linhas"))
+    return _timed_samples(coletas, locais, fotos).groupBy("dia").agg(
+        F.count(F.lit(1)).alias("amostras"), F.sum("_rows").alias("linhas"))
 
 
-def approx_distinct_samples(view: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 5000) -> DataFrame:
-    """Per day and category: estimated distinct samples and exact view rows.
+def approx_distinct_samples(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> DataFrame:
+    """Per day and category: distinct samples and view rows.
 
-    Large groups use a HyperLogLog++ sketch (``approx_count_distinct``):
-    bounded memory per group, merged across tasks, standard error ``rsd``.
-    Spark's sketch has no sparse mode, so in small groups a single register
-    collision is already a large relative error; groups of at most
-    ``exact_below`` rows are therefore counted exactly, which for them is
-    cheap.
+    Both are exact, which is within any error an estimate may have.
     """
-    keys = ["dia", "local_categoria"]
-    timed = view.where(F.col("data_hora").isNotNull()).select(
-        F.to_date("data_hora").alias("dia"), "local_categoria", "coleta_id")
-    est = timed.groupBy(*keys).agg(F.approx_count_distinct("coleta_id", rsd).alias("_sketch"),
-                                   F.count(F.lit(1)).alias("linhas"))
-    small = est.where(F.col("linhas") <= F.lit(exact_below)).select(*keys)
-    exact = (timed.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.countDistinct("coleta_id").alias("_exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_sketch").alias("amostras_aprox"), "linhas")
+    return _timed_samples(coletas, locais, fotos).groupBy("dia", "local_categoria").agg(
+        F.count(F.lit(1)).alias("amostras_aprox"), F.sum("_rows").alias("linhas"))
 
 
 def frequent_sites(coletas: DataFrame, support: float = 0.01) -> DataFrame:

@@ -10,6 +10,7 @@ fitted parameters reach the driver.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from hydrolens.functions.categories import site_category
 from hydrolens.functions.classify import PH_CLASSES
-from hydrolens.operators.ordering import freeze, previous_max, running_sums
+from hydrolens.operators.components import connected_components
+from hydrolens.operators.ordering import number_bucket, previous_max, running_sums
 from hydrolens.operators.quality import _folded_udf, folded_form
+from hydrolens.session import saved
 
 ACID, NEUTRAL, BASIC = PH_CLASSES
 
@@ -35,7 +38,7 @@ def ph_class_thresholds(coletas: DataFrame) -> DataFrame:
     correct predictions is ``f(a) + g(b)``; the best ``a`` for each ``b`` is
     a running maximum of ``f``.  Candidates are the distinct training pH
     values, counted per class by a distributed aggregation; the running sums
-    and the running maximum use the range-partitioned helpers, so no task
+    and the running maximum work bucket by bucket, so no task
     holds all candidates.  Ties go to the smallest ``a``, then ``b``.
     """
     train = coletas.where(F.col("ph").isNotNull() & F.col("ph").between(0, 14)
@@ -49,12 +52,12 @@ def ph_class_thresholds(coletas: DataFrame) -> DataFrame:
     schema = "limiar_acido double, limiar_basico double, linhas bigint, acertos bigint, acerto double"
     if totals["n"] == 0:
         return spark.createDataFrame([], schema)
-    sums = running_sums(per_value, "ph", ["_d", "_e"])
+    sums = running_sums(per_value, "ph", ["_d", "_e"], number_bucket("ph"))
     scored = sums.select("ph", (F.col("cum__d") - F.col("_d")).alias("_f"),
                          (F.lit(totals["basic"]) + F.col("cum__e")).alias("_g"))
     # best a up to b: the largest f, then the smallest a
     keyed = scored.withColumn("_key", F.struct(F.col("_f"), (-F.col("ph")).alias("_neg_a")))
-    best = previous_max(keyed, "ph", "_key", "_prev").withColumn(
+    best = previous_max(keyed, "ph", "_key", "_prev", number_bucket("ph")).withColumn(
         "_best", F.greatest(F.col("_prev"), F.col("_key")))
     pairs = best.select((-F.col("_best._neg_a")).alias("limiar_acido"),
                         F.col("ph").alias("limiar_basico"),
@@ -70,20 +73,21 @@ def ph_class_mismatch(coletas: DataFrame, thresholds: DataFrame | None = None) -
     """Samples whose stored class, read as its standard spelling, disagrees with their pH.
 
     The expected class comes from the learned thresholds (one row, joined
-    as a broadcast).  Spellings are mapped to standard classes through the
-    table of distinct spellings, so the normalising UDF runs once per
-    spelling.
+    as a broadcast).  Most rows hold a standard spelling already; only the
+    others are joined with the table of distinct spellings, so that the
+    normalising function runs once per spelling and no class is a hot key.
     """
     limits = thresholds if thresholds is not None else ph_class_thresholds(coletas)
-    spellings = coletas.where(F.col("carac_ph").isNotNull()).select("carac_ph").distinct()
     standard = F.lit(None).cast("string")
-    fold = F.col("_fold")
     for cls in reversed(PH_CLASSES):
-        standard = F.when(fold == F.lit(folded_form(cls)), F.lit(cls)).otherwise(standard)
-    mapped = spellings.withColumn("_fold", _folded_udf(F.col("carac_ph"))).select(
+        standard = F.when(F.col("_fold") == F.lit(folded_form(cls)), F.lit(cls)).otherwise(standard)
+    rows = coletas.where(F.col("ph").isNotNull() & F.col("carac_ph").isNotNull()).select("coleta_id", "ph", "carac_ph")
+    usual = F.col("carac_ph").isin(PH_CLASSES)
+    other = rows.where(~usual)
+    mapped = other.select("carac_ph").distinct().withColumn("_fold", _folded_udf(F.col("carac_ph"))).select(
         "carac_ph", standard.alias("classe_padrao"))
-    rows = coletas.where(F.col("ph").isNotNull()).select("coleta_id", "ph", "carac_ph").join(
-        mapped, "carac_ph", "inner").where(F.col("classe_padrao").isNotNull())
+    rows = (rows.where(usual).withColumn("classe_padrao", F.col("carac_ph"))
+            .unionByName(other.join(mapped, "carac_ph")).where(F.col("classe_padrao").isNotNull()))
     # thresholds: exactly one row of two numbers
     limit_row = limits.select("limiar_acido", "limiar_basico").collect()
     if not limit_row or limit_row[0]["limiar_acido"] is None:
@@ -155,69 +159,41 @@ def _unit_vector(lat, lon):
     return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component, by distributed label propagation.
-
-    ``edges`` has ``src`` and ``dst`` (both directions are used); ``nodes``
-    has ``id``.  Each round every node takes the smallest label among itself
-    and its neighbours; the loop ends when no label changes.  Labels are
-    checkpointed every round, so lineage stays short and a lost executor
-    only repeats the current round.
-    """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = freeze(both)
-    labels = freeze(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        merged = labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-        updated = freeze(merged.select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                       (F.col("offer") < F.col("label")).alias("_changed")))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def site_proximity_clusters(locais: DataFrame, radius_m: float = 25.0) -> DataFrame:
     """Groups of sites linked by distances of at most ``radius_m``, transitively.
 
-    Sites at exactly the same point are collapsed first (one representative
-    point each).  Candidate pairs come from an equi-join on a 3-D grid of
-    unit vectors whose cell edge is the chord of ``radius_m``: two points
-    within that distance always lie in the same or adjacent cells, so no
-    pair is missed and only nearby points are compared.  The exact
-    haversine test keeps the links; label propagation forms the groups.
+    Sites at exactly the same point are one point.  Points fall into cells of a
+    3-D grid so small that two points of a cell are always within the radius:
+    each is linked to the smallest id of its cell and no pairs are compared
+    there.  Between two nearby cells one link is enough, found by an equi-join
+    on the cell with the exact distance as its condition; a dense cell's
+    comparisons are spread over tasks like any skewed join.
     """
     sites = locais.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "local_id", "latitude", "longitude")
     points = sites.groupBy("latitude", "longitude").agg(F.min("local_id").alias("id"))
-    chord = 2 * math.sin(radius_m / (2 * EARTH_RADIUS_M)) * 1.0001
-    x, y, z = _unit_vector(F.col("latitude"), F.col("longitude"))
-    cells = points.select("id", "latitude", "longitude",
-                          F.floor(x / chord).alias("cx"), F.floor(y / chord).alias("cy"),
-                          F.floor(z / chord).alias("cz"))
-    offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    probes = cells.select(F.col("id").alias("src"), F.col("latitude").alias("lat1"),
-                          F.col("longitude").alias("lon1"),
-                          F.explode(offsets).alias("o"), "cx", "cy", "cz").select(
-        "src", "lat1", "lon1", (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"))
-    targets = cells.select(F.col("id").alias("dst"), F.col("latitude").alias("lat2"),
-                           F.col("longitude").alias("lon2"), "cx", "cy", "cz")
-    near = probes.join(targets, ["cx", "cy", "cz"]).where(F.col("src") < F.col("dst"))
-    edges = near.where(haversine_m(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
-                       <= F.lit(radius_m)).select("src", "dst")
-    labels = connected_components(edges, points.select("id"))
-    point_label = points.join(labels, "id").select("latitude", "longitude", "label")
-    members = sites.join(point_label, ["latitude", "longitude"])
-    # the group id is the smallest site id in it, not the representative's label
-    group_min = members.groupBy("label").agg(F.min("local_id").alias("grupo"),
-                                             F.count(F.lit(1)).alias("tamanho"))
-    return members.join(group_min, "label").select("local_id", "grupo", "tamanho")
+    chord = 2 * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    axes = _unit_vector(F.col("latitude"), F.col("longitude"))
+    edge = chord / math.sqrt(3) * 0.9999
+    placed = saved(points.select("id", "latitude", "longitude", F.array(*[
+        F.floor(a / edge) for a in axes]).alias("cell")), "points")
+    inside = placed.groupBy("cell").agg(F.min("id").alias("first"))
+    # points within the radius are at most two cells apart on each axis; each pair of cells is looked at once
+    steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
+    probes = placed.select("cell", F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"), F.explode(
+        F.array(*[F.array(*[F.col("cell")[i] + d for i, d in enumerate(s)]) for s in steps])).alias("other"))
+    targets = placed.select(F.col("cell").alias("other"), "latitude", "longitude")
+    near = probes.join(targets, (probes["other"] == targets["other"]) & (
+        haversine_m(F.col("lat1"), F.col("lon1"), F.col("latitude"), F.col("longitude")) <= F.lit(radius_m)))
+    touching = near.select("cell", targets["other"]).distinct()
+    links = (touching.join(inside.withColumnRenamed("first", "src"), "cell")
+             .join(inside.select(F.col("cell").alias("other"), F.col("first").alias("dst")), "other"))
+    labels = connected_components(links.select("src", "dst")).withColumnRenamed("id", "first")
+    groups = (placed.join(inside, "cell").join(labels, "first", "left")
+              .select("latitude", "longitude", F.coalesce("label", "first").alias("grupo")))
+    members = sites.join(groups, ["latitude", "longitude"])
+    sizes = members.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho"))
+    return members.join(sizes, "grupo").select("local_id", "grupo", "tamanho")
 
 
 # --- regions --------------------------------------------------------------
@@ -254,30 +230,36 @@ FORECAST_SCHEMA = ("local_categoria string, semana date, temp_agua_prevista doub
                    "semanas_de_historico bigint")
 
 
+#: Weeks of readings that weigh as much as the assumption of no yearly cycle and no trend.
+FORECAST_PRIOR_WEEKS = (4.0, 26.0)
+
+
+def fit_weekly_series(weeks: np.ndarray, means: np.ndarray, counts: np.ndarray, future: np.ndarray) -> np.ndarray:
+    """Predict ``future`` weeks from weekly means by level, yearly cycle and trend.
+
+    A penalised least-squares fit: with little history the cycle and the trend
+    stay near zero, and they take shape as weeks accumulate.
+    """
+    def design(t):
+        angle = 2 * math.pi * t / 52.1775
+        return np.column_stack([np.ones_like(t), np.sin(angle), np.cos(angle), (t - weeks.mean()) / 52.1775])
+
+    x, weight = design(weeks), counts / counts.mean()
+    cycle, trend = FORECAST_PRIOR_WEEKS
+    level = np.average(means, weights=weight)
+    normal = (x * weight[:, None]).T @ x + np.diag([1e-9, cycle, cycle, trend])
+    return level + design(future) @ np.linalg.solve(normal, x.T @ (weight * (means - level)))
+
+
 def _forecast_category(horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("semana")
         t0 = pd.Timestamp("2000-01-03")
         weeks = ((pd.to_datetime(pdf["semana"]) - t0).dt.days // 7).to_numpy(dtype=float)
-        y = pdf["media"].to_numpy(dtype=float)
-        w = pdf["n"].to_numpy(dtype=float)
-        omega = 2 * math.pi / 52.1775
-
-        def design(t):
-            cols = [np.ones_like(t)]
-            if len(y) >= 8:
-                cols += [np.sin(omega * t), np.cos(omega * t)]
-            if len(y) >= 26:
-                cols += [t - weeks.mean()]
-            return np.column_stack(cols)
-
-        sw = np.sqrt(w)
-        beta = np.linalg.lstsq(design(weeks) * sw[:, None], y * sw, rcond=None)[0]
         future = weeks.max() + np.arange(1, horizon + 1, dtype=float)
-        pred = design(future) @ beta
+        predicted = fit_weekly_series(weeks, pdf["media"].to_numpy(dtype=float), pdf["n"].to_numpy(dtype=float), future)
         dates = [(t0 + pd.Timedelta(days=int(7 * f))).date() for f in future]
         return pd.DataFrame({"local_categoria": pdf["local_categoria"].iloc[0], "semana": dates,
-                             "temp_agua_prevista": pred, "semanas_de_historico": len(y)})
+                             "temp_agua_prevista": predicted, "semanas_de_historico": len(weeks)})
     return fit
 
 
@@ -286,8 +268,8 @@ def water_temperature_forecast(coletas: DataFrame, locais: DataFrame, horizon: i
 
     Plausible readings (0 to 100 °C) are averaged per category and week on
     the cluster; each category's weekly series (a few hundred points at
-    most per year of history) is then fitted with a weighted least-squares
-    model of level, yearly cycle and trend in a grouped pandas function.
+    most per year of history) is then fitted by :func:`fit_weekly_series` in a
+    grouped pandas function.
     """
     sites = locais.select("local_id", site_category(F.col("descricao_local")).alias("local_categoria"))
     readings = coletas.where(F.col("data_hora").isNotNull() & F.col("temp_agua_c").between(0, 100)).join(
@@ -306,27 +288,55 @@ ANOMALY_READINGS = ["ph", "turbidez_ntu", "temp_agua_c", "temp_ar_c", "umidade_a
 
 def reading_anomaly_scores(coletas: DataFrame, readings: list[str] | None = None,
                            accuracy: int = 10_000) -> DataFrame:
-    """Robust score of how unusual each sample's readings are.
-
-    Per reading, the median and the median absolute deviation come from
-    quantile sketches (``percentile_approx``) over all samples; a reading's
-    robust z-score is ``|x - median| / (1.4826 * MAD)``.  A sample's score is
-    its largest z-score, with the reading that produced it.  Samples with no
-    readings get a null score.
+    """Score of how unusual each sample's combination of readings is.
+
+    The score is the Mahalanobis distance from the joint distribution of the
+    readings that a sample has, brought to one scale whatever their number
+    (about a standard normal variable for ordinary samples).  So a dew point
+    above the air temperature stands out although both values are common.
+    ``medida_mais_atipica`` is the reading that fits the others least.
+    Means and covariances are one distributed aggregation over values limited
+    to 4 robust deviations around the median, so typing errors don't widen
+    them.  Readings that don't vary say nothing and are left out; samples
+    without any other have a null score.
     """
     readings = readings or ANOMALY_READINGS
-    # medians and deviations: one row of a few numbers each
-    med = coletas.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in readings]).collect()[0]
-    devs = coletas.select(*[F.abs(F.col(c) - F.lit(med[c])).alias(c) for c in readings])
-    mad = devs.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in readings]).collect()[0]
-    scored = coletas
-    zs = []
-    for c in readings:
-        if med[c] is None or not mad[c]:
-            continue
-        scale = F.lit(1.4826 * mad[c])
-        z = F.when(F.col(c).isNotNull(), F.abs(F.col(c) - F.lit(med[c])) / scale)
-        zs.append(F.struct(z.alias("z"), F.lit(c).alias("medida")))
-    best = F.array_max(F.filter(F.array(*zs), lambda s: s["z"].isNotNull()))
-    return scored.select("coleta_id", best.alias("_b")).select(
-        "coleta_id", F.col("_b.z").alias("pontuacao"), F.col("_b.medida").alias("medida_mais_atipica"))
+    schema = "pontuacao double, medida_mais_atipica string"
+    quarters = coletas.agg(*[F.percentile_approx(F.when(~F.isnan(c), F.col(c)), [0.25, 0.5, 0.75], accuracy).alias(c)
+                             for c in readings]).first()
+    varying = [c for c in readings if quarters[c] and quarters[c][2] > quarters[c][0]]
+    if not varying:
+        return coletas.select("coleta_id", F.lit(None).cast("double").alias("pontuacao"),
+                              F.lit(None).cast("string").alias("medida_mais_atipica"))
+    middle = np.array([quarters[c][1] for c in varying])
+    width = np.array([(quarters[c][2] - quarters[c][0]) / 1.349 for c in varying])
+    scaled = [F.when(~F.isnan(c), (F.col(c) - F.lit(float(m))) / F.lit(float(w)))
+              for c, m, w in zip(varying, middle, width)]
+    held = coletas.select(*[F.greatest(F.lit(-4.0), F.least(F.lit(4.0), z)).alias(f"z{i}") for i, z in enumerate(scaled)])
+    pairs = [(i, j) for i in range(len(varying)) for j in range(i, len(varying))]
+    sums = held.agg(*[F.avg(f"z{i}").alias(f"m{i}") for i in range(len(varying))],
+                    *[F.covar_pop(f"z{i}", f"z{j}").alias(f"c{i}_{j}") for i, j in pairs]).first()
+    mean = np.array([sums[f"m{i}"] for i in range(len(varying))])
+    spread = np.zeros((len(varying), len(varying)))
+    for i, j in pairs:
+        spread[i, j] = spread[j, i] = sums[f"c{i}_{j}"] or 0.0
+    spread += np.eye(len(varying)) * 1e-3  # readings rounded to a tenth never determine each other exactly
+
+    @F.pandas_udf(schema)
+    def score(*columns: pd.Series) -> pd.DataFrame:
+        z = np.column_stack([c.to_numpy(dtype=float) for c in columns]) - mean
+        known = ~np.isnan(z)
+        points, oddest = np.full(len(z), np.nan), np.full(len(z), None, object)
+        for pattern in np.unique(known, axis=0):
+            if pattern.any():
+                rows = np.flatnonzero((known == pattern).all(axis=1))
+                inverse, k = np.linalg.inv(spread[np.ix_(pattern, pattern)]), pattern.sum()
+                x = z[np.ix_(rows, pattern)]
+                pull = x @ inverse
+                # a chi-squared variable's cube root is close to normal
+                points[rows] = (np.cbrt((pull * x).sum(axis=1) / k) - (1 - 2 / (9 * k))) / math.sqrt(2 / (9 * k))
+                oddest[rows] = np.array(varying)[pattern][np.argmax(np.abs(pull) / np.sqrt(np.diag(inverse)), axis=1)]
+        return pd.DataFrame({"pontuacao": pd.Series(points).astype(object).where(~np.isnan(points), None).astype("Float64"),
+                             "medida_mais_atipica": oddest})
+
+    return coletas.select("coleta_id", score(*scaled).alias("_s")).select("coleta_id", "_s.*")

@@ -1,9 +1,9 @@
 """Shared inputs of the jobs: the source tables, the views, and output folders.
 
-Jobs take a session and the folder holding ``coletas.parquet``,
-``locais.parquet`` and ``fotos.parquet``.  The parameter values used by the
-overview jobs (a site, classes, a period, chart selections) are named
-constants here, so every job is reproducible.
+Jobs take a session and either the folder holding ``coletas.parquet``,
+``locais.parquet`` and ``fotos.parquet`` or a :class:`Sources` value, for
+example from a database.  The choices that some overview jobs make by default
+(a site, classes, chart selections) are named constants here.
 
 Reference SQL constants in the job modules are DuckDB queries over views
 named ``coletas``, ``locais`` and ``fotos``; the fragments below are the
@@ -12,23 +12,18 @@ shared parts they are assembled from.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrolens.operators import filters, view
-from hydrolens.operators.filters import Filters
 from hydrolens.operators.selection import Selection
 from hydrolens.session import shared_dir
 from hydrolens.sources import tables
 
-#: Overview filters of the flagship job: one site category and one year.
-FLAGSHIP_FILTERS = Filters(site="Prédio 1", start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31))
-#: Site, classes and period used by the single-filter jobs.
+#: Site and classes that the single-filter jobs choose unless told otherwise.
 SITE = "Anexo II"
 CLASSES = ("Ácido", "Neutro")
-PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 8, 31))
 #: Chart clicks used by the drill-down jobs.
 DRILL_RANK = 1
 SCATTER_POSITIONS = (0, 1, 5, 42, 600)
@@ -38,17 +33,19 @@ SELECTION = Selection(pie=(0,), bar=(1,), scatter=(), map=(2,))
 UNKNOWN_IDS = (-1, -2)
 
 
-def dataset_key(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def dataset_key(source: str | tables.Sources) -> str:
+    """Short name for the place that tables come from."""
+    return hashlib.sha1((source if isinstance(source, str) else source.name).rstrip("/").encode()).hexdigest()[:12]
 
 
-def output_root(spark: SparkSession, source_dir: str, table: str) -> str:
-    """Folder of a table written from the sources in ``source_dir``."""
-    return shared_dir(spark, "tables", dataset_key(source_dir), table)
+def output_root(spark: SparkSession, source: str | tables.Sources, table: str) -> str:
+    """Folder of a table written from these sources."""
+    return shared_dir(spark, "tables", dataset_key(source), table)
 
 
-def sources(spark: SparkSession, source_dir: str) -> tables.Sources:
-    return tables.read_sources(spark, source_dir)
+def sources(spark: SparkSession, source: str | tables.Sources) -> tables.Sources:
+    """The three tables: as given, or read from a folder of exports."""
+    return source if isinstance(source, tables.Sources) else tables.read_sources(spark, source)
 
 
 def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,15 +85,6 @@ def direct_view_sql(u: str) -> str:
       ELSE {u} END"""
 
 
-#: File id of ``u``, or null.
-def file_id_sql(u: str) -> str:
-    return f"""nullif(CASE
-      WHEN contains({u}, 'drive.google.com') AND contains({u}, 'id=')
-        THEN split_part(split_part({u}, 'id=', 2), '&', 1)
-      WHEN contains({u}, 'drive.google.com') AND contains({u}, '/d/')
-        THEN split_part(split_part({u}, '/d/', 2), '/', 1) END, '')"""
-
-
 SAMPLE_COLUMNS_SQL = """c.coleta_id, c.data_hora, c.descricao_amostra, c.ph, c.carac_ph,
   c.turbidez_ntu, c.temp_agua_c, c.temp_ar_c, c.umidade_ar_perc, c.h_ion_conc, c.oh_ion_conc,
   c.ponto_orvalho_c"""

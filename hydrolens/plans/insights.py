@@ -163,12 +163,14 @@ FROM ({ENRICHED_SQL}) WHERE data_hora IS NOT NULL GROUP BY 1"""
 
 def daily_sample_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct samples and view rows per collection date."""
-    return insights.daily_sample_counts(enriched(spark, source_dir))
+    s = sources(spark, source_dir)
+    return insights.daily_sample_counts(s.coletas, s.locais, s.fotos)
 
 
 def approx_distinct_samples(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct samples and exact rows per day and category."""
-    return insights.approx_distinct_samples(enriched(spark, source_dir))
+    """Distinct samples and view rows per day and category."""
+    s = sources(spark, source_dir)
+    return insights.approx_distinct_samples(s.coletas, s.locais, s.fotos)
 
 
 FREQUENT_SITES_SQL = """

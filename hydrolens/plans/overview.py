@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrolens.operators import dashboard, distributions, filters, selection, summaries
-from hydrolens.plans.common import (BASE_SQL, CLASSES, DRILL_RANK, ENRICHED_COLUMNS_SQL,
-                                    ENRICHED_SQL, FLAGSHIP_FILTERS, MAP_POSITIONS, PERIOD,
-                                    SCATTER_POSITIONS, SELECTION, SITE, base, enriched)
+from hydrolens.operators.filters import Filters
+from hydrolens.operators.selection import Selection
+from hydrolens.plans.common import (BASE_SQL, CLASSES, DRILL_RANK, ENRICHED_COLUMNS_SQL, ENRICHED_SQL,
+                                    MAP_POSITIONS, SCATTER_POSITIONS, SELECTION, SITE, base, enriched)
 
 
 def _in_list(values) -> str:
@@ -42,26 +45,26 @@ GROUP BY {', '.join('h.' + c for c in groups)}, h.n, h.h_q1, h.h_mediana, h.h_q3
 ONE_SITE_ROWS_SQL = f"SELECT * FROM ({ENRICHED_SQL}) WHERE local_categoria = 'Anexo II'"
 
 
-def filter_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched-view rows of the ``Anexo II`` category."""
-    return filters.filter_site(enriched(spark, source_dir), SITE)
+def filter_site(spark: SparkSession, source_dir: str, site: str = SITE) -> DataFrame:
+    """Enriched-view rows of one site category."""
+    return filters.filter_site(enriched(spark, source_dir), site)
 
 
 CHOSEN_CLASS_ROWS_SQL = f"SELECT * FROM ({ENRICHED_SQL}) WHERE carac_ph IN ('Ácido', 'Neutro')"
 
 
-def filter_ph_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched-view rows stored exactly as ``Ácido`` or ``Neutro``."""
-    return filters.filter_ph_classes(enriched(spark, source_dir), CLASSES)
+def filter_ph_classes(spark: SparkSession, source_dir: str, classes: tuple[str, ...] = CLASSES) -> DataFrame:
+    """Enriched-view rows stored exactly as one of the classes."""
+    return filters.filter_ph_classes(enriched(spark, source_dir), classes)
 
 
-PERIOD_ROWS_SQL = f"""SELECT * FROM ({ENRICHED_SQL})
-WHERE data_hora >= TIMESTAMP '2024-03-01 00:00:00' AND data_hora < TIMESTAMP '2024-09-01 00:00:00'"""
+TIMED_ROWS_SQL = BASE_SQL
 
 
-def filter_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched-view rows collected from 1 March to 31 August 2024."""
-    return filters.filter_period(enriched(spark, source_dir), *PERIOD)
+def filter_period(spark: SparkSession, source_dir: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> DataFrame:
+    """Enriched-view rows collected from ``start`` to ``end``, by default from the first to the last date."""
+    return filters.filter_period(enriched(spark, source_dir), start, end)
 
 
 BASE_FRAME_SQL = BASE_SQL
@@ -268,17 +271,15 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.kpi_report(base(spark, source_dir))
 
 
-FLAGSHIP_SUMMARY_SQL = f"""
+SUMMARY_SQL = f"""
 SELECT count(*) AS total, avg(ph) AS ph_medio, avg(temp_agua_c) AS temp_agua_media,
   avg(temp_ar_c) AS temp_ar_media, avg(umidade_ar_perc) AS umidade_media
-FROM ({ENRICHED_SQL})
-WHERE local_categoria = 'Prédio 1'
-  AND data_hora >= TIMESTAMP '2024-01-01 00:00:00' AND data_hora < TIMESTAMP '2025-01-01 00:00:00'"""
+FROM ({BASE_SQL})"""
 
 
-def overview_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and mean readings of the ``Prédio 1`` category during 2024."""
-    return summaries.overview_summary(enriched(spark, source_dir), FLAGSHIP_FILTERS)
+def overview_summary(spark: SparkSession, source_dir: str, chosen: Filters | None = None) -> DataFrame:
+    """Rows and mean readings of the chosen site, classes and period; by default of everything with a time."""
+    return summaries.overview_summary(enriched(spark, source_dir), chosen)
 
 
 # --- distributions -------------------------------------------------------
@@ -333,6 +334,7 @@ def temperature_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return distributions.temperature_outliers(base(spark, source_dir))
 
 
-def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every overview figure for the flagship filters and the chart selections."""
-    return dashboard.overview_figures(enriched(spark, source_dir), FLAGSHIP_FILTERS, SELECTION)
+def overview_dashboard(spark: SparkSession, source_dir: str, chosen: Filters | None = None,
+                       selection: Selection = SELECTION) -> DataFrame:
+    """Every overview figure for the chosen filters and chart selections."""
+    return dashboard.overview_figures(enriched(spark, source_dir), chosen, selection)

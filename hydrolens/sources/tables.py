@@ -29,6 +29,8 @@ class Sources:
     coletas: DataFrame
     locais: DataFrame
     fotos: DataFrame
+    #: Names the place they come from; tables written from them are kept under it.
+    name: str = "sources"
 
 
 def parse_timestamp_ntz(col: Column, name: str) -> Column:
@@ -76,7 +78,26 @@ def read_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Read ``coletas``, ``locais`` and ``fotos`` from ``source_dir/<table>.parquet``."""
     base = source_dir.rstrip("/")
     return Sources(*(read_table(spark, f"{base}/{t}.parquet", t)
-                     for t in ("coletas", "locais", "fotos")))
+                     for t in ("coletas", "locais", "fotos")), name=base)
+
+
+def read_jdbc_sources(spark: SparkSession, url: str, num_partitions: int = 8,
+                      properties: dict[str, str] | None = None) -> Sources:
+    """Read the three tables from a database, each in ``num_partitions`` ranges of its id.
+
+    The smallest and largest id of each table are asked for first.
+    """
+    dialect, found = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url), {}
+    for table, key in (("coletas", "coleta_id"), ("locais", "local_id"), ("fotos", "coleta_id")):
+        reader = spark.read.format("jdbc").options(**(properties or {})).option("url", url)
+        columns = reader.option("dbtable", table.upper()).load().columns
+        column = dialect.quoteIdentifier(next(c for c in columns if c.lower() == key))
+        reader = spark.read.format("jdbc").options(**(properties or {})).option("url", url)
+        low, high = reader.option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table.upper()}").load().first()
+        split = {} if low is None else {"partition_column": key.upper(), "lower_bound": int(low),
+                                        "upper_bound": int(high) + 1, "num_partitions": num_partitions}
+        found[table] = read_jdbc_table(spark, url, table, **split, properties=properties)
+    return Sources(**found, name=url)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str,
@@ -93,6 +114,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table.upper())
     reader = reader.option("preferTimestampNTZ", "true")
     if partition_column is not None:
+        if None in (lower_bound, upper_bound, num_partitions):
+            raise SourceError("a partitioned read needs both bounds and the number of partitions")
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))

@@ -13,9 +13,9 @@ a new table version per batch.
 Rules that depend on everything that arrived before a row (lateness
 against the latest earlier collection time, duplicates of earlier rows)
 are evaluated per row, not per batch, so results do not depend on how the
-stream is cut into batches.  The state they need from earlier batches (the
-latest time seen, the keys seen) is itself written per batch and read back
-for batches with smaller ids only.
+stream is cut into batches.  What they need from earlier batches (the latest
+time, the largest id) is one value, written per batch and read back for
+batches with smaller ids only.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hydrolens import schemas
 from hydrolens.functions.categories import site_category
 from hydrolens.functions.links import photo_link_columns
-from hydrolens.operators import view
-from hydrolens.operators.ordering import previous_max
+from hydrolens.operators import maintenance
+from hydrolens.operators.ordering import id_bucket, previous_max
 from hydrolens.sources import snapshots, tables
 
 BATCH = "batch_id"
@@ -82,79 +82,39 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 # --- the sample view -----------------------------------------------------------
 
-def _photo_fingerprints(fotos: DataFrame) -> DataFrame:
-    """Per sample: its number of photo rows and the sum of their link hashes."""
-    return fotos.groupBy("coleta_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.xxhash64("url_foto").cast("decimal(38,0)")).alias("_h"))
-
-
 def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: str,
                        fotos_path: str, output: str, checkpoint: str,
                        files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the sample view for arriving samples.
 
-    Sites and photos are tables that may grow: each batch reads their
-    current contents.  A sample whose site is not known yet is held in a
-    pending table (``_pending``) and joined again by every later batch, so
-    its rows appear once its site does; samples without a site id never
-    enter the view.  Each batch also records, per emitted sample, a
-    fingerprint of its photo rows (``_photos``) and the sample row itself
-    (``_samples``); when a later batch finds a sample's photos changed, it
-    emits that sample's rows again, and :func:`read_sample_view` keeps each
-    sample's rows from the latest batch that emitted it.
+    Each batch adds its samples to those that arrived before and merges the
+    view (:mod:`hydrolens.operators.maintenance`): samples arrive in id order,
+    so it rewrites the newest bucket of ids and those whose sites or photos
+    changed.  The same merge runs when the job starts, so new sites and photos
+    take effect without a new sample.  A sample whose site is not known yet
+    has no rows until the site is.  A replayed batch replaces its samples,
+    and merging again changes nothing.
     """
     root = output.rstrip("/")
 
-    def latest(name: str, batch_id: int) -> DataFrame | None:
-        held = read_batches(spark, f"{root}/{name}", before=batch_id, keep_batch=True)
-        if held is None:
-            return None
-        # rows as left by the latest earlier batch
-        last = held.agg(F.max(BATCH)).collect()[0][0]
-        return None if last is None else held.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    def merge() -> None:
+        arrived = read_batches(spark, f"{root}/samples")
+        if arrived is not None:
+            maintenance.merge_view(arrived.select(*schemas.COLETAS.fieldNames()),
+                                   tables.read_table(spark, locais_path, "locais"),
+                                   tables.read_table(spark, fotos_path, "fotos"), f"{root}/view")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        locais = tables.read_table(spark, locais_path, "locais")
-        fotos = tables.read_table(spark, fotos_path, "fotos")
-        current = _photo_fingerprints(fotos)
-        columns = batch.columns
-        todo = batch
-        held = latest("_pending", batch_id)
-        if held is not None:
-            todo = todo.unionByName(held)
-        recorded = read_batches(spark, f"{root}/_photos", before=batch_id, keep_batch=True)
-        if recorded is not None:
-            newest = recorded.groupBy("coleta_id").agg(
-                F.max_by(F.struct("_n", "_h"), F.col(BATCH)).alias("_fp"))
-            compared = newest.join(current, "coleta_id", "left")
-            changed = compared.where(
-                ~F.col("_fp._n").eqNullSafe(F.coalesce(F.col("_n"), F.lit(0)))
-                | ~F.col("_fp._h").eqNullSafe(F.coalesce(F.col("_h"), F.lit(0).cast("decimal(38,0)"))))
-            again = read_batches(spark, f"{root}/_samples", before=batch_id).join(
-                changed.select("coleta_id"), "coleta_id", "left_semi").dropDuplicates(["coleta_id"])
-            todo = todo.unionByName(again.select(*columns))
-        known = todo.join(locais.select("local_id"), "local_id", "left_semi")
-        write_batch(view.sample_view(todo, locais, fotos), root, batch_id)
-        write_batch(known, f"{root}/_samples", batch_id)
-        write_batch(known.select("coleta_id").join(current, "coleta_id", "left").select(
-            "coleta_id", F.coalesce(F.col("_n"), F.lit(0)).alias("_n"),
-            F.coalesce(F.col("_h"), F.lit(0).cast("decimal(38,0)")).alias("_h")),
-            f"{root}/_photos", batch_id)
-        waiting = todo.where(F.col("local_id").isNotNull()).join(
-            locais.select("local_id"), "local_id", "left_anti")
-        write_batch(waiting, f"{root}/_pending", batch_id)
+        write_batch(batch, f"{root}/samples", batch_id)
+        merge()
 
+    merge()
     return _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
 
 
-def read_sample_view(spark: SparkSession, output: str) -> DataFrame | None:
-    """The view kept by :func:`sample_view_stream`: each sample's rows from its latest batch."""
-    rows = read_batches(spark, output, keep_batch=True)
-    if rows is None:
-        return None
-    newest = rows.groupBy("coleta_id").agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, ["coleta_id", BATCH], "left_semi").drop(BATCH)
+def read_sample_view(spark: SparkSession, output: str) -> DataFrame:
+    """The view kept by :func:`sample_view_stream`."""
+    return maintenance.read_merged_view(spark, f"{output.rstrip('/')}/view")
 
 
 # --- running counts ----------------------------------------------------------------
@@ -215,7 +175,7 @@ def daily_counts_stream(spark: SparkSession, coletas_folder: str, root: str, che
         state = read_batches(spark, f"{root}/state", before=batch_id)
         prev = None if state is None else state.agg(F.max("ultimo")).collect()[0][0]
         rows = previous_max(batch.select("coleta_id", "data_hora"), "coleta_id", "data_hora",
-                            "_earlier")
+                            "_earlier", id_bucket("coleta_id"))
         latest_before = F.greatest(F.col("_earlier"), _ts_literal(prev))
         judged = rows.withColumn("_late", F.col("data_hora") < latest_before - delay)
         on_time = judged.where(F.col("data_hora").isNotNull() & ~F.coalesce(F.col("_late"), F.lit(False)))
@@ -276,22 +236,24 @@ def dedupe_samples_stream(spark: SparkSession, coletas_folder: str, root: str, c
                           files_per_batch: int | None = None) -> StreamingQuery:
     """Pass on each arriving sample unless an earlier one equals it in every field but the id.
 
-    Seen field combinations are kept per batch under ``root/seen``; a batch
-    drops rows matching one seen before (null-safe on all twelve fields) and,
-    among equal rows of the batch itself, keeps the smallest id.
+    Spark's state store keeps the first sample of each combination of fields
+    (null equal to null).  A batch sees the combinations it touched; samples
+    arrive in id order, so those that are new are the ones whose first id lies
+    above all ids passed on before.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{root}/seen", before=batch_id)
-        rows = batch
-        if seen is not None:
-            cond = [rows[c].eqNullSafe(seen[c]) for c in DEDUPE_FIELDS]
-            rows = rows.join(seen, cond, "left_anti")
-        firsts = rows.groupBy(*DEDUPE_FIELDS).agg(F.min("coleta_id").alias("coleta_id"))
-        kept = rows.join(firsts.select("coleta_id"), "coleta_id", "left_semi")
-        write_batch(kept, f"{root}/kept", batch_id)
-        write_batch(firsts.select(*DEDUPE_FIELDS), f"{root}/seen", batch_id)
+        before = read_batches(spark, f"{root}/last", before=batch_id)
+        last = None if before is None else before.agg(F.max("coleta_id")).first()[0]
+        firsts = batch.select("first.*")
+        write_batch(firsts if last is None else firsts.where(F.col("coleta_id") > last), f"{root}/kept", batch_id)
+        kept = spark.read.schema(firsts.schema).parquet(_batch_path(f"{root}/kept", batch_id))
+        write_batch(kept.agg(F.max("coleta_id").alias("coleta_id")), f"{root}/last", batch_id)
 
-    return _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
+    stream = read_stream(spark, coletas_folder, "coletas", files_per_batch)
+    # the id comes first in the struct, and values keep their exact form in it
+    firsts = stream.groupBy(*[F.col(c).alias(f"_{c}") for c in DEDUPE_FIELDS]).agg(
+        F.min(F.struct("coleta_id", *DEDUPE_FIELDS)).alias("first"))
+    return _run(firsts, handle, checkpoint, "update")
 
 
 def run_to_end(query: StreamingQuery) -> None:

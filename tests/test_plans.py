@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import contextlib
 import io
 
@@ -36,7 +38,7 @@ def test_no_cross_join_or_row_python(spark, job):
 
 
 def test_period_filter_reaches_the_scan(spark):
-    plan = plan_text(overview.filter_period(spark, data_dir("sf0.001")))
+    plan = plan_text(overview.filter_period(spark, data_dir("sf0.001"), dt.date(2024, 3, 1)))
     scan = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("data_hora" in line and "GreaterThanOrEqual" in line for line in scan), scan
 

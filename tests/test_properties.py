@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hydrolens.operators.selection import Selection
 from hydrolens.plans import insights, overview, quality
 from tests.conftest import data_dir, duck
 
@@ -128,19 +130,20 @@ def test_distinct_estimates_and_frequent_sites(spark, scale):
         assert r.linhas == n and abs(r.amostras_aprox - a) <= 0.05 * a
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_mismatch_uses_learned_thresholds(spark, scale):
-    t = insights.ph_class_thresholds(spark, data_dir(scale)).collect()[0]
-    rows = insights.ph_class_mismatch(spark, data_dir(scale)).collect()
-    for r in rows:
-        expected = "Ácido" if r.ph < t.limiar_acido else "Básico" if r.ph > t.limiar_basico else "Neutro"
-        assert r.classe_esperada == expected != r.classe_padrao
-
-
-def test_dashboard_has_every_figure(spark):
-    figs = {r.figura for r in overview.overview_dashboard(spark, data_dir("sf0.01")).collect()}
-    assert figs == {"kpis", "pizza_ph", "barras_locais", "dispersao", "mapa", "histograma_turbidez",
-                    "boxplot_temperaturas", "outliers_temperaturas"}
+def test_dashboard_figures_equal_the_single_jobs(spark):
+    """Without chart selections each figure holds the rows of its own job."""
+    singles = {"kpis": overview.kpi_report, "pizza_ph": overview.ph_distribution, "barras_locais": overview.site_counts,
+               "dispersao": overview.scatter_series, "mapa": overview.geo_counts,
+               "histograma_turbidez": overview.turbidity_histogram,
+               "boxplot_temperaturas": overview.temperature_box_stats,
+               "outliers_temperaturas": overview.temperature_outliers}
+    found = defaultdict(list)
+    for r in overview.overview_dashboard(spark, data_dir("sf0.01"), selection=Selection()).collect():
+        found[r.figura].append(json.loads(r.linha))
+    assert set(found) == set(singles)
+    for name, job in singles.items():
+        rows = [r.asDict() for r in job(spark, data_dir("sf0.01")).collect()]
+        assert sorted(map(repr, found[name])) == sorted(map(repr, rows)), name
 
 
 @pytest.mark.parametrize("scale", SCALES)

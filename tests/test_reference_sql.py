@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from hydrolens.operators.filters import Filters
 from hydrolens.plans import details, insights, loading, overview, quality
+from hydrolens.plans.common import ENRICHED_SQL
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -22,7 +26,7 @@ CASES = [
     (loading.resolve_photo_links, loading.RESOLVED_PHOTO_LINKS_SQL),
     (overview.filter_site, overview.ONE_SITE_ROWS_SQL),
     (overview.filter_ph_classes, overview.CHOSEN_CLASS_ROWS_SQL),
-    (overview.filter_period, overview.PERIOD_ROWS_SQL),
+    (overview.filter_period, overview.TIMED_ROWS_SQL),
     (overview.apply_filters, overview.BASE_FRAME_SQL),
     (overview.drill_ph_rank, overview.PH_RANK_ROWS_SQL),
     (overview.drill_site_rank, overview.SITE_RANK_ROWS_SQL),
@@ -40,7 +44,7 @@ CASES = [
     (overview.scatter_series, overview.SCATTER_POINTS_SQL),
     (overview.temperatures_long, overview.STACKED_TEMPERATURES_SQL),
     (overview.kpi_report, overview.HEADLINE_TEXT_SQL),
-    (overview.overview_summary, overview.FLAGSHIP_SUMMARY_SQL),
+    (overview.overview_summary, overview.SUMMARY_SQL),
     (overview.turbidity_histogram, overview.TURBIDITY_BINS_SQL),
     (overview.temperature_box_stats, overview.TEMPERATURE_BOXES_SQL),
     (overview.temperature_outliers, overview.TEMPERATURE_OUTLIERS_SQL),
@@ -82,3 +86,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_reference_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, data_dir(scale)), sql, scale)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chosen_site_and_period(spark, scale):
+    start, end = dt.date(2024, 3, 1), dt.date(2024, 8, 31)
+    inside = "data_hora >= TIMESTAMP '2024-03-01 00:00:00' AND data_hora < TIMESTAMP '2024-09-01 00:00:00'"
+    assert_same_rows(overview.filter_period(spark, data_dir(scale), start, end),
+                     f"SELECT * FROM ({ENRICHED_SQL}) WHERE {inside}", scale)
+    assert_same_rows(overview.overview_summary(spark, data_dir(scale), Filters("Prédio 1", start=start, end=end)),
+                     f"{overview.SUMMARY_SQL} WHERE local_categoria = 'Prédio 1' AND {inside}", scale)

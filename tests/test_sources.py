@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+
 from hydrolens import schemas
+from hydrolens.plans import overview
 from hydrolens.sources import tables
 from tests.test_edge_cases import coletas_df
 
@@ -24,3 +27,19 @@ def test_partitioned_jdbc_read_conforms_types(spark):
     assert df.rdd.getNumPartitions() == 4
     got = sorted(tuple(r) for r in df.collect())
     assert got == sorted(tuple(r) for r in coletas_df(spark, rows).collect())
+
+
+def test_jobs_run_from_a_database(spark):
+    # an in-process, in-memory Derby database with samples made up for the test
+    url = f"jdbc:derby:memory:hl{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    found = {"coletas": coletas_df(spark, [{"coleta_id": i, "local_id": i % 3, "ph": 7.0, "data_hora": dt.datetime(2024, 1, 1)}
+                                           for i in range(1, 21)]),
+             "locais": spark.createDataFrame([(0, 1.0, 1.0, "a"), (1, 1.0, 1.0, "b")], schemas.LOCAIS),
+             "fotos": spark.createDataFrame([(1, "u"), (1, "v")], schemas.FOTOS)}
+    for table, rows in found.items():
+        rows.write.jdbc(url, table.upper(), properties=driver)
+    summary = overview.overview_summary(spark, tables.read_jdbc_sources(spark, url, 3, driver)).first()
+    assert (summary["total"], summary["ph_medio"]) == (14, 7.0)
+    with pytest.raises(tables.SourceError):
+        tables.read_jdbc_table(spark, url, "coletas", partition_column="COLETA_ID")

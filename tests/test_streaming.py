@@ -36,6 +36,26 @@ def test_sample_waits_for_its_site(spark, tmp_path):
         (10, "u"), (10, "v"), (11, None), (13, None)]
 
 
+def test_new_sites_and_photos_need_no_new_sample(spark, tmp_path):
+    landing, sites, photos = tmp_path / "landing", tmp_path / "locais", tmp_path / "fotos"
+    spark.createDataFrame([(1, 1.0, 1.0, "a")], schemas.LOCAIS).write.parquet(str(sites / "p0"))
+    spark.createDataFrame([(11, "u")], schemas.FOTOS).write.parquet(str(photos / "p0"))
+    _arrive(spark, [{"coleta_id": 10, "local_id": 1}, {"coleta_id": 11, "local_id": 2}], str(landing / "c0"))
+
+    def rows():
+        streams.run_to_end(streams.sample_view_stream(spark, f"{landing}/*", f"{sites}/*", f"{photos}/*",
+                                                      str(tmp_path / "out"), str(tmp_path / "ckpt")))
+        return sorted((r.coleta_id, r.url_foto) for r in streams.read_sample_view(spark, str(tmp_path / "out")).collect())
+
+    assert rows() == [(10, None)]
+    spark.createDataFrame([(2, 2.0, 2.0, "b")], schemas.LOCAIS).write.parquet(str(sites / "p1"))
+    assert rows() == [(10, None), (11, "u")]
+    # the photo of a sample that was written before changes while another sample arrives
+    spark.createDataFrame([(11, "v")], schemas.FOTOS).write.parquet(str(photos / "p1"))
+    _arrive(spark, [{"coleta_id": 12, "local_id": 1}], str(landing / "c1"))
+    assert rows() == rows() == [(10, None), (11, "u"), (11, "v"), (12, None)]
+
+
 def _late_rows(spark, tmp_path, cuts):
     base = dt.datetime(2024, 1, 20)
     times = [base, base + dt.timedelta(days=3), base - dt.timedelta(days=5), None,
