@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators.ordering import newest_first_buckets, newest_first_order, with_position
 from hydrolens.operators.summaries import GEO_KEYS, geo_bucket, geo_groups
+from hydrolens.session import saved
 
 
 @dataclass(frozen=True)
@@ -29,21 +30,19 @@ class Selection:
     map: tuple[int, ...] = field(default=())
 
 
-def _value_at_rank(base: DataFrame, column: str, rank: int):
-    """The ``rank``-th (0-based) most frequent non-null value of ``column`` in ``base``.
+def _rows_at_rank(frame: DataFrame, counts: DataFrame, column: str, rank: int) -> DataFrame:
+    """Rows of ``frame`` with the ``rank``-th (0-based) most frequent non-null value of ``column``.
 
-    Ties are broken by the value in code-point order.  Counting is a
-    distributed aggregation; the top ``rank + 1`` groups are then taken with
-    a bounded top-k, and at most one value returns to the driver.  Returns
-    None when there are no more than ``rank`` values.
+    ``counts`` has ``column`` and ``_rows``.  Ties are broken by the value in
+    code-point order.  Adding up is a distributed aggregation with a bounded
+    top-k, and at most one value returns to the driver.  A rank past the last
+    value leaves the frame unchanged.
     """
     if rank < 0:
-        return None
-    counts = base.where(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("_n"))
-    picked = counts.orderBy(F.col("_n").desc(), F.col(column).asc()).offset(rank).limit(1)
-    rows = picked.select(column).collect()
-    return rows[0][0] if rows else None
+        return frame
+    totals = counts.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_rows").alias("_n"))
+    rows = totals.orderBy(F.col("_n").desc(), F.col(column).asc()).offset(rank).limit(1).select(column).collect()
+    return frame.where(F.col(column) == F.lit(rows[0][0])) if rows else frame
 
 
 def drill_ph_rank(base: DataFrame, rank: int, frame: DataFrame | None = None) -> DataFrame:
@@ -52,9 +51,7 @@ def drill_ph_rank(base: DataFrame, rank: int, frame: DataFrame | None = None) ->
     A rank past the last class leaves the frame unchanged.  Spellings that
     differ in case, spaces or accents are different classes.
     """
-    target = base if frame is None else frame
-    value = _value_at_rank(base, "carac_ph", rank)
-    return target if value is None else target.where(F.col("carac_ph") == F.lit(value))
+    return _rows_at_rank(base if frame is None else frame, base.withColumn("_rows", F.lit(1)), "carac_ph", rank)
 
 
 def drill_site_rank(base: DataFrame, rank: int, frame: DataFrame | None = None) -> DataFrame:
@@ -63,9 +60,7 @@ def drill_site_rank(base: DataFrame, rank: int, frame: DataFrame | None = None)
     The ranking always uses ``base``, even when ``frame`` was already
     narrowed by another selection.
     """
-    target = base if frame is None else frame
-    value = _value_at_rank(base, "local_categoria", rank)
-    return target if value is None else target.where(F.col("local_categoria") == F.lit(value))
+    return _rows_at_rank(base if frame is None else frame, base.withColumn("_rows", F.lit(1)), "local_categoria", rank)
 
 
 def select_rows(frame: DataFrame, positions) -> DataFrame:
@@ -108,15 +103,17 @@ def select_map_points(frame: DataFrame, positions, dedupe: bool = False) -> Data
 def cross_filter(base: DataFrame, selection: Selection | None = None) -> DataFrame:
     """Apply pie, bar, scatter and map selections to ``base`` in that order.
 
-    Pie and bar use only their first rank, both ranked on ``base``; scatter
-    and map positions index the output of the previous step.
+    Pie and bar use only their first rank, both ranked on ``base``, which is
+    counted once for the two; scatter and map positions index the output of
+    the previous step.
     """
     sel = selection or Selection()
     out = base
-    if sel.pie:
-        out = drill_ph_rank(base, sel.pie[0], out)
-    if sel.bar:
-        out = drill_site_rank(base, sel.bar[0], out)
+    if sel.pie or sel.bar:
+        counts = saved(base.groupBy("carac_ph", "local_categoria").agg(F.count(F.lit(1)).alias("_rows")), "frequencies")
+        for ranks, column in ((sel.pie, "carac_ph"), (sel.bar, "local_categoria")):
+            if ranks:
+                out = _rows_at_rank(out, counts, column, ranks[0])
     if sel.scatter:
         out = select_rows(out, sel.scatter)
     if sel.map:

@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hydrolens.operators.selection import Selection
+from hydrolens.operators.selection import Selection, cross_filter
 from hydrolens.plans import insights, overview, quality
 from tests.conftest import data_dir, duck
 
@@ -130,6 +131,16 @@ def test_distinct_estimates_and_frequent_sites(spark, scale):
         assert r.linhas == n and abs(r.amostras_aprox - a) <= 0.05 * a
 
 
+def test_scatter_points_follow_the_pie_selection(spark):
+    base = spark.read.parquet(f"{data_dir('sf0.01')}/coletas.parquet").where("data_hora is not null").select(
+        "coleta_id", "data_hora", "carac_ph", F.lit("x").alias("local_categoria"), F.lit(None).cast("string").alias("url_foto"))
+    got = cross_filter(base, Selection(pie=(1,), scatter=(0, 3, 500, 10**9)))
+    rows = base.collect()
+    second = sorted(Counter(r.carac_ph for r in rows if r.carac_ph is not None).items(), key=lambda x: (-x[1], x[0]))[1][0]
+    order = sorted((r for r in rows if r.carac_ph == second), key=lambda r: (-r.data_hora.timestamp(), r.coleta_id))
+    assert {r.coleta_id for r in got.collect()} == {order[i].coleta_id for i in (0, 3, 500)}
+
+
 def test_dashboard_figures_equal_the_single_jobs(spark):
     """Without chart selections each figure holds the rows of its own job."""
     singles = {"kpis": overview.kpi_report, "pizza_ph": overview.ph_distribution, "barras_locais": overview.site_counts,
