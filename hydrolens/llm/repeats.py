@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolens.llm.text import sliced
 from hydrolens.session import saved
 
 WINDOW = 35
@@ -25,9 +26,9 @@ PERIOD = 21
 #: Every difference modulo 21 occurs between two of these.
 COVER = (0, 1, 4, 14, 16)
 #: Hashes that a task compares by itself before it sends them on.
-AT_A_TIME = 2_000_000
+AT_A_TIME = 500_000
 #: Text whose hashes are compared in one task.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 32 << 20
 _SLICE = 1 << 20
 
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -230,7 +231,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the documents without repeated anchors."""
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc_id, data, at in _columns([batch], "doc_id", "data", "at"):
                 words = _grown(data).split()
@@ -258,7 +259,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = repeated_places(open_.select("row", "data", "at").mapInArrow(window_places, _PLACES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc_id, data, at in _columns([batch], "doc_id", "data", "repeated"):
                 words = _grown(data).split()
