@@ -11,10 +11,11 @@ place in both.  Windows around repeated anchors are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def candidate_windows(n: int, anchored: np.ndarray, length: int, window: int) -> np.ndarray:
     """Starts of the windows that hold one of the anchors."""
     change = np.zeros(n + 1, np.int64)
-    np.add.at(change, np.maximum(anchored - (window - length), 0), 1)
+    np.add.at(change, np.clip(anchored - (window - length), 0, n), 1)
     np.add.at(change, np.minimum(anchored + 1, n), -1)
     inside = np.flatnonzero(np.cumsum(change[:-1]) > 0)
     return inside[inside <= n - window]
@@ -94,6 +95,20 @@ def candidate_windows(n: int, anchored: np.ndarray, length: int, window: int) ->
 _PLACES = "bucket int, sure int, hashes binary, rows binary, positions binary"
 
 
+def _record(bucket: int, sure: int, h: np.ndarray, row: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int32()), pa.array([sure], pa.int32()),
+         *(pa.array([x.tobytes()], pa.binary()) for x in (h, row, pos))],
+        ["bucket", "sure", "hashes", "rows", "positions"])
+
+
+def _bucketed(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The records (sure, hashes, rows, positions) of one bucket after the other."""
+    records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, same in groupby(records, key=lambda record: record[0]):
+        yield [(sure, *map(np.frombuffer, packed, (np.uint64, np.int64, np.int32))) for _, sure, *packed in same]
+
+
 def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack (row, positions, hashes) by bucket of the hash; arrays travel in a third of the space of rows.
 
@@ -101,13 +116,7 @@ def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -
     share sends one entry a chunk.  Its other places are known to be repeated
     and travel without a hash.  The first ``sure`` entries are known as well.
     """
-    held, size, turn = [], 0, 0
-
-    def record(bucket, sure, h, row, pos):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([bucket], pa.int32()), pa.array([sure], pa.int32()),
-             *(pa.array([x.tobytes()], pa.binary()) for x in (h, row, pos))],
-            ["bucket", "sure", "hashes", "rows", "positions"])
+    held, size, turn = [], 0, TaskContext.get().partitionId()
 
     def chunk():
         row, pos, h = (np.concatenate(x) for x in zip(*held))
@@ -116,7 +125,10 @@ def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -
         again = np.append(False, h_[1:] == h_[:-1])
         copy = again & np.append(False, (row_[1:] == row_[:-1]) & (pos_[1:] == pos_[:-1]))  # of the same text
         sure = np.append(again[1:], False) & ~again
-        yield record(turn % buckets, int((again & ~copy).sum()), h[:0], row_[again & ~copy], pos_[again & ~copy])
+        known = np.flatnonzero(again & ~copy)
+        for i in range(0, len(known), 10_000):
+            part = known[i:i + 10_000]
+            yield _record((turn + i // 10_000) % buckets, len(part), h[:0], row_[part], pos_[part])
         first = np.empty(len(h), np.int8)
         first[order] = np.where(again, 2, ~sure)
         bucket = (h >> np.uint64(32)) % np.uint64(buckets)
@@ -125,7 +137,7 @@ def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             part = order[cuts[k]:cuts[k + 1]]
-            yield record(int(k), int((first[part] == 0).sum()), h[part], row[part], pos[part])
+            yield _record(int(k), int((first[part] == 0).sum()), h[part], row[part], pos[part])
 
     for row, pos, h in found:
         held.append((np.full(len(pos), row), pos.astype(np.int32), h))
@@ -137,41 +149,46 @@ def _places(found: Iterable[tuple[int, np.ndarray, np.ndarray]], buckets: int) -
         yield from chunk()
 
 
-def repeated_places(places: DataFrame) -> DataFrame:
-    """``row`` and ``at`` (its positions) of all hashes that occur more than once."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
-        for batch in batches:
-            for now, sure, *packed in zip(*(column.to_pylist() for column in batch.columns)):
-                if now != bucket and held:
-                    yield from compared(held)
-                    held = []
-                bucket = now
-                held.append((sure, *map(np.frombuffer, packed, (np.uint64, np.int64, np.int32))))
-        if held:
-            yield from compared(held)
-
-    def compared(held) -> Iterator[pa.RecordBatch]:
-        h = np.concatenate([h for _, h, _, _ in held])
-        order = np.argsort(h)
-        same = h[order][1:] == h[order][:-1]
-        repeated = np.concatenate([np.arange(len(h)) < sure for sure, h, _, _ in held])
-        repeated[order[1:]] |= same
-        repeated[order[:-1]] |= same
-        hashed = [(row, pos) for _, h, row, pos in held if len(h)]
-        parts = [tuple(np.concatenate(x)[repeated] for x in zip(*hashed))] if hashed else []
-        parts += [(row, pos) for _, h, row, pos in held if not len(h)]
-        row, pos = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((pos, row))
-        row, pos = row[order], pos[order]
-        start = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)])
-        for at in range(0, len(start), 20_000):
-            some = np.append(start[at:at + 20_000], start[at + 20_000] if at + 20_000 < len(start) else len(row))
-            lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(pos[some[0]:some[-1]]))
-            yield pa.RecordBatch.from_arrays([pa.array(row[some[:-1]]), lists], ["row", "at"])
-
-    return (places.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "row bigint, at array<int>")
-            .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at")))
+def repeated_places(places: DataFrame, buckets: int) -> DataFrame:
+    """``row`` and ``at`` (its positions, ascending) of all hashes that occur more than once.
+
+    What a bucket of hashes finds goes on packed as well, by a bucket of the
+    row, so each row comes out once however many buckets its hashes were in.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _bucketed(batches):
+            h = np.concatenate([h for _, h, _, _ in held])
+            order = np.argsort(h)
+            same = h[order][1:] == h[order][:-1]
+            repeated = np.concatenate([np.arange(len(h)) < sure for sure, h, _, _ in held])
+            repeated[order[1:]] |= same
+            repeated[order[:-1]] |= same
+            hashed = [(row, pos) for _, h, row, pos in held if len(h)]
+            parts = [tuple(np.concatenate(x)[repeated] for x in zip(*hashed))] if hashed else []
+            parts += [(row, pos) for _, h, row, pos in held if not len(h)]
+            row, pos = (np.concatenate(x) for x in zip(*parts))
+            target = (row.view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(buckets)
+            order = np.argsort(target, kind="stable")
+            cuts = np.searchsorted(target[order], np.arange(buckets + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                part = order[cuts[k]:cuts[k + 1]]
+                yield _record(int(k), 0, h[:0], row[part], pos[part])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _bucketed(batches):
+            row, pos = (np.concatenate(x) for x in list(zip(*held))[2:])
+            order = np.lexsort((pos, row))
+            row, pos = row[order], pos[order]
+            new = np.append(True, (row[1:] != row[:-1]) | (pos[1:] != pos[:-1]))
+            row, pos = row[new], pos[new]
+            start = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            for at in range(0, len(start), 20_000):
+                some = np.append(start[at:at + 20_000], start[at + 20_000] if at + 20_000 < len(start) else len(row))
+                lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(pos[some[0]:some[-1]]))
+                yield pa.RecordBatch.from_arrays([pa.array(row[some[:-1]]), lists], ["row", "at"])
+
+    by_row = places.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, _PLACES)
+    return by_row.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, "row bigint, at array<int>")
 
 
 def _columns(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
@@ -227,7 +244,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # Rows with equal text share a key.  Different texts with one key (rare) only get more windows to compare.
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
-    anchored = repeated_places(keyed.select("row", "text").mapInArrow(anchor_places, _PLACES))
+    anchored = repeated_places(keyed.select("row", "text").mapInArrow(anchor_places, _PLACES), buckets)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the documents without repeated anchors."""
@@ -256,7 +273,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield row, pos, in_window.sums(words, pos, pos + window)
         return _places(found(), buckets)
 
-    repeated = repeated_places(open_.select("row", "data", "at").mapInArrow(window_places, _PLACES))
+    repeated = repeated_places(open_.select("row", "data", "at").mapInArrow(window_places, _PLACES), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
