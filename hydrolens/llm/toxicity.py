@@ -10,6 +10,7 @@ quoting or reporting a term counts less than using it.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,10 +30,12 @@ FUZZY_LENGTH = 5
 #: What one hit can add; two different terms pass the threshold, one does not.
 STRONGEST = 0.65
 THRESHOLD = 0.7
-#: A hit between quotation marks, each at most so many words away, counts less.
+#: A hit in a quotation whose marks are each at most so many words away counts less.
 QUOTE_WORDS = 8
 QUOTED = 0.3
-_OPENING, _CLOSING = tuple("\"“„«‘'"), tuple("\"”“»’'")
+#: Quotation marks by the kind they pair up with.
+_KIND = {'"': '"', "'": "'", "“": "“", "”": "“", "„": "“", "«": "«", "»": "«", "‘": "‘", "’": "‘"}
+_gaps = re.compile(r"[\W_]+").finditer
 _AROUND = string.punctuation + "“”„«»‘’…¡¿"
 _CACHED = 300_000
 
@@ -99,20 +102,49 @@ class Lexicon:
         return self.found[word]
 
 
-def quoted(words: list[str], at: int) -> bool:
-    """True if a quotation opens shortly before the word and closes shortly after it."""
-    return (any(w.startswith(_OPENING) for w in words[max(0, at - QUOTE_WORDS):at + 1])
-            and any(w.rstrip(".,;:!?").endswith(_CLOSING) for w in words[at:at + QUOTE_WORDS + 1]))
+def quotations(words: Iterable[str]) -> Iterator[tuple[int, int]]:
+    """Positions of the first and the last word of each quotation.
+
+    A mark opens a quotation if the nearest letters of its word follow it, and
+    closes the latest one of its kind if they precede it, so styles like „a“
+    and »a« work too.  Where neither is nearer, the shape of the mark tells;
+    a straight one closes what is open or else opens.
+    """
+    opened: dict[str, int] = {}
+    for at, word in enumerate(words):
+        if word.isalnum():
+            continue
+        for gap in _gaps(word):
+            for i, mark in enumerate(gap[0]):
+                if mark not in _KIND:
+                    continue
+                kind = _KIND[mark]
+                before = i if gap.start() else math.inf
+                after = len(gap[0]) - 1 - i if gap.end() < len(word) else math.inf
+                if mark in "'’" and (before == after == 0 or mark == "’" and after < before):
+                    continue  # an apostrophe
+                if after < before or after == before and (mark in "“„«‘" or mark in "\"'" and kind not in opened):
+                    opened[kind] = at
+                elif kind in opened:
+                    yield opened.pop(kind), at
+
+
+def quoted(words: Iterable[str]) -> set[int]:
+    """Positions of the words in a quotation that opens shortly before them and closes shortly after them."""
+    return {at for first, last in quotations(words)
+            for at in range(max(first, last - QUOTE_WORDS), min(last, first + QUOTE_WORDS) + 1)}
 
 
 def text_score(text: str | None, lexicon: Lexicon, weights: dict[tuple[str, int], float]) -> float:
     """From 0 to 1; each new term adds its weight to what is left, its second use half of it, others nothing."""
     words = (text or "").lower().split()
-    calm, seen = 1.0, Counter()
+    calm, seen, inside = 1.0, Counter(), None
     for at, word in enumerate(words):
         if hit := lexicon(word):
+            if inside is None:  # most texts have no hit
+                inside = quoted(words)
             if seen[hit[0]] < 2:
-                calm *= 1 - weights[hit] * (QUOTED if quoted(words, at) else 1) / (1 + seen[hit[0]])
+                calm *= 1 - weights[hit] * (QUOTED if at in inside else 1) / (1 + seen[hit[0]])
             seen[hit[0]] += 1
     return 1 - calm
 

@@ -318,6 +318,26 @@ def test_held_out_toxic_documents_are_found(spark, moderated):
     assert toxicity.text_score(None, lexicon, weights) == toxicity.text_score("", lexicon, weights) == 0
 
 
+@pytest.mark.parametrize("text, in_quotes", [  # made up for the test
+    ('"Hi," she said. You grubzak, you vexhold. "Bye."', False),
+    ('("Hi there") you grubzak, you vexhold ("bye now")', False),
+    ('"Hi"—you grubzak, you vexhold, go—"bye"', False),
+    ('"Hi she said. You grubzak, you vexhold. "Bye."', False),
+    ("« Salut », dit-elle. Grubzak, vexhold. « Au revoir »", False),
+    ("»Hallo«, sagte sie. Du grubzak, du vexhold. »Bis bald«", False),
+    ("„Hallo“, sagte sie. Du grubzak, du vexhold. „Bis bald“", False),
+    ("“Don’t,” she said. You grubzak, you vexhold. “It’s late.”", False),
+    ('She said "you grubzak, you vexhold!" and left', True),
+    ("Sie sagte „du grubzak, du vexhold“ und ging", True),
+    ("Elle a dit « grubzak, vexhold » hier", True),
+    ("They wrote ('grubzak, don't be a vexhold') there", True),
+])
+def test_only_words_inside_a_quotation_are_quoted(text, in_quotes):
+    weights = {(term, 0): toxicity.STRONGEST for term in ("grubzak", "vexhold")}
+    score = toxicity.text_score(text, toxicity.Lexicon(["grubzak", "vexhold"]), weights)
+    assert (score < toxicity.THRESHOLD) == in_quotes
+
+
 def test_clean_documents_stay_as_they_are(spark, moderated, odd):
     docs, labels = moderated
     kept = toxicity.without_toxic(docs, labels)
