@@ -21,10 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolens.llm.repeats import in_window, word_hashes
+from hydrolens.llm.simhash import fingerprint
 from hydrolens.llm.text import map_batches
 
 #: The lexicon is learned from so many labelled documents at most, chosen by a hash of their id.
 LABELLED = 50_000
+#: Texts with a common passage are near copies if their fingerprints differ in so many of 64 bits at most.
+COPY_BITS = 10
+_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Terms from this length on may have one wrong, missing or extra letter.
 FUZZY_LENGTH = 5
 #: What one hit can add; two different terms pass the threshold, one does not.
@@ -149,16 +153,40 @@ def text_score(text: str | None, lexicon: Lexicon, weights: dict[tuple[str, int]
     return 1 - calm
 
 
-def passage_key(text: Column) -> Column:
-    """The smallest hash of five consecutive words, which near copies of a text mostly share."""
-    @F.arrow_udf("bigint")
-    def key(texts: pa.Array) -> pa.Array:
-        words = [word_hashes(np.frombuffer(t.as_py().encode(), np.uint8)) for t in texts]
-        starts = [np.arange(max(1, len(w) - 4)) for w in words]
-        return pa.array([int(in_window.sums(w, at, np.minimum(at + 5, len(w))).min().view(np.int64))
-                         for w, at in zip(words, starts)], pa.int64())
+def passage_keys(text: Column) -> Column:
+    """The smallest hash of five consecutive words in each of a few orders; near copies share most of them."""
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        found = []
+        for t in texts:
+            words = word_hashes(np.frombuffer(t.as_py().encode(), np.uint8))
+            at = np.arange(max(1, len(words) - 4))
+            passages = in_window.sums(words, at, np.minimum(at + 5, len(words)))
+            found.append([int((passages * order).min().view(np.int64)) for order in _ORDERS])
+        return pa.array(found, pa.list_(pa.int64()))
 
-    return key(text)
+    return keys(text)
+
+
+def without_near_copies(texts: DataFrame) -> DataFrame:
+    """Leave out each text that nearly equals one of a smaller ``doc_id``; the others keep their own label.
+
+    ``texts`` has doc_id, text and toxic, for at most :data:`LABELLED` ids.  Texts
+    meet by a shared passage, but only close fingerprints make them copies.
+    """
+    rows = (texts.groupBy(fingerprint(F.col("text")).alias("fingerprint"))
+            .agg(F.min(F.struct("doc_id", "text", "toxic")).alias("first")).select("fingerprint", "first.*").persist())
+    own = F.struct("doc_id", "fingerprint")
+    met = rows.select(own.alias("own"), F.posexplode(passage_keys(F.col("text"))).alias("order", "passage")).persist()
+    first = met.groupBy("order", "passage").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    apart = F.bit_count(F.col("own.fingerprint").bitwiseXOR(F.col("first.fingerprint")))
+    copies = (met.join(F.broadcast(first), ["order", "passage"])
+              .where((F.col("own") > F.col("first")) & (apart <= COPY_BITS)).select("own.fingerprint").distinct())
+    kept = rows.join(F.broadcast(copies), "fingerprint", "left_anti").select("text", "toxic").persist()
+    kept.count()
+    met.unpersist()
+    rows.unpersist()
+    return kept
 
 
 def learned_weights(docs: DataFrame, labels: DataFrame) -> dict[tuple[str, int], float]:
@@ -169,9 +197,8 @@ def learned_weights(docs: DataFrame, labels: DataFrame) -> dict[tuple[str, int],
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # LABELLED rows at most
-             .where("text is not null").groupBy(passage_key(F.col("text")).alias("passage"))
-             .agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic")).persist())
+    texts = without_near_copies(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # LABELLED rows at most
+                                .where("text is not null").withColumn("toxic", F.col("toxic").cast("int")))
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         counts = Counter(), Counter()

@@ -338,6 +338,20 @@ def test_only_words_inside_a_quotation_are_quoted(text, in_quotes):
     assert (score < toxicity.THRESHOLD) == in_quotes
 
 
+def test_documents_with_a_shared_passage_all_teach(spark, moderated):
+    docs, labels = moderated
+    licence = " ".join(f"clause{i}" for i in range(100))
+    texts = docs.where("doc_id < 60").withColumn("text", F.concat_ws(" ", "text", F.lit(licence)))
+    assert {term for term, _ in toxicity.learned_weights(texts, labels)} == {"grubzak", "vexhold", "quibfen"}
+
+
+def test_of_near_copies_the_first_teaches_its_own_label(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, f"{text} end", 1), (2, text, 0), (2, text, 0), (5, text, 1), (4, "another text of its own", 1)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    assert sorted(map(tuple, toxicity.without_near_copies(texts).collect())) == [("another text of its own", 1), (text, 0)]
+
+
 def test_clean_documents_stay_as_they_are(spark, moderated, odd):
     docs, labels = moderated
     kept = toxicity.without_toxic(docs, labels)
