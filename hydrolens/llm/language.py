@@ -14,11 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrolens.llm.text import map_batches
+from hydrolens.session import saved
 
 #: Characters of labelled text that the model is learned from, in equal shares for all languages.
 LEARNED_CHARS = 40_000_000
@@ -62,9 +64,9 @@ def learned_counts(labelled: DataFrame, learned_chars: int = LEARNED_CHARS) -> D
                 held = {}
         yield from ({"lang": lang, "word": w, "n": n} for lang, c in held.items() for w, n in c.items())
 
-    words = (map_batches(rows.join(shares, "lang").where(picked).select("lang", "text"), counted,
-                         "lang string, word string, n bigint")
-             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    words = saved(map_batches(rows.join(shares, "lang").where(picked).select("lang", "text"), counted,
+                              "lang string, word string, n bigint")
+                  .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words-by-language")
     # sequences include the borders of the word
     bordered = words.select("lang", F.concat(F.lit("<"), "word", F.lit(">")).alias("word"), "n",
                             F.explode(F.sequence(F.lit(1), F.lit(LONGEST))).alias("size"))
@@ -82,9 +84,7 @@ class LanguageModel:
         counts = counts.sort_by([("size", "ascending"), ("part", "ascending")])
         self.languages = sorted(set(counts["lang"].unique().to_pylist()))
         size, n = counts["size"].to_numpy(), counts["n"].to_numpy()
-        lang = np.array(counts["lang"].combine_chunks().index_in(pa.array(self.languages))
-                        if hasattr(pa.ChunkedArray, "index_in") else
-                        pa.compute.index_in(counts["lang"], pa.array(self.languages)))
+        lang = pc.index_in(counts["lang"], pa.array(self.languages, pa.string())).to_numpy()
         parts = counts["part"].to_numpy(zero_copy_only=False)
         fresh = np.append(True, (parts[1:] != parts[:-1]) | (size[1:] != size[:-1])) if len(n) else np.zeros(0, bool)
         self.start = np.append(np.flatnonzero(fresh), len(n))
@@ -133,7 +133,8 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=1)
-def _scorer(number: int, model: Broadcast):
+def _scorer(model: Broadcast):
+    """Built once in each Python worker."""
     return model.value.languages, model.value.scorer()
 
 
@@ -153,7 +154,7 @@ def predicted_languages(documents: DataFrame, labelled: DataFrame, learned_chars
         LanguageModel(learned_counts(labelled, learned_chars).toArrow()))
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        languages, score = _scorer(id(model), model)
+        languages, score = _scorer(model)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = word_counts(text.as_py())
