@@ -46,7 +46,9 @@ def learned_counts(labelled: DataFrame, learned_chars: int = LEARNED_CHARS) -> D
 
     ``labelled`` has doc_id, text, lang; rows without a text or language are
     left out.  A language with more than its share of ``learned_chars`` is
-    learned from whole documents picked by a hash of their ids.
+    learned from whole documents picked by a hash of their ids.  The shares, one
+    row per language, are sent to where the texts are, since one language may
+    have most of them.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars"))
@@ -64,7 +66,7 @@ def learned_counts(labelled: DataFrame, learned_chars: int = LEARNED_CHARS) -> D
                 held = {}
         yield from ({"lang": lang, "word": w, "n": n} for lang, c in held.items() for w, n in c.items())
 
-    words = saved(map_batches(rows.join(shares, "lang").where(picked).select("lang", "text"), counted,
+    words = saved(map_batches(rows.join(F.broadcast(shares), "lang").where(picked).select("lang", "text"), counted,
                               "lang string, word string, n bigint")
                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words-by-language")
     # sequences include the borders of the word
