@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolens.operators import dashboard, distributions, filters, selection, summaries
+from hydrolens.operators import cube, dashboard, distributions, filters, selection, summaries
 from hydrolens.operators.filters import Filters
 from hydrolens.operators.selection import Selection
 from hydrolens.plans.common import (BASE_SQL, CLASSES, DRILL_RANK, ENRICHED_COLUMNS_SQL, ENRICHED_SQL,
-                                    MAP_POSITIONS, SCATTER_POSITIONS, SELECTION, SITE, base, enriched)
+                                    MAP_POSITIONS, SCATTER_POSITIONS, SELECTION, SITE, base, enriched, output_root,
+                                    sources)
+from hydrolens.sources import snapshots
 
 
 def _in_list(values) -> str:
@@ -282,6 +284,21 @@ def overview_summary(spark: SparkSession, source_dir: str, chosen: Filters | Non
     return summaries.overview_summary(enriched(spark, source_dir), chosen)
 
 
+DAILY_TOTALS_SQL = f"""
+SELECT CAST(data_hora AS DATE) AS data, local_categoria, carac_ph, count(*) AS linhas,
+  count(ph) AS ph_n, sum(ph) AS ph_soma, count(temp_agua_c) AS temp_agua_n, sum(temp_agua_c) AS temp_agua_soma,
+  count(temp_ar_c) AS temp_ar_n, sum(temp_ar_c) AS temp_ar_soma,
+  count(umidade_ar_perc) AS umidade_n, sum(umidade_ar_perc) AS umidade_soma
+FROM ({BASE_SQL}) GROUP BY 1, 2, 3"""
+
+
+def overview_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals per site category and pH class, written as a table that answers any filter."""
+    s = sources(spark, source_dir)
+    return snapshots.publish_and_read(cube.overview_cube(s.coletas, s.locais, s.fotos),
+                                      output_root(spark, source_dir, "overview_cube"))
+
+
 # --- distributions -------------------------------------------------------
 
 TURBIDITY_BINS_SQL = f"""

@@ -52,14 +52,36 @@ def publish(df: DataFrame, root: str, clock: Callable[[], float] = time.time,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
-    record = Version(vid, float(clock()), path, rows)
+    return _list_version(spark, root, Version(vid, float(clock()), path, spark.read.parquet(path).count()))
+
+
+def _list_version(spark: SparkSession, root: str, record: Version) -> Version:
+    """Name a written version in the manifest, which makes it the current one."""
     (spark.createDataFrame([(record.version, record.built_at, record.path, record.rows)],
                            MANIFEST_SCHEMA)
      .coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/manifest"))
     return record
 
 
+def publish_all(tables: dict[str, DataFrame], root: str, clock: Callable[[], float] = time.time) -> Version:
+    """Write several tables as one version, so that readers get all of them from the same run.
+
+    ``rows`` of the version adds up all tables.  If any write fails, nothing is published.
+    """
+    vid = _new_version_id(clock())
+    path = f"{root.rstrip('/')}/versions/{vid}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    rows = sum(spark.read.parquet(f"{path}/{name}").count() for name in tables)
+    return _list_version(spark, root, Version(vid, float(clock()), path, rows))
+
+
+def read_table(spark: SparkSession, version: Version, name: str) -> DataFrame:
+    """One of the tables that :func:`publish_all` wrote together."""
+    return spark.read.parquet(f"{version.path}/{name}")
+
+
 def latest_version(spark: SparkSession, root: str) -> Version | None:
     """The newest published version under ``root``, or None before the first one."""
     try:

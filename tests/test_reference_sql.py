@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from hydrolens.operators.filters import Filters
-from hydrolens.plans import details, insights, loading, overview, quality
+from hydrolens.plans import cleaning, details, insights, loading, overview, quality
 from hydrolens.plans.common import ENRICHED_SQL
 from tests.conftest import assert_same_rows, data_dir
 
@@ -45,6 +45,7 @@ CASES = [
     (overview.temperatures_long, overview.STACKED_TEMPERATURES_SQL),
     (overview.kpi_report, overview.HEADLINE_TEXT_SQL),
     (overview.overview_summary, overview.SUMMARY_SQL),
+    (overview.overview_cube, overview.DAILY_TOTALS_SQL),
     (overview.turbidity_histogram, overview.TURBIDITY_BINS_SQL),
     (overview.temperature_box_stats, overview.TEMPERATURE_BOXES_SQL),
     (overview.temperature_outliers, overview.TEMPERATURE_OUTLIERS_SQL),
@@ -65,6 +66,8 @@ CASES = [
     (quality.invalid_photo_links, quality.UNUSABLE_PHOTO_LINKS_SQL),
     (quality.physical_range_violations, quality.IMPOSSIBLE_READINGS_SQL),
     (quality.late_entries, quality.LATE_ENTRIES_SQL),
+    (cleaning.clean_load, cleaning.CLEAN_SAMPLES_SQL),
+    (cleaning.site_alert_episodes, cleaning.ALERT_EPISODES_SQL),
     (insights.category_measurement_summary, insights.CATEGORY_SUMMARY_SQL),
     (insights.monthly_category_summary, insights.MONTHLY_CATEGORY_SQL),
     (insights.ph_class_by_category, insights.PH_BADGE_BY_CATEGORY_SQL),
