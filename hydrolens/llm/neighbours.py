@@ -27,7 +27,7 @@ from hydrolens.session import saved
 PROJECTIONS = 64
 #: A vector that met the query in this many projections is verified.
 COLLISIONS = 32
-#: Windows grow until this share of a block is verified (and at least as many vectors as are asked for).
+#: Windows grow until this share of a block's distinct vectors is verified (and at least as many as are asked for).
 VERIFIED = 0.4
 #: Half-widths of the windows over projections of unit vectors; the last takes everything.
 HALF_WIDTHS = (0.4, 0.7, 0.85, 1.0, 1.2, 1.6, np.inf)
@@ -105,17 +105,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     yield from found(block.slice(0, side), block.slice(side))
 
     def found(block: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        units, asked = unit_rows(matrix(block["embedding"])), unit_rows(matrix(queries["embedding"]))
-        raw, raw_asked = matrix(block["embedding"]), matrix(queries["embedding"])
-        lengths, ids = np.sqrt((raw * raw).sum(axis=1)), block["vec_id"].to_numpy()
+        raw_asked, ids = matrix(queries["embedding"]), block["vec_id"].to_numpy()
+        # copies are searched for once, so they can't fill the windows; of each vector only the smallest ids can count
+        raw, copy_of = np.unique(matrix(block["embedding"]), axis=0, return_inverse=True)
+        order = np.lexsort((ids, copy_of))
+        start = np.searchsorted(copy_of[order], np.arange(len(raw)))
+        copies = np.minimum(np.bincount(copy_of), k + np.unique(ids, return_counts=True)[1].max())
+        lengths = np.sqrt((raw * raw).sum(axis=1))
         best = []
-        for i, often in enumerate(SortedProjections(units).often_met(asked, k + 1)):
+        for i, often in enumerate(SortedProjections(unit_rows(raw)).often_met(unit_rows(raw_asked), k + 1)):
             query, own = raw_asked[i], queries["vec_id"][i].as_py()
-            often = often[ids[often] != own]
             # summed row by row, so equal vectors get equal scores in every task
             score = (raw[often] * query).sum(axis=1) / (lengths[often] * np.sqrt((query * query).sum()))
-            top = np.lexsort((ids[often], -score))[:k]
-            best.append((np.full(len(top), queries["row"][i].as_py()), np.full(len(top), own), ids[often][top], score[top]))
+            n = copies[often]
+            row = order[np.repeat(start[often] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            score, found_ids = np.repeat(score, n)[ids[row] != own], ids[row][ids[row] != own]
+            top = np.lexsort((found_ids, -score))[:k]
+            best.append((np.full(len(top), queries["row"][i].as_py()), np.full(len(top), own), found_ids[top], score[top]))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*best)],
                                          ["query_row", "query_id", "vec_id", "score"])
 

@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words in UTF-8; splitting bytes cuts at exactly these six characters."""
-    return (text or "").encode().split()
-
-
 def lower_words(text: str | None) -> list[bytes]:
-    """The words with A to Z in lower case and all other letters as they are."""
+    """The words in UTF-8, with A to Z in lower case; splitting bytes cuts at exactly these six characters."""
     return (text or "").encode().lower().split()
 
 
@@ -27,11 +22,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
-def lower_ascii(text: str) -> str:
-    """Lower-case A to Z and nothing else."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
-
-
 def sliced(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, for functions that hold results of a whole batch."""
     for batch in batches:

@@ -219,7 +219,7 @@ def learned_weights(docs: DataFrame, labels: DataFrame) -> dict[tuple[str, int],
     # what the word's counts say against the general share, in nats; chance gives some of n words log(n)
     surprise = (F.col("toxic") * F.log(own / share)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0.0))
-    terms = sorted(r["word"] for r in by_word.where((F.col("toxic") > 0) & (own > 0.8) & (F.length("word") <= 40))
+    terms = sorted(r["word"] for r in by_word.where((F.col("toxic") > 0) & (own > 0.8))
                    .where(surprise > math.log(max(by_word.count(), 2))).collect())
     lexicon = Lexicon(terms)
 

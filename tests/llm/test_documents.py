@@ -338,6 +338,13 @@ def test_only_words_inside_a_quotation_are_quoted(text, in_quotes):
     assert (score < toxicity.THRESHOLD) == in_quotes
 
 
+def test_long_terms_are_learned(spark, moderated):
+    docs, labels = moderated
+    insult = "vexhold" * 12  # made up for the test
+    texts = docs.withColumn("text", F.regexp_replace("text", "vexhold", insult))
+    assert (insult, 0) in toxicity.learned_weights(texts, labels)
+
+
 def test_documents_with_a_shared_passage_all_teach(spark, moderated):
     docs, labels = moderated
     licence = " ".join(f"clause{i}" for i in range(100))

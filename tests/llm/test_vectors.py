@@ -75,6 +75,21 @@ def test_nearest_reach_the_recall_of_brute_force(spark, vectors, monkeypatch, bl
     assert [r["vec_id"] for r in got[520]] == [2, 521, 522, 523, 524]  # ties go to the smaller id
 
 
+def test_copies_do_not_end_the_search_early(spark):
+    """Nearly half of all rows are one vector; the others' neighbours are found all the same."""
+    r = np.random.default_rng(7)
+    v = r.standard_normal((2000, 64))
+    v[r.permutation(2000)[:900]] = v[3]
+    hits, near = 0, cosines(v.astype(np.float32))
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v.astype(np.float32))], SCHEMA)
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 0).collect()
+    for i in range(0, 2000, 20):
+        near[i, i] = -2
+        fifth = np.sort(near[i])[-5]
+        hits += sum(q["score"] >= fifth - 1e-9 for q in found if q["query_id"] == i)
+    assert len(found) == 500 and hits >= 0.95 * 500
+
+
 def test_few_candidates_are_all_returned(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 1.0]), (3, None)], SCHEMA)
     got = neighbours.nearest(rows, F.col("vec_id") == 0).orderBy("rank").collect()
