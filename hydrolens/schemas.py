@@ -49,5 +49,17 @@ VIEW_COLUMNS = ["coleta_id", *SAMPLE_FIELDS, "latitude", "longitude",
 #: The enriched view adds the site category and the direct-view photo link.
 ENRICHED_COLUMNS = [*VIEW_COLUMNS, "local_categoria", "url_foto_view"]
 
+_FIELDS = {f.name: f for table in (COLETAS, LOCAIS, FOTOS) for f in table.fields}
+VIEW = T.StructType([_FIELDS[name] for name in VIEW_COLUMNS])
+
+#: The change log of the source database: what happened to a row of which table, and its new values.
+ALTERACOES = T.StructType([
+    T.StructField("alteracao_id", T.LongType()),
+    T.StructField("instante", T.TimestampNTZType()),
+    T.StructField("tabela", T.StringType()),
+    T.StructField("operacao", T.StringType()),
+    *_FIELDS.values(),
+])
+
 #: Numeric readings summarised per site category.
 MEASURES = ["ph", "turbidez_ntu", "temp_agua_c", "temp_ar_c", "umidade_ar_perc"]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from hydrolens.operators.filters import Filters
-from hydrolens.plans import cleaning, details, insights, loading, overview, quality
+from hydrolens.plans import cleaning, details, history, insights, loading, overview, quality
 from hydrolens.plans.common import ENRICHED_SQL
 from tests.conftest import assert_same_rows, data_dir
 
@@ -68,6 +68,8 @@ CASES = [
     (quality.late_entries, quality.LATE_ENTRIES_SQL),
     (cleaning.clean_load, cleaning.CLEAN_SAMPLES_SQL),
     (cleaning.site_alert_episodes, cleaning.ALERT_EPISODES_SQL),
+    (history.apply_change_log, history.CHANGED_VIEW_SQL),
+    (history.monthly_archive, history.CHANGED_MONTHS_SQL),
     (insights.category_measurement_summary, insights.CATEGORY_SUMMARY_SQL),
     (insights.monthly_category_summary, insights.MONTHLY_CATEGORY_SQL),
     (insights.ph_class_by_category, insights.PH_BADGE_BY_CATEGORY_SQL),
