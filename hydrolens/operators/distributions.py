@@ -179,7 +179,7 @@ def round_bin_width(low: float, high: float, nbins: int) -> Decimal:
 
 
 def histogram(values: DataFrame, value_col: str, nbins: int = 15) -> DataFrame:
-    """Equal-width bins with a round width over the non-null values of ``value_col``.
+    """Equal-width bins with a round width over the values of ``value_col``; null and NaN are no values.
 
     The smallest and largest values (one row) fix the width on the driver.  A
     value's bin starts at the value less its remainder, in decimal arithmetic,
@@ -188,7 +188,7 @@ def histogram(values: DataFrame, value_col: str, nbins: int = 15) -> DataFrame:
     aggregation; empty bins between the first and the last are filled from
     a generated index range (about ``nbins`` rows).
     """
-    clean = values.where(F.col(value_col).isNotNull()).select(value_col)
+    clean = values.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(value_col)
     bounds = clean.agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi")).collect()[0]
     spark = values.sparkSession
     schema = "bin_inicio double, bin_fim double, contagem bigint"

@@ -66,6 +66,25 @@ def with_position(df: DataFrame, order: list[Column], buckets: list[Column],
         *keys, "_before_rows")
 
 
+def rows_at(df: DataFrame, positions: list[int], order: list[Column], buckets: list[Column]) -> DataFrame:
+    """Rows at the given 0-based positions of the total order ``order``.
+
+    Rows are counted per bucket, which needs only the columns that decide the
+    bucket.  Then just the buckets that hold a wanted position are sorted: at
+    most as many as there are positions.  ``buckets`` are as for :func:`with_position`.
+    """
+    keys = [f"_bucket{i}" for i in range(len(buckets))]
+    placed = df.withColumns(dict(zip(keys, buckets)))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_before", before)
+    wanted = F.filter(F.array(*[F.lit(p).cast("bigint") for p in positions]),
+                      lambda p: (p >= F.col("_before")) & (p < F.col("_before") + F.col("_rows")))
+    holding = counts.withColumn("_wanted", wanted).where(F.size("_wanted") > 0).drop("_rows")
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return (placed.join(F.broadcast(holding), keys).withColumn("_place", place)
+            .where(F.array_contains("_wanted", F.col("_place"))).select(*df.columns))
+
+
 def previous_max(df: DataFrame, order_col: str, value_col: str, name: str, bucket: Column) -> DataFrame:
     """Add the largest non-null ``value_col`` among rows earlier in ``order_col``.
 

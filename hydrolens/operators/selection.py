@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolens.operators.ordering import newest_first_buckets, newest_first_order, with_position
+from hydrolens.operators.ordering import newest_first_buckets, newest_first_order, rows_at
 from hydrolens.operators.summaries import GEO_KEYS, geo_bucket, geo_groups
 from hydrolens.session import saved
 
@@ -77,8 +77,7 @@ def select_rows(frame: DataFrame, positions) -> DataFrame:
     n_wanted = len({int(p) for p in positions})
     if frame.limit(n_wanted + 1).count() <= n_wanted:
         return frame
-    numbered = with_position(frame, newest_first_order(), newest_first_buckets(), "_pos")
-    return numbered.where(F.col("_pos").isin(wanted)).drop("_pos")
+    return rows_at(frame, wanted, newest_first_order(), newest_first_buckets())
 
 
 def select_map_points(frame: DataFrame, positions, dedupe: bool = False) -> DataFrame:
@@ -92,8 +91,11 @@ def select_map_points(frame: DataFrame, positions, dedupe: bool = False) -> Data
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
     if not positions:
         return frame
-    groups = with_position(geo_groups(frame), [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()], "_pos")
-    picked = groups.where(F.col("_pos").isin(wanted)).select("latitude", "longitude")
+    if not wanted:
+        return frame.limit(0)
+    # the groups are few and used twice
+    groups = saved(geo_groups(frame), "map-groups")
+    picked = rows_at(groups, wanted, [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()]).select("latitude", "longitude")
     # picked holds at most len(positions) rows
     picked = F.broadcast(picked)
     return frame.join(picked, ["latitude", "longitude"], "left_semi" if dedupe else "inner"

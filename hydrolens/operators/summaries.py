@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hydrolens.functions.formatting import fixed, with_unit
 from hydrolens.operators.filters import Filters, apply_filters
 from hydrolens.operators.ordering import with_position
+from hydrolens.session import saved
 
 #: Map groups: a point, its description and its category.
 GEO_KEYS = ["latitude", "longitude", "descricao_local", "local_categoria"]
@@ -49,7 +50,7 @@ def frequency_table(df: DataFrame, column: str, count_name: str) -> DataFrame:
     """Row count per non-null value of ``column`` with ``posicao`` by count, then value."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias(count_name))
-    return with_position(counts, [F.col(count_name).desc(), F.col(column).asc()],
+    return with_position(saved(counts, "frequencies"), [F.col(count_name).desc(), F.col(column).asc()],
                          [-F.col(count_name), F.substring(column, 1, 2)])
 
 
@@ -80,7 +81,7 @@ def geo_bucket():
 
 def geo_counts(df: DataFrame) -> DataFrame:
     """Map table: row count per group plus ``posicao`` in ascending key order."""
-    return with_position(geo_groups(df), [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()])
+    return with_position(saved(geo_groups(df), "map-groups"), [F.col(k).asc() for k in GEO_KEYS], [geo_bucket()])
 
 
 def date_bounds(df: DataFrame) -> DataFrame:

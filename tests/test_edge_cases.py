@@ -191,6 +191,20 @@ def test_temperatures_long_keeps_nulls(spark):
     assert len(rows) == 2
 
 
+def test_histogram_skips_nan(spark):
+    readings = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (1.0,)], "turbidez_ntu double")
+    assert [tuple(r) for r in distributions.histogram(readings, "turbidez_ntu").collect()] == [(1.0, 2.0, 2)]
+
+
+def test_positions_in_any_bucket(spark):
+    """Positions that tie, lie past the end or share a bucket, against a sorted list."""
+    rows = sorted((i * 37 % 50 // 5, i) for i in range(100))
+    df = spark.createDataFrame(rows, "a int, b int")
+    for wanted in ([0], [5, 6, 7, 99], [3, 50, 100, 4000]):
+        got = ordering.rows_at(df, wanted, [F.col("a"), F.col("b")], [F.floor(F.col("a") / 3)]).collect()
+        assert sorted(map(tuple, got)) == [rows[p] for p in wanted if p < 100]
+
+
 def test_selections(spark):
     t = dt.datetime(2024, 1, 1)
     df = enriched_df(spark, [
