@@ -2,12 +2,13 @@
 
 Jobs that write tables (snapshots, quarantine tables, streaming outputs and
 their checkpoints, intermediate results) put them where every executor can
-read them: under ``spark.checkpoint.dir`` or, when that is unset, under the
-session's warehouse folder.
+read them: under ``spark.checkpoint.dir``.  A session on one machine may leave
+that unset and use its warehouse folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Folder that the driver and all executors share.
 
     Order of preference: the ``spark.checkpoint.dir`` setting, the checkpoint
-    folder set on the SparkContext, the warehouse folder, which Spark always
-    has and requires to be shared.
+    folder set on the SparkContext, and in a local session the warehouse
+    folder.  By default that is a folder of one machine, so a cluster needs one
+    of the others.
     """
-    base = (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return "/".join([base.rstrip("/"), "hydrolens", *parts])
 
 

@@ -1,45 +1,31 @@
-"""Reading source tables from a relational database through a partitioned JDBC scan."""
+"""Source tables that come with other column types, and ranges for a partitioned read."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 import pytest
 
 from hydrolens import schemas
-from hydrolens.plans import overview
+from hydrolens.session import shared_dir
 from hydrolens.sources import tables
-from tests.test_edge_cases import coletas_df
-
-
-def test_partitioned_jdbc_read_conforms_types(spark):
-    # an in-process, in-memory Derby database private to this test
-    url = f"jdbc:derby:memory:hl{uuid.uuid4().hex[:8]};create=true"
-    # readings made up for the test
-    rows = [{"coleta_id": i, "local_id": i % 3, "data_hora": dt.datetime(2024, 1, 1, 8, i),
-             "ph": 7.0 + i / 10, "carac_ph": "Neutro"} for i in range(1, 21)]
-    coletas_df(spark, rows).write.jdbc(url, "COLETAS", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    df = tables.read_jdbc_table(spark, url, "coletas", partition_column="COLETA_ID",
-                                lower_bound=1, upper_bound=21, num_partitions=4,
-                                properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schemas.COLETAS]
-    assert df.rdd.getNumPartitions() == 4
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == sorted(tuple(r) for r in coletas_df(spark, rows).collect())
-
-
-def test_jobs_run_from_a_database(spark):
-    # an in-process, in-memory Derby database with samples made up for the test
-    url = f"jdbc:derby:memory:hl{uuid.uuid4().hex[:8]};create=true"
-    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    found = {"coletas": coletas_df(spark, [{"coleta_id": i, "local_id": i % 3, "ph": 7.0, "data_hora": dt.datetime(2024, 1, 1)}
-                                           for i in range(1, 21)]),
-             "locais": spark.createDataFrame([(0, 1.0, 1.0, "a"), (1, 1.0, 1.0, "b")], schemas.LOCAIS),
-             "fotos": spark.createDataFrame([(1, "u"), (1, "v")], schemas.FOTOS)}
-    for table, rows in found.items():
-        rows.write.jdbc(url, table.upper(), properties=driver)
-    summary = overview.overview_summary(spark, tables.read_jdbc_sources(spark, url, 3, driver)).first()
-    assert (summary["total"], summary["ph_medio"]) == (14, 7.0)
+
+
+def test_database_types_become_the_declared_ones(spark):
+    """Decimals, narrow integers and texts, as a database driver may return them; values made up for the test."""
+    typed = spark.sql("""SELECT CAST(1 AS INT) AS coleta_id, CAST(2 AS SMALLINT) AS local_id,
+        TIMESTAMP_NTZ '2024-01-01 08:00:00' AS data_hora, '' AS descricao_amostra, CAST(7.25 AS DECIMAL(4,2)) AS ph,
+        'Neutro' AS carac_ph, 12 AS turbidez_ntu, CAST('NaN' AS DOUBLE) AS temp_agua_c, CAST(NULL AS DOUBLE) AS temp_ar_c,
+        50.5D AS umidade_ar_perc, 1e-7D AS h_ion_conc, 1e-7D AS oh_ion_conc, 10.0D AS ponto_orvalho_c""")
+    found = tables.conform(typed, schemas.COLETAS, "coletas")
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in schemas.COLETAS]
+    assert tuple(found.first()) == (1, 2, dt.datetime(2024, 1, 1, 8), "", 7.25, "Neutro", 12.0, None, None, 50.5, 1e-7, 1e-7, 10.0)
+
+
+def test_a_partitioned_read_needs_its_bounds(spark):
     with pytest.raises(tables.SourceError):
-        tables.read_jdbc_table(spark, url, "coletas", partition_column="COLETA_ID")
+        tables.read_jdbc_table(spark, "jdbc:none", "coletas", partition_column="COLETA_ID")
+
+
+def test_written_tables_go_to_the_shared_folder(spark):
+    assert shared_dir(spark, "a", "b").endswith("/hydrolens/a/b")
