@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolens.operators import cleaning, episodes
+from hydrolens.operators import cleaning, episodes, nearby, notes, shifts
 from hydrolens.plans.common import output_root, sources
 from hydrolens.plans.quality import REPEATED_SAMPLE_ENTRIES_SQL, REPEATED_SITES_SQL
 from hydrolens.sources import snapshots
@@ -61,3 +61,66 @@ def site_alert_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each site's samples raised a warning without a break, and when that ended."""
     s = sources(spark, source_dir)
     return episodes.alert_episodes(cleaning.clean_samples(s.coletas, s.locais))
+
+
+PH_SHIFTS_SQL = f"""
+WITH numbered AS (
+  SELECT local_id, coleta_id, data_hora, ph, row_number() OVER seq - 1 AS i, count(*) OVER site AS n,
+    avg(ph) OVER site AS m, ph - avg(ph) OVER site AS d
+  FROM ({CLEAN_SAMPLES_SQL}) WHERE ph IS NOT NULL AND data_hora IS NOT NULL
+  WINDOW site AS (PARTITION BY local_id), seq AS (PARTITION BY local_id ORDER BY data_hora, coleta_id)),
+summed AS (
+  SELECT *, sum(d) OVER (PARTITION BY local_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS c,
+    sum(d * d) OVER (PARTITION BY local_id) AS total, min(ph) OVER (PARTITION BY local_id) < max(ph) OVER (PARTITION BY local_id) AS varies
+  FROM numbered),
+rated AS (SELECT *, c * c / i + c * c / (n - i) AS gain FROM summed WHERE varies AND i >= 10 AND n - i >= 10),
+best AS (SELECT *, max(gain) OVER (PARTITION BY local_id) AS top FROM rated)
+SELECT local_id, arg_min(coleta_id, i) AS primeira_coleta, arg_min(data_hora, i) AS mudou_em, min(i) AS amostras_antes,
+  arg_min(n - i, i) AS amostras_depois, arg_min(m + c / i, i) AS ph_antes, arg_min(m - c / (n - i), i) AS ph_depois,
+  arg_min(gain / total, i) AS explicado
+FROM best WHERE gain >= top - 1e-9 * total GROUP BY local_id"""
+
+
+def site_ph_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each site's pH moved most, as after a filter change or when a meter drifts."""
+    s = sources(spark, source_dir)
+    return shifts.ph_shifts(cleaning.clean_samples(s.coletas, s.locais))
+
+
+NOTE_WORDS_SQL = f"""
+WITH judged AS (SELECT * FROM ({JUDGED_SAMPLES_SQL}) WHERE avisou IS NOT NULL AND descricao_amostra IS NOT NULL),
+words AS (
+  SELECT alerta, avisou, unnest(list_distinct(regexp_extract_all(
+    lower(regexp_replace(strip_accents(descricao_amostra), '\\p{{M}}+', '', 'g')), '\\p{{L}}+'))) AS palavra FROM judged)
+SELECT alerta, palavra, count(*) AS amostras, count(*) FILTER (avisou) AS com_alerta, avg(avisou::INT) AS taxa,
+  any_value(taxa_geral) AS taxa_geral
+FROM words JOIN (SELECT alerta, avg(avisou::INT) AS taxa_geral FROM judged GROUP BY alerta) USING (alerta)
+GROUP BY alerta, palavra"""
+
+
+def note_words_by_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which words in technicians' notes go with each warning, to learn what they see when the water is bad."""
+    s = sources(spark, source_dir)
+    return notes.words_by_warning(cleaning.clean_samples(s.coletas, s.locais))
+
+
+NEIGHBOUR_TEMPERATURES_SQL = f"""
+WITH near AS (
+  SELECT a.local_id, b.local_id AS other FROM locais a JOIN locais b ON a.local_id <> b.local_id
+  WHERE 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 100),
+clean AS MATERIALIZED (SELECT * FROM ({CLEAN_SAMPLES_SQL}) WHERE data_hora IS NOT NULL AND temp_agua_c IS NOT NULL),
+listed AS (
+  SELECT s.coleta_id, any_value(s.temp_agua_c) AS temp_agua_c, count(*) AS n, list_sort(list(o.temp_agua_c)) AS x
+  FROM clean s JOIN near USING (local_id) JOIN clean o ON o.local_id = near.other
+    AND o.data_hora BETWEEN s.data_hora - INTERVAL 24 HOUR AND s.data_hora + INTERVAL 24 HOUR
+  GROUP BY s.coleta_id)
+SELECT coleta_id, temp_agua_c, n AS vizinhas, (x[(n + 1) // 2] + x[n // 2 + 1]) / 2 AS mediana_vizinhas,
+  temp_agua_c - (x[(n + 1) // 2] + x[n // 2 + 1]) / 2 AS diferenca
+FROM listed"""
+
+
+def neighbour_temperature_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Water temperatures beside those taken nearby within a day, to tell a faulty meter from warm water."""
+    s = sources(spark, source_dir)
+    return nearby.neighbour_temperatures(cleaning.clean_samples(s.coletas, s.locais), s.locais)

@@ -68,6 +68,9 @@ CASES = [
     (quality.late_entries, quality.LATE_ENTRIES_SQL),
     (cleaning.clean_load, cleaning.CLEAN_SAMPLES_SQL),
     (cleaning.site_alert_episodes, cleaning.ALERT_EPISODES_SQL),
+    (cleaning.site_ph_shifts, cleaning.PH_SHIFTS_SQL),
+    (cleaning.note_words_by_warning, cleaning.NOTE_WORDS_SQL),
+    (cleaning.neighbour_temperature_check, cleaning.NEIGHBOUR_TEMPERATURES_SQL),
     (history.apply_change_log, history.CHANGED_VIEW_SQL),
     (history.monthly_archive, history.CHANGED_MONTHS_SQL),
     (insights.category_measurement_summary, insights.CATEGORY_SUMMARY_SQL),
