@@ -29,7 +29,8 @@ CELL = 2.0
 #: Chance that all tables miss a pair at exactly the least cosine; closer pairs are missed far less.
 MISSED = 0.002
 #: Unrelated vectors that a vector may meet in one table; more projections keep it there as the input grows.
-CHANCE_MATES = 100
+#: They cost one row of a matrix product.  Fewer of them would take more tables, each of which shuffles all vectors.
+CHANCE_MATES = 5000
 #: Vectors of a bucket that meet in one task; larger buckets are split.
 BUCKET_ROWS = 4096
 
