@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -42,9 +42,13 @@ def unescaped(text: str) -> str:
     return _unescape(r"\1\2\3", text)
 
 
-def windows(turns: Iterable[tuple[str, str]], size: Callable[[str], int],
-            budget: int = BUDGET, repeated: int = REPEATED) -> Iterator[dict]:
-    """Cut one conversation, given as (role, text) in order, into windows.
+def marked(role: str, text: str) -> str:
+    """A turn as windows hold it, between control strings."""
+    return f"{START}{escaped(role)}{TEXT}{escaped(text)}{END}"
+
+
+def windows(turns: Iterable[tuple[str, str, int]], budget: int = BUDGET, repeated: int = REPEATED) -> Iterator[dict]:
+    """Cut one conversation, given as (role, text, tokens of the marked turn) in order, into windows.
 
     Yields ``formatted``, ``new_from`` (where turns that no earlier window has
     begin) and ``loss`` (start and end of each text to learn), in code points.
@@ -68,10 +72,8 @@ def windows(turns: Iterable[tuple[str, str]], size: Callable[[str], int],
         nonlocal held, sums, old
         held, sums, old = held[n:], [s - sums[n] for s in sums[n:]], max(0, old - n)
 
-    for role, text in turns:
-        body = escaped(text)
-        turn = f"{START}{escaped(role)}{TEXT}{body}{END}"
-        cost = size(turn)
+    for role, text, cost in turns:
+        turn = marked(role, text)
         if first and not lead and not held and role == "system":
             lead, lead_size = turn, cost
             continue
@@ -83,7 +85,7 @@ def windows(turns: Iterable[tuple[str, str]], size: Callable[[str], int],
             old = len(held)
         if old and sums[-1] > room:
             drop(min(old, bisect_left(sums, sums[-1] - room)))
-        held.append((turn, role, len(body)))
+        held.append((turn, role, len(turn) - turn.index(TEXT) - len(TEXT) - len(END)))
         sums.append(sums[-1] + cost)
     yield window()
 
@@ -105,23 +107,33 @@ def formatted_conversations(rows: DataFrame, ranks_path: str | None = None,
 
     ``rows`` has conv_id, turn, role, text.  Turns are ordered by ``turn`` with
     null last, then by role and text (null last as well); repeated rows are turns of their own,
-    null roles and texts are empty, and null ids form one conversation.  A
-    conversation's rows are sorted on disk if need be and stream through one
-    task, which holds no more than a window, so a very long one costs time and
-    not memory.  Its windows stay in order in one partition.
+    null roles and texts are empty, and null ids form one conversation.
+
+    Turns are tokenized where they are read, wherever their conversation
+    belongs.  Then a conversation's rows are sorted on disk if need be and stream through
+    one task, which only adds up sizes and holds no more than a window, so a
+    very long one costs little time and no memory.  Its windows stay in order in one partition.
     """
     ranks = read_ranks(ranks_path)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = token_ids(ranks)
+        for batch in batches:
+            tokens = [len(ids(marked(role.as_py() or "", text.as_py() or ""))) // 4
+                      for role, text in zip(batch.column("role"), batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int32())], [*batch.schema.names, "tokens"])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, turns in groupby(_rows(batches), key=lambda row: row[0]):
-            for n, window in enumerate(windows(((role or "", text or "") for _, role, text in turns),
-                                               lambda turn: len(ids(turn)) // 4, budget, repeated)):
+            for n, window in enumerate(windows(((role or "", text or "", tokens) for _, role, text, tokens in turns),
+                                               budget, repeated)):
                 yield {"conv_id": conv_id, "window": n, **window}
 
-    ordered = (rows.repartition("conv_id")
+    turns = rows.select("conv_id", "turn", "role", "text")
+    types = ", ".join(f"{name} {kind}" for name, kind in turns.dtypes)
+    ordered = (turns.mapInArrow(counted, f"{types}, tokens int").repartition("conv_id")
                .sortWithinPartitions("conv_id", *(F.col(c).asc_nulls_last() for c in ("turn", "role", "text"))))
-    return map_batches(ordered.select("conv_id", "role", "text"), cut,
+    return map_batches(ordered.select("conv_id", "role", "text", "tokens"), cut,
                        "conv_id bigint, window int, formatted string, new_from int, loss array<struct<start: int, end: int>>")
 
 

@@ -24,7 +24,7 @@ def test_windows_hold_every_turn_once():
     for _ in range(2000):
         turns = [(r.choice(["user", "assistant", "system", ""]), "".join(r.choices(PARTS, k=r.randint(0, 30))))
                  for _ in range(r.randint(1, 15))]
-        found = list(chat.windows(turns, len, budget=200, repeated=60))
+        found = list(chat.windows([(*turn, len(chat.marked(*turn))) for turn in turns], budget=200, repeated=60))
         assert [t for w in found for t in chat.read_back(w["formatted"], w["new_from"])] == turns
         assert [chat.unescaped(w["formatted"][s["start"]:s["end"]]) for w in found for s in w["loss"]] == [
             text for role, text in turns if role == "assistant"]
