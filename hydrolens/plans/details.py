@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrolens.operators import ordering, reports, selection, view
 from hydrolens.plans.common import (ENRICHED_COLUMNS_SQL, ENRICHED_SQL, SAMPLES_SQL, UNKNOWN_IDS,
-                                    enriched, samples, sources)
+                                    enriched, output_root, samples, sources)
+from hydrolens.sources import indexed, snapshots
 
 NEWEST_FIRST_POSITIONS_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY data_hora DESC NULLS LAST, coleta_id,
@@ -72,6 +74,26 @@ def lookup_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return selection.lookup_samples(view.enriched_view(s.coletas, s.locais, s.fotos), ids)
 
 
+NEWEST_RECORDS_SQL = f"""
+SELECT {ENRICHED_COLUMNS_SQL} FROM ({SAMPLES_SQL}) WHERE data_hora IS NOT NULL
+ORDER BY data_hora DESC, coleta_id DESC LIMIT 10"""
+
+
+def newest_sample_records(spark: SparkSession, source_dir: str, newest: int = 10) -> DataFrame:
+    """The view rows of the newest samples, as the detail page opens with.
+
+    The view is published in order of its ids with an index.  The newest ids
+    come from two of its columns, and their rows from the row groups that hold them.
+    """
+    root = output_root(spark, source_dir, "indexed_view")
+    indexed.publish_indexed(enriched(spark, source_dir), root, "coleta_id")
+    times = snapshots.read_version(spark, snapshots.latest_version(spark, root)).where("data_hora IS NOT NULL")
+    ids = (times.select("data_hora", "coleta_id").distinct()
+           .orderBy(F.desc("data_hora"), F.desc("coleta_id")).limit(newest).collect())
+    return selection.first_row_per_sample(
+        indexed.find_rows(spark, root, "coleta_id", [r["coleta_id"] for r in ids])).select(*times.columns)
+
+
 TURBIDITY_CLASSES_SQL = """
 SELECT coleta_id, turbidez_ntu,
   CASE WHEN turbidez_ntu IS NULL THEN NULL WHEN trunc(turbidez_ntu) > 100 THEN 'Alta'

@@ -39,16 +39,16 @@ def _new_version_id(now: float) -> str:
 
 
 def publish(df: DataFrame, root: str, clock: Callable[[], float] = time.time,
-            partition_by: list[str] | None = None) -> Version:
+            partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> Version:
     """Write ``df`` as a new version under ``root`` and publish it.
 
-    The row count recorded in the manifest comes from the write itself
+    ``options`` go to the Parquet writer.  The row count recorded in the manifest comes from the write itself
     (a second, cheap scan of the freshly written files).
     """
     spark = df.sparkSession
     vid = _new_version_id(clock())
     path = f"{root.rstrip('/')}/versions/{vid}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -54,6 +54,7 @@ CASES = [
     (details.sample_labels, details.CATALOGUE_LABELS_SQL),
     (details.sample_catalog, details.CATALOGUE_SQL),
     (details.lookup_samples, details.SAMPLE_LOOKUP_SQL),
+    (details.newest_sample_records, details.NEWEST_RECORDS_SQL),
     (details.classify_turbidity, details.TURBIDITY_CLASSES_SQL),
     (details.classify_ph, details.PH_BADGES_SQL),
     (details.classify_water_temperature, details.WATER_TEMPERATURE_CLASSES_SQL),
