@@ -39,6 +39,12 @@ class CleanTables:
     valores_apagados: DataFrame
 
 
+def standing_sites(locais: DataFrame) -> DataFrame:
+    """Each ``local_id`` with ``canonico``, the site that stands for it: itself unless it was registered before."""
+    return (locais.select("local_id").join(quality.duplicate_sites(locais), "local_id", "left")
+            .select("local_id", F.coalesce("canonico", "local_id").alias("canonico")))
+
+
 def checked_samples(coletas: DataFrame, locais: DataFrame) -> DataFrame:
     """Every sample as typed, with what the rules found.
 
@@ -46,13 +52,10 @@ def checked_samples(coletas: DataFrame, locais: DataFrame) -> DataFrame:
     itself), ``canonico`` (the site that stands for its site, null if that is
     unknown) and ``classe_padrao`` (the standard spelling of its pH class, null if none).
     """
-    merged = quality.duplicate_sites(locais)
-    sites = (locais.select("local_id").join(merged, "local_id", "left")
-             .select("local_id", F.coalesce("canonico", "local_id").alias("canonico")))
     spellings = quality.carac_ph_variants(coletas).select("carac_ph", "classe_padrao")
     standard = F.when(F.col("carac_ph").isin(PH_CLASSES), F.col("carac_ph")).otherwise(F.col("classe_padrao"))
     return (coletas.join(quality.duplicate_sample_entries(coletas), "coleta_id", "left")
-            .join(sites, "local_id", "left").join(spellings, "carac_ph", "left")
+            .join(standing_sites(locais), "local_id", "left").join(spellings, "carac_ph", "left")
             .select(*coletas.columns, "original_id", "canonico", standard.alias("classe_padrao")))
 
 

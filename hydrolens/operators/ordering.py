@@ -85,14 +85,15 @@ def rows_at(df: DataFrame, positions: list[int], order: list[Column], buckets: l
             .where(F.array_contains("_wanted", F.col("_place"))).select(*df.columns))
 
 
-def previous_max(df: DataFrame, order_col: str, value_col: str, name: str, bucket: Column) -> DataFrame:
+def previous_max(df: DataFrame, order_col: str, value_col: str, name: str, bucket: Column,
+                 within: list[str] | None = None) -> DataFrame:
     """Add the largest non-null ``value_col`` among rows earlier in ``order_col``.
 
-    ``order_col`` must be unique and ``bucket`` ascend with it.  Null when no
-    earlier row has a value.
+    ``order_col`` must be unique in each of the groups that ``within`` names,
+    and ``bucket`` ascend with it.  Null when no earlier row has a value.
     """
-    out, keys = _carried(df, [bucket], {"max": F.max(value_col)}, F.max)
-    earlier = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out, keys = _carried(df, [bucket], {"max": F.max(value_col)}, F.max, within)
+    earlier = Window.partitionBy(*(within or []), *keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return out.withColumn(name, F.greatest(F.max(value_col).over(earlier), "_before_max")).drop(*keys, "_before_max")
 
 

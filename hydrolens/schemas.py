@@ -61,5 +61,13 @@ ALTERACOES = T.StructType([
     *_FIELDS.values(),
 ])
 
+#: Readings of temperature loggers that are fitted at some sites.
+LEITURAS = T.StructType([
+    T.StructField("leitura_id", T.LongType()),
+    T.StructField("local_id", T.LongType()),
+    T.StructField("data_hora", T.TimestampNTZType()),
+    T.StructField("temp_agua_c", T.DoubleType()),
+])
+
 #: Numeric readings summarised per site category.
 MEASURES = ["ph", "turbidez_ntu", "temp_agua_c", "temp_ar_c", "umidade_ar_perc"]

@@ -42,7 +42,7 @@ def spark():
 
 def duck(scale: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ("coletas", "locais", "fotos", "alteracoes"):
+    for table in ("coletas", "locais", "fotos", "alteracoes", "leituras"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir(scale)}/{table}.parquet')")
     return con
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from hydrolens.operators.filters import Filters
-from hydrolens.plans import cleaning, details, history, insights, loading, overview, quality
+from hydrolens.plans import cleaning, details, history, insights, loading, loggers, overview, quality
 from hydrolens.plans.common import ENRICHED_SQL
 from tests.conftest import assert_same_rows, data_dir
 
@@ -74,6 +74,9 @@ CASES = [
     (cleaning.neighbour_temperature_check, cleaning.NEIGHBOUR_TEMPERATURES_SQL),
     (history.apply_change_log, history.CHANGED_VIEW_SQL),
     (history.monthly_archive, history.CHANGED_MONTHS_SQL),
+    (loggers.sample_logger_check, loggers.SAMPLES_BESIDE_LOGGERS_SQL),
+    (loggers.logger_silences, loggers.LOGGER_SILENCES_SQL),
+    (loggers.warm_water_hours, loggers.WARM_HOURS_SQL),
     (insights.category_measurement_summary, insights.CATEGORY_SUMMARY_SQL),
     (insights.monthly_category_summary, insights.MONTHLY_CATEGORY_SQL),
     (insights.ph_class_by_category, insights.PH_BADGE_BY_CATEGORY_SQL),
