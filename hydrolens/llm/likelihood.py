@@ -32,11 +32,15 @@ SMOOTHING = 0.1
 FREQUENT, LONGEST = 1_000_000, 32
 #: Distinct words that a task counts before it sends them on.
 WORDS_AT_A_TIME = 400_000
+#: How much less likely (natural logarithm) than the rarest piece a byte without a piece is.
+UNKNOWN = 10.0
 _START = "▁"
 
 
-def read_pieces(path: str | None = None) -> list[str]:
-    """Pieces of a SentencePiece file, most useful first; by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+def read_pieces(path: str | None = None) -> list[str] | dict[str, float]:
+    """Pieces of a SentencePiece file, with their log-probabilities if it is a unigram model.
+
+    Other models have none: their pieces come as a list, most useful first.  By default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
 
     The mark of a word's start may only come first in a piece.  ``<0x00>`` to
     ``<0xFF>`` stand for single bytes of characters that have no piece.
@@ -46,8 +50,21 @@ def read_pieces(path: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = [i for i in range(len(model)) if not model.is_control(i) and not model.is_unknown(i)]
-    pieces = [model.id_to_piece(i) for i in sorted(ids, key=lambda i: -model.get_score(i))]
-    return [p for p in pieces if _START not in p[1:]]
+    return usable_pieces({model.id_to_piece(i): model.get_score(i) for i in ids})
+
+
+def usable_pieces(scores: dict[str, float]) -> list[str] | dict[str, float]:
+    """Pieces that can stand in a word, with the scores if these are log-probabilities and not mere ranks.
+
+    Ranks are whole numbers.  A vocabulary with probabilities may lack pieces for
+    single bytes; they then get less than any other piece.
+    """
+    found = {p: s for p, s in sorted(scores.items(), key=lambda item: -item[1]) if _START not in p[1:]}
+    spelled = {f"<0x{b:02X}>" for b in range(256)}
+    if all(float(s).is_integer() for p, s in found.items() if p not in spelled):
+        return list(found)
+    lowest = min(s for p, s in found.items() if p not in spelled) - UNKNOWN
+    return found | {p: lowest for p in sorted(spelled) if not found.get(p)}
 
 
 class Lattice:
@@ -197,9 +214,16 @@ def piece_scores(words: DataFrame, texts: int, pieces: list[str]) -> tuple[dict[
     return scores, end
 
 
-def scored(docs: DataFrame, learn: Column, pieces: list[str]) -> DataFrame:
+def end_scores(words: int, texts: int) -> tuple[float, float]:
+    """Log-probabilities that a text ends or goes on before its next word."""
+    return math.log((texts + 0.01) / (words + texts + 0.02)), math.log((words + 0.01) / (words + texts + 0.02))
+
+
+def scored(docs: DataFrame, learn: Column, pieces: list[str] | dict[str, float]) -> DataFrame:
     """Score every text with what the rows marked by ``learn`` teach.
 
+    ``pieces`` with log-probabilities keep them; those of a plain list are learned.
+
     Takes ``doc_id`` and ``text``; returns doc_id, learned, n_tokens (words
     and one end), n_known (those that occur in training texts), train_tokens,
     base_score (log10 probability by smoothed word counts) and score (log10
@@ -211,7 +235,10 @@ def scored(docs: DataFrame, learn: Column, pieces: list[str]) -> DataFrame:
     texts = marked.where("learn").count()
     total = counted.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     n, v = (total["n"] or 0) + texts, total["v"] + (texts > 0)
-    scores, end = piece_scores(counted, texts, pieces)
+    if isinstance(pieces, dict):
+        scores, (end, more) = pieces, end_scores(n - texts, texts)
+    else:  # the end of a text is one of the learned pieces
+        (scores, end), more = piece_scores(counted, texts, pieces), 0.0
     lattice = Lattice(scores)
 
     def base(c: int) -> float:
@@ -220,7 +247,7 @@ def scored(docs: DataFrame, learn: Column, pieces: list[str]) -> DataFrame:
     def score_words(batches):
         for batch in batches:
             words, counts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            found = lattice.log_probabilities([w.decode() for w in words]) / math.log(10)
+            found = (lattice.log_probabilities([w.decode() for w in words]) + more) / math.log(10)
             for word, c, score in zip(words, counts, found.tolist()):
                 yield {"word": word, "c": c, "base": base(c), "score": score}
 

@@ -260,6 +260,29 @@ def test_word_scores_equal_plain_counts(spark, odd, monkeypatch, frequent):
     assert all(r["train_tokens"] == n and r["score"] < 0 for r in rows)
 
 
+def test_given_piece_scores_are_kept(spark):
+    """Each text's score is the sum over all ways to cut it, with the probabilities that came with the pieces."""
+    pieces = likelihood.usable_pieces({"▁": -1.5, "▁a": -2.5, "a": -2.25, "ab": -3.5, "b": -2.75, "a▁b": -1.25, "<0x41>": 0.0})
+    assert "a▁b" not in pieces and pieces["<0x41>"] == pieces["<0xFF>"] == -3.5 - likelihood.UNKNOWN
+    assert likelihood.usable_pieces({"b": -1.0, "a": 0.0, "<0x41>": 0.0}) == ["a", "<0x41>", "b"]  # ranks, not probabilities
+    texts = ["a ab  abab", "", None, "ba A", "aé", "a", "a"]
+    words = [WORDS((t or "").lower()) for t in texts]
+    n_words, n_texts = sum(map(len, words[:5])), 5
+
+    def total(rest):
+        if not rest:
+            return 1.0
+        ways = [math.exp(s) * total(rest[len(p):]) for p, s in pieces.items() if rest.startswith(p)]
+        if rest[0] not in pieces:
+            ways.append(math.exp(pieces["<0xFF>"] * len(rest[0].encode())) * total(rest[1:]))
+        return sum(ways)
+
+    end, more = ((n + .01) / (n_words + n_texts + .02) for n in (n_texts, n_words))
+    got = likelihood.scored(documents(spark, [(i, t, "s") for i, t in enumerate(texts)]), F.col("doc_id") < 5, pieces).collect()
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx({
+        i: math.log10(end) + sum(math.log10(more * total("▁" + w)) for w in ws) for i, ws in enumerate(words)})
+
+
 def test_likelihood_prefers_the_language_it_learned(spark):
     r = random.Random(3)
     real = [" ".join(r.choices("the sample was taken from water at the site in spring".split(), k=30)) for _ in range(60)]
