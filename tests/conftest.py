@@ -75,3 +75,8 @@ def assert_same_rows(spark_df, sql: str, scale: str):
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"
+
+
+def plan_lines(df):
+    """The physical plan as Spark prints it, one operator per line."""
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -8,7 +8,7 @@ import statistics
 
 from hydrolens import schemas
 from hydrolens.operators import nearby, notes, shifts
-from tests.conftest import normalized
+from tests.conftest import normalized, plan_lines
 from tests.test_cleaning import NOON, sample
 
 #: Metres of one degree of latitude.
@@ -79,3 +79,17 @@ def test_neighbours_match_a_plain_search(spark):
         got = nearby.neighbour_temperatures(*tables, radius, hours)
         assert found(got) == normalized(want)
         assert sum(row["vizinhas"] for row in got.collect()) % 2 == 0
+
+
+def test_samples_of_a_busy_place_are_not_paired(spark):
+    """Two sites at one point, each with a sample every few seconds of a day."""
+    n = 4000
+    samples = [sample(i, i % 2, NOON + dt.timedelta(seconds=10 * i), water=20.0 + i % 2 + i % 7) for i in range(n)]
+    locais = [(0, 10.0, 20.0, None), (1, 10.0, 20.0, None)]
+    got = nearby.neighbour_temperatures(spark.createDataFrame(samples, schemas.COLETAS),
+                                        spark.createDataFrame(locais, schemas.LOCAIS))
+    assert not any("Join" in line and "trecho" in line for line in plan_lines(got))
+    rows = {r["coleta_id"]: r for r in got.collect()}
+    assert len(rows) == n and all(r["vizinhas"] == n // 2 for r in rows.values())
+    other = [statistics.median(s[7] for s in samples if s[1] != site) for site in (0, 1)]
+    assert all(r["mediana_vizinhas"] == other[i % 2] for i, r in rows.items())
