@@ -7,18 +7,21 @@ size is under the broadcast threshold (and adaptive execution re-checks the
 size at run time), and otherwise falls back to a sort-merge join whose
 skewed partitions (one site may receive a third of all samples) adaptive
 execution splits.  The photo join is keyed by the unique sample id, so it
-shuffles evenly.  Site categories and direct-view links are computed on the
-small side of each join, before the join multiplies rows.
+shuffles evenly.  It comes first: site columns and direct-view links are added
+to its result, so they are not shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolens import schemas
 from hydrolens.functions.categories import site_category
 from hydrolens.functions.links import direct_view_url
+from hydrolens.session import saved
 
 
 def join_sites(coletas: DataFrame, locais: DataFrame) -> DataFrame:
@@ -44,9 +47,8 @@ def join_photos(samples: DataFrame, fotos: DataFrame) -> DataFrame:
 
 def sample_view(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> DataFrame:
     """The 16-column sample view: one row per (sample, photo link)."""
-    joined = join_photos(join_sites(coletas, locais),
-                         fotos.select("coleta_id", "url_foto"))
-    return joined.select(*schemas.VIEW_COLUMNS)
+    sites = locais.select("local_id", "latitude", "longitude", "descricao_local")
+    return join_photos(coletas, fotos.select("coleta_id", "url_foto")).join(sites, "local_id").select(*schemas.VIEW_COLUMNS)
 
 
 def enrich_samples(view: DataFrame) -> DataFrame:
@@ -70,15 +72,28 @@ def categorized_sites(locais: DataFrame) -> DataFrame:
 def enriched_view(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> DataFrame:
     """The 18-column enriched view, equal to ``enrich_samples(sample_view(...))``.
 
-    The category is derived per site and the direct-view link per photo row
-    before the joins, so the fact rows only carry the results.
+    The category is derived once per site.
     """
     sites = categorized_sites(locais).select(
         "local_id", "latitude", "longitude", "descricao_local", "local_categoria")
-    photos = fotos.select("coleta_id", "url_foto",
-                          direct_view_url(F.col("url_foto")).alias("url_foto_view"))
-    samples = coletas.join(sites, "local_id", "inner")
-    return samples.join(photos, "coleta_id", "left").select(*schemas.ENRICHED_COLUMNS)
+    rows = join_photos(coletas, fotos.select("coleta_id", "url_foto")).join(sites, "local_id")
+    return rows.withColumn("url_foto_view", direct_view_url(F.col("url_foto"))).select(*schemas.ENRICHED_COLUMNS)
+
+
+def numbered_view(coletas: DataFrame, locais: DataFrame, fotos: DataFrame,
+                  number: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The enriched view with the ``posicao`` that ``number`` adds to rows.
+
+    ``number`` gets samples with ``url_foto`` and ``local_categoria``.  What
+    else the view tells of a site is added afterwards, so that sorting does
+    not move it.
+    """
+    sites = saved(categorized_sites(locais).select("local_id", "latitude", "longitude", "descricao_local", "local_categoria")
+                  .withColumn("_site", F.monotonically_increasing_id()), "numbered-sites")
+    rows = join_photos(coletas, fotos.select("coleta_id", "url_foto")).join(
+        sites.select("local_id", "local_categoria", "_site"), "local_id").drop("local_id")
+    return (number(rows).join(sites.select("_site", "latitude", "longitude", "descricao_local"), "_site")
+            .withColumn("url_foto_view", direct_view_url(F.col("url_foto"))).select(*schemas.ENRICHED_COLUMNS, "posicao"))
 
 
 def photo_summary(fotos: DataFrame) -> DataFrame:

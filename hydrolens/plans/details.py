@@ -18,7 +18,8 @@ FROM ({ENRICHED_SQL})"""
 
 def newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched view numbered newest first."""
-    return ordering.newest_first(enriched(spark, source_dir))
+    s = sources(spark, source_dir)
+    return view.numbered_view(s.coletas, s.locais, s.fotos, ordering.newest_first)
 
 
 _SITE_RANK_SQL = """CASE local_categoria WHEN 'Prédio 1' THEN 1 WHEN 'Prédio 2' THEN 2

@@ -8,10 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hydrolens.operators import distributions, ordering
+from hydrolens import schemas
+from hydrolens.operators import distributions, ordering, view
 from hydrolens.operators.ordering import number_bucket
 from hydrolens.plans import details, overview, quality
 from tests.conftest import assert_same_rows, data_dir
+from tests.test_edge_cases import coletas_df
 
 CASES = [
     (details.newest_first, details.NEWEST_FIRST_POSITIONS_SQL),
@@ -70,3 +72,18 @@ def test_labels_keep_the_clock_time_in_any_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert label == "  #01 | 10/03/2024 02:30 | Copa"
+
+
+@pytest.mark.parametrize("number", [ordering.newest_first, ordering.sort_by_site_order])
+def test_numbering_moves_only_what_it_needs(spark, number):
+    """Site columns and direct links are added to numbered rows; a site id that repeats gives a row each time."""
+    tables = (coletas_df(spark, [{"coleta_id": i, "local_id": i % 4} for i in range(12)]),
+              spark.createDataFrame([(0, 1.0, 2.0, "Anexo I"), (1, 1.0, 2.0, "Torre 2"), (1, 3.0, 2.0, None), (2, None, None, "x")], schemas.LOCAIS),
+              spark.createDataFrame([(1, "https://drive.google.com/open?id=u"), (1, "v"), (5, None)], schemas.FOTOS))
+    moved = []
+    got = view.numbered_view(*tables, lambda rows: moved.append(set(rows.columns)) or number(rows))
+    assert not moved[0] & {"latitude", "longitude", "descricao_local", "url_foto_view"}
+    want = view.enriched_view(*tables)
+    assert got.columns == [*want.columns, "posicao"]
+    assert sorted(map(repr, got.drop("posicao").collect())) == sorted(map(repr, want.collect()))
+    assert sorted(r["posicao"] for r in got.collect()) == list(range(want.count()))
