@@ -33,7 +33,8 @@ FROM ({ENRICHED_SQL})"""
 
 def sort_by_site_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched view numbered in the business order of site categories."""
-    return ordering.sort_by_site_order(enriched(spark, source_dir))
+    s = sources(spark, source_dir)
+    return view.numbered_view(s.coletas, s.locais, s.fotos, ordering.sort_by_site_order)
 
 
 _LABEL_SQL = """'  #' || printf('%02d', coleta_id) || ' | '
