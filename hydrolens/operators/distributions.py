@@ -97,11 +97,15 @@ def box_stats(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 
 def outliers(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Rows whose value lies strictly beyond 1.5 IQR outside the box of its group."""
+    """Rows whose value lies strictly beyond 1.5 IQR outside the box of its group.
+
+    The limits, one row per group, are written before rows meet them: their
+    size is known then, so few groups don't draw all rows into a few tasks.
+    """
     quart = exact_quantiles(values, [group_col], value_col)
     spread = F.lit(1.5) * (F.col("q3") - F.col("q1"))
     limits = quart.select(group_col, (F.col("q1") - spread).alias("_lo_lim"), (F.col("q3") + spread).alias("_hi_lim"))
-    joined = values.join(limits, group_col)
+    joined = values.join(saved(limits, "outlier-limits"), group_col)
     v = F.col(value_col)
     return joined.where((v < F.col("_lo_lim")) | (v > F.col("_hi_lim"))).drop("_lo_lim", "_hi_lim")
 

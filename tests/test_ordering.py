@@ -12,7 +12,7 @@ from hydrolens import schemas
 from hydrolens.operators import distributions, ordering, view
 from hydrolens.operators.ordering import number_bucket
 from hydrolens.plans import details, overview, quality
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, plan_lines
 from tests.test_edge_cases import coletas_df
 
 CASES = [
@@ -87,3 +87,11 @@ def test_numbering_moves_only_what_it_needs(spark, number):
     assert got.columns == [*want.columns, "posicao"]
     assert sorted(map(repr, got.drop("posicao").collect())) == sorted(map(repr, want.collect()))
     assert sorted(r["posicao"] for r in got.collect()) == list(range(want.count()))
+
+
+def test_outliers_are_found_where_rows_are(spark):
+    """Two groups must not draw all rows into two tasks."""
+    values = spark.createDataFrame([(g, float(x)) for g in "ab" for x in [*range(20), 500]], "g string, x double")
+    found = distributions.outliers(values, "g", "x")
+    assert not any("Exchange hashpartitioning" in line for line in plan_lines(found))
+    assert sorted(map(tuple, found.collect())) == [("a", 500.0), ("b", 500.0)]
