@@ -51,11 +51,15 @@ def checked_samples(coletas: DataFrame, locais: DataFrame) -> DataFrame:
     Adds ``original_id`` (the first of equal entries, null if it is the first
     itself), ``canonico`` (the site that stands for its site, null if that is
     unknown) and ``classe_padrao`` (the standard spelling of its pH class, null if none).
+
+    What the rules found is written first.  Its size is known then, and as long
+    as it is small the samples stay where they are and are not shuffled.
     """
-    spellings = quality.carac_ph_variants(coletas).select("carac_ph", "classe_padrao")
+    spellings = saved(quality.carac_ph_variants(coletas).select("carac_ph", "classe_padrao"), "ph-spellings")
+    repeated = saved(quality.duplicate_sample_entries(coletas), "repeated-entries")
+    sites = saved(standing_sites(locais), "standing-sites")
     standard = F.when(F.col("carac_ph").isin(PH_CLASSES), F.col("carac_ph")).otherwise(F.col("classe_padrao"))
-    return (coletas.join(quality.duplicate_sample_entries(coletas), "coleta_id", "left")
-            .join(standing_sites(locais), "local_id", "left").join(spellings, "carac_ph", "left")
+    return (coletas.join(repeated, "coleta_id", "left").join(sites, "local_id", "left").join(spellings, "carac_ph", "left")
             .select(*coletas.columns, "original_id", "canonico", standard.alias("classe_padrao")))
 
 
@@ -107,7 +111,7 @@ def clean_tables(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> Cle
     samples that are unknown or removed (``sem_amostra``) go.
 
     ``coletas`` also gets ``links_foto``, its number of different links.
-    Samples are checked once; the result is written and feeds all outputs.
+    Samples are checked and links grouped once; the results are written and feed all outputs.
     """
     checked = saved(checked_samples(coletas, locais), "checked-samples")
     reason = (F.when(F.col("local_id").isNull(), "sem_local").when(F.col("canonico").isNull(), "local_desconhecido")
@@ -121,7 +125,7 @@ def clean_tables(coletas: DataFrame, locais: DataFrame, fotos: DataFrame) -> Cle
     photos = saved(fotos.select("coleta_id", "url_foto").join(owners, "coleta_id", "left")
                    .groupBy("dona", "url_foto", "coleta_id").agg(F.count(F.lit(1)).alias("linhas")), "owned-photos")
     found = photos.where("dona IS NOT NULL AND url_foto IS NOT NULL")
-    links = found.groupBy(F.col("dona").alias("coleta_id"), "url_foto").agg(F.sum("linhas").alias("linhas"))
+    links = saved(found.groupBy(F.col("dona").alias("coleta_id"), "url_foto").agg(F.sum("linhas").alias("linhas")), "photo-links")
     lost = (photos.where("dona IS NULL OR url_foto IS NULL")
             .select("coleta_id", "url_foto", "linhas",
                     F.when(F.col("dona").isNull(), "sem_amostra").otherwise("sem_link").alias("motivo"))

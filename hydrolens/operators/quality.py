@@ -1,7 +1,7 @@
 """Data-quality checks: duplicates, impossible readings, late entries, spellings.
 
-Duplicate detection groups rows by all compared columns in one hash
-aggregation (partial aggregation first, so even a very common duplicate is
+Duplicate detection groups rows by the compared columns, or hashes of them, in
+one aggregation (partial aggregation first, so even a very common duplicate is
 combined map-side) and then joins only the duplicated groups back.
 Spelling normal forms need Unicode normalisation, which Spark SQL lacks;
 they are computed by an Arrow-batched pandas UDF over the *distinct*
@@ -35,17 +35,17 @@ def duplicate_sample_entries(coletas: DataFrame) -> DataFrame:
     """Samples typed in twice: every later copy with the id of the first.
 
     Rows are equal when all twelve columns other than the id are equal,
-    null matching null.  The duplicated groups (with their smallest id) are
-    found by aggregation and joined back null-safely on the twelve columns.
+    null matching null.  Two 64-bit hashes stand for the twelve columns, so
+    only they and the id are sent to where equal rows meet.
     """
     fields = [c for c in schemas.COLETAS.fieldNames() if c != "coleta_id"]
-    groups = (coletas.groupBy(*fields)
-              .agg(F.min("coleta_id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
+    # hashes skip nulls, so where they are is hashed as well
+    content = [*fields, *[F.col(c).isNull() for c in fields]]
+    keyed = coletas.select("coleta_id", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+    groups = (keyed.groupBy("_a", "_b").agg(F.min("coleta_id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= 2).drop("_n"))
-    cond = [coletas[c].eqNullSafe(groups[c]) for c in fields]
-    joined = coletas.join(groups, cond, "inner")
-    return joined.where(coletas["coleta_id"] != groups["original_id"]).select(
-        coletas["coleta_id"], groups["original_id"])
+    return keyed.join(groups, ["_a", "_b"]).where(F.col("coleta_id") != F.col("original_id")).select(
+        "coleta_id", "original_id")
 
 
 def _stripped_lower(col):

@@ -14,7 +14,7 @@ from hydrolens.operators.filters import Filters
 from hydrolens.plans import overview
 from hydrolens.plans.common import sources
 from hydrolens.sources import snapshots
-from tests.conftest import data_dir, normalized
+from tests.conftest import data_dir, normalized, plan_lines
 
 NOON = dt.datetime(2024, 5, 1, 12)
 
@@ -118,3 +118,11 @@ def test_any_filter_is_answered_from_the_daily_totals(spark, scale):
         assert answered.dtypes == direct.dtypes
         assert normalized(map(tuple, answered.collect())) == normalized(map(tuple, direct.collect())), chosen
     totals.unpersist()
+
+
+def test_checking_leaves_samples_where_they_are(spark):
+    """Copies are rare and sites few, so samples are not shuffled to meet them."""
+    coletas = spark.createDataFrame([sample(1), sample(2), sample(3, note="a", ph=None), sample(4, note=None, ph=None)], schemas.COLETAS)
+    checked = cleaning.checked_samples(coletas, spark.createDataFrame([(1, 1.0, 2.0, "Copa")], schemas.LOCAIS))
+    assert not any("Exchange hashpartitioning" in line for line in plan_lines(checked))
+    assert rows(checked, "coleta_id", "original_id", "canonico") == [(1, None, 1), (2, 1, 1), (3, None, 1), (4, None, 1)]
