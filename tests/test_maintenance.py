@@ -65,3 +65,8 @@ def test_a_failed_write_leaves_the_state_before_it(spark, merged, written_before
         maintenance.merge_view(broken, sites, spark.createDataFrame([], schemas.FOTOS), merged.root, bits=3)
     assert maintenance.read_merged_view(spark, merged.root).count() == before
     merged(photos=[(2, "w")])
+
+
+def test_small_buckets_are_single_files(merged, tmp_path):
+    assert merged() == [0, 1, 2, 3, 4]
+    assert len(list(tmp_path.glob("view/rows/*/*/*.parquet"))) == 5
