@@ -68,6 +68,22 @@ def test_log_in_portions_equals_a_replay(spark, monkeypatch, tmp_path):
         changes.IDS[e[2]]] is None for e in log)
 
 
+def test_a_new_copy_is_written_once_with_the_log_applied(spark, tmp_path):
+    root = tmp_path / "current"
+    log = spark.createDataFrame([entry(1, "coletas", "excluir", 2), entry(2, "fotos", "gravar", 1, url="y"), entry(3, "outra", "gravar", 1)],
+                                schemas.ALTERACOES)
+    tables = Sources(coletas=spark.createDataFrame([(i, 1, DAY) + (None,) * 10 for i in (1, 2, 3)], schemas.COLETAS),
+                     fotos=spark.createDataFrame([(1, "x"), (3, None), (9, "z")], schemas.FOTOS),
+                     locais=spark.createDataFrame([(1, 0.0, 0.0, "a")], schemas.LOCAIS), name="t")
+    for _ in range(2):  # the second delivery changes nothing
+        view = history.apply_change_log(spark, tables, log, str(root))
+        assert normalized((r["coleta_id"], r["url_foto"]) for r in view.collect()) == normalized([(1, "x"), (1, "y"), (3, None)])
+    assert normalized(map(tuple, changes.read_current(spark, str(root), "fotos").collect())) == normalized(
+        [(1, "x"), (1, "y"), (3, None), (9, "z")])
+    assert changes.read_set_aside(spark, str(root)).count() == 1
+    assert all(len(list((root / "rows").glob(f"{table}-*"))) == 1 for table in ("coletas", "fotos", "view"))
+
+
 def test_a_portion_rewrites_only_what_it_touches(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(changes, "IDS_BITS", 3)
     rows = [(i, 1 if i < 32 else 2, DAY) + (None,) * 10 for i in range(64)]
