@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from hydrolens import schemas
 from hydrolens.functions.classify import PH_CLASSES
 from hydrolens.operators.ordering import id_bucket, previous_max
+from hydrolens.session import saved
 
 
 def duplicate_photo_rows(fotos: DataFrame) -> DataFrame:
@@ -36,14 +37,16 @@ def duplicate_sample_entries(coletas: DataFrame) -> DataFrame:
 
     Rows are equal when all twelve columns other than the id are equal,
     null matching null.  Two 64-bit hashes stand for the twelve columns, so
-    only they and the id are sent to where equal rows meet.
+    only they and the id are sent to where equal rows meet.  The groups found
+    are written first: as long as they are few, samples are looked up in them
+    without being sent again.
     """
     fields = [c for c in schemas.COLETAS.fieldNames() if c != "coleta_id"]
     # hashes skip nulls, so where they are is hashed as well
     content = [*fields, *[F.col(c).isNull() for c in fields]]
     keyed = coletas.select("coleta_id", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
-    groups = (keyed.groupBy("_a", "_b").agg(F.min("coleta_id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).drop("_n"))
+    groups = saved(keyed.groupBy("_a", "_b").agg(F.min("coleta_id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") >= 2).drop("_n"), "equal-entries")
     return keyed.join(groups, ["_a", "_b"]).where(F.col("coleta_id") != F.col("original_id")).select(
         "coleta_id", "original_id")
 

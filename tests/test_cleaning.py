@@ -101,6 +101,9 @@ def test_episodes_match_a_plain_walk(spark):
     got = episodes.alert_episodes(spark.createDataFrame(samples, schemas.COLETAS))
     assert normalized(tuple(r) for r in got.collect()) == normalized(plain_episodes(samples))
     assert episodes.alert_episodes(spark.createDataFrame([], schemas.COLETAS)).count() == 0
+    plan = plan_lines(got)
+    last = max(i for i, line in enumerate(plan) if "Exchange" in line)
+    assert not any("Generate" in line for line in plan[last:])  # samples move as they are, not once for each warning
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
