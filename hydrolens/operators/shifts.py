@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.operators.episodes import DAYS_BITS
-from hydrolens.operators.ordering import running_sums
 from hydrolens.session import saved
 
 #: Splits whose remainders differ by less than this share of the total are equally good.
@@ -23,25 +22,37 @@ def ph_shifts(samples: DataFrame, least: int = 10) -> DataFrame:
 
     With C the sum of deviations from the site's mean over the first i of n
     samples, a split there lowers the squared error by C² n / (i (n - i)).  So
-    one running sum, carried from one stretch of days to the next, rates every
-    split, and no site has to fit into one task.
+    a running sum rates every split.  Each sample moves once, to its stretch of
+    days, where it meets what earlier stretches come to; only the best splits
+    of a stretch go on, and no site has to fit into one task.
     """
     rows = samples.where("ph IS NOT NULL AND data_hora IS NOT NULL AND local_id IS NOT NULL").select(
-        "local_id", "coleta_id", "data_hora", "ph")
-    sites = rows.groupBy("local_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("ph").alias("media"), (F.var_pop("ph") * F.count(F.lit(1))).alias("total"),
-        F.min("ph").alias("menor"), F.max("ph").alias("maior")).where((F.col("n") >= 2 * least) & (F.col("menor") < F.col("maior")))
-    placed = rows.join(sites.drop("menor", "maior"), "local_id").select(
-        "local_id", "n", "media", "total", F.struct("data_hora", "coleta_id").alias("ordem"),
-        F.lit(1).cast("long").alias("um"), (F.col("ph") - F.col("media")).alias("desvio"))
-    summed = running_sums(placed, "ordem", ["um", "desvio"],
-                          F.shiftright(F.unix_date(F.to_date("ordem.data_hora")), DAYS_BITS), ["local_id"])
-    earlier, later = F.col("cum_um") - 1, F.col("n") - F.col("cum_um") + 1
-    before = F.col("cum_desvio") - F.col("desvio")
-    splits = saved(summed.where((earlier >= least) & (later >= least)).select(
-        "local_id", "total", "ordem", earlier.alias("amostras_antes"), later.alias("amostras_depois"),
+        "local_id", F.shiftright(F.unix_date(F.to_date("data_hora")), DAYS_BITS).alias("_days"), "coleta_id", "data_hora", "ph")
+    site, stretch = Window.partitionBy("local_id"), Window.partitionBy("local_id", "_days")
+    past = site.orderBy("_days").rowsBetween(Window.unboundedPreceding, -1)
+    size, off = F.col("_n"), F.col("_media") - F.col("media")
+    stretches = saved(
+        rows.groupBy("local_id", "_days").agg(
+            F.count(F.lit(1)).alias("_n"), F.avg("ph").alias("_media"), F.var_pop("ph").alias("_var"), F.min("ph").alias("_menor"),
+            F.max("ph").alias("_maior"))
+        .withColumns({"n": F.sum("_n").over(site), "varia": F.min("_menor").over(site) < F.max("_maior").over(site)})
+        .where((F.col("n") >= 2 * least) & F.col("varia")).withColumn("media", F.sum(size * F.col("_media")).over(site) / F.col("n"))
+        .select("local_id", "_days", "n", "media", F.sum(size * (F.col("_var") + off * off)).over(site).alias("total"),
+                F.coalesce(F.sum("_n").over(past), F.lit(0)).alias("_rows"),
+                F.coalesce(F.sum(size * off).over(past), F.lit(0.0)).alias("_desvio")), "ph-stretches")
+
+    upto = stretch.orderBy("data_hora", "coleta_id")
+    deviation = F.col("ph") - F.col("media")
+    summed = rows.join(stretches, ["local_id", "_days"]).withColumns({
+        "amostras_antes": F.col("_rows") + F.row_number().over(upto) - 1,
+        "_soma": F.col("_desvio") + F.coalesce(F.sum(deviation).over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))})
+    earlier, later, before = F.col("amostras_antes"), F.col("n") - F.col("amostras_antes"), F.col("_soma")
+    rated = summed.where((earlier >= least) & (later >= least)).select(
+        "local_id", "_days", "total", F.struct("data_hora", "coleta_id").alias("ordem"), earlier, later.alias("amostras_depois"),
         (F.col("media") + before / earlier).alias("ph_antes"), (F.col("media") - before / later).alias("ph_depois"),
-        (before * before * F.col("n") / (earlier * later)).alias("ganho")), "ph-splits")
+        (before * before * F.col("n") / (earlier * later)).alias("ganho"))
+    splits = saved(rated.withColumn("_maior", F.max("ganho").over(stretch)).where(
+        F.col("ganho") >= F.col("_maior") - TIE * F.col("total")).drop("_days", "_maior"), "ph-splits")
     best = splits.groupBy("local_id").agg(F.max("ganho").alias("maior"))
     found = splits.join(best, "local_id").where(F.col("ganho") >= F.col("maior") - TIE * F.col("total"))
     first = found.groupBy("local_id").agg(F.min_by(

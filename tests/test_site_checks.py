@@ -47,6 +47,8 @@ def test_shift_is_the_split_with_the_smallest_remainder(spark):
     assert len(want) == 3 and [row[:5] for row in got] == [row[:5] for row in want]
     assert all(abs(a - b) < 1e-9 for x, y in zip(got, want) for a, b in zip(x[5:], y[5:]))
     assert shifts.ph_shifts(spark.createDataFrame([], schemas.COLETAS)).count() == 0
+    splits = spark.read.parquet(*shifts.ph_shifts(spark.createDataFrame(samples, schemas.COLETAS), 5).inputFiles())
+    assert splits.count() < len(samples) / 10  # only the best of each stretch are written
 
 
 def test_words_are_told_by_letters_alone(spark):
