@@ -87,8 +87,9 @@ def newest_sample_records(spark: SparkSession, source_dir: str, newest: int = 10
     The view is published in order of its ids with an index.  The newest ids
     come from two of its columns, and their rows from the row groups that hold them.
     """
-    root = output_root(spark, source_dir, "indexed_view")
-    indexed.publish_indexed(enriched(spark, source_dir), root, "coleta_id")
+    s, root = sources(spark, source_dir), output_root(spark, source_dir, "indexed_view")
+    rows = view.enrich_samples(view.sample_view_by_id(s.coletas, s.locais, s.fotos, in_order=True))
+    indexed.publish_indexed(rows, root, "coleta_id", in_ranges=True)
     times = snapshots.read_version(spark, snapshots.latest_version(spark, root)).where("data_hora IS NOT NULL")
     ids = (times.select("data_hora", "coleta_id").distinct()
            .orderBy(F.desc("data_hora"), F.desc("coleta_id")).limit(newest).collect())

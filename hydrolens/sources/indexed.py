@@ -20,13 +20,15 @@ GROUP_BYTES = 16 << 20
 LISTED_VALUES = 10
 
 
-def publish_indexed(rows: DataFrame, root: str, key: str, group_bytes: int = GROUP_BYTES) -> snapshots.Version:
+def publish_indexed(rows: DataFrame, root: str, key: str, group_bytes: int = GROUP_BYTES,
+                    in_ranges: bool = False) -> snapshots.Version:
     """Publish ``rows`` as a new version that :func:`find_rows` can search by ``key``.
 
     Rows are dealt to tasks by ranges of the key, which Spark samples first, so
-    ids with wide gaps make no uneven files.  Null keys come first.
+    ids with wide gaps make no uneven files.  Null keys come first.  Rows that
+    lie ``in_ranges`` of the key already are only sorted.
     """
-    ordered = rows.repartitionByRange(key).sortWithinPartitions(key)
+    ordered = (rows if in_ranges else rows.repartitionByRange(key)).sortWithinPartitions(key)
     return snapshots.publish(ordered, root, options={
         f"parquet.bloom.filter.enabled#{key}": "true", "parquet.block.size": str(group_bytes)})
 
