@@ -21,10 +21,12 @@ batches with smaller ids only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hydrolens import schemas
@@ -236,23 +238,35 @@ def dedupe_samples_stream(spark: SparkSession, coletas_folder: str, root: str, c
                           files_per_batch: int | None = None) -> StreamingQuery:
     """Pass on each arriving sample unless an earlier one equals it in every field but the id.
 
-    Spark's state store keeps the first sample of each combination of fields
+    Spark's state store keeps the first id of each combination of fields
     (null equal to null).  A batch sees the combinations it touched; samples
     arrive in id order, so those that are new are the ones whose first id lies
-    above all ids passed on before.
+    above all ids passed on before.  The combination itself holds the other
+    values.  Only the sign of a zero is lost in it and kept beside the id, so
+    the state has nothing twice and rows are grouped without sorting them.
     """
+    numbers = [f.name for f in schemas.COLETAS.fields if isinstance(f.dataType, T.DoubleType)]
+    minus = {c: 1 << i for i, c in enumerate(numbers)}
+
+    def value(column: str) -> Column:
+        kept = F.col(f"_{column}")
+        if column in minus:
+            kept = F.when((kept == 0) & (F.col("_minus").bitwiseAND(minus[column]) != 0), F.lit(-0.0)).otherwise(kept)
+        return kept.alias(column)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = read_batches(spark, f"{root}/last", before=batch_id)
         last = None if before is None else before.agg(F.max("coleta_id")).first()[0]
-        firsts = batch.select("first.*")
+        firsts = batch.select("coleta_id", *[value(c) for c in DEDUPE_FIELDS])
         write_batch(firsts if last is None else firsts.where(F.col("coleta_id") > last), f"{root}/kept", batch_id)
         kept = spark.read.schema(firsts.schema).parquet(_batch_path(f"{root}/kept", batch_id))
         write_batch(kept.agg(F.max("coleta_id").alias("coleta_id")), f"{root}/last", batch_id)
 
     stream = read_stream(spark, coletas_folder, "coletas", files_per_batch)
-    # the id comes first in the struct, and values keep their exact form in it
+    zeros = reduce(Column.__add__, [F.when((F.col(c) == 0) & (F.col(c).cast("string") == "-0.0"), bit).otherwise(0)
+                                    for c, bit in minus.items()])
     firsts = stream.groupBy(*[F.col(c).alias(f"_{c}") for c in DEDUPE_FIELDS]).agg(
-        F.min(F.struct("coleta_id", *DEDUPE_FIELDS)).alias("first"))
+        F.min("coleta_id").alias("coleta_id"), F.min_by(zeros, "coleta_id").alias("_minus"))
     return _run(firsts, handle, checkpoint, "update")
 
 

@@ -99,6 +99,16 @@ def test_dedupe_keeps_first_entry(spark, tmp_path):
     assert sorted(r.coleta_id for r in kept.collect()) == [1, 4]
 
 
+def test_dedupe_keeps_values_exactly(spark, tmp_path):
+    """A zero keeps the sign of the first entry, though both signs are equal."""
+    _arrive(spark, [{"coleta_id": 1, "ph": 7.0, "temp_ar_c": -0.0}, {"coleta_id": 2, "ph": 7.0, "temp_ar_c": 0.0},
+                    {"coleta_id": 3, "ph": -0.0, "temp_ar_c": 0.0}], str(tmp_path / "landing" / "c0"))
+    root = str(tmp_path / "dedupe")
+    streams.run_to_end(streams.dedupe_samples_stream(spark, f"{tmp_path}/landing/*", root, f"{root}/ckpt"))
+    kept = streams.read_batches(spark, f"{root}/kept").collect()
+    assert sorted((r.coleta_id, str(r.ph), str(r.temp_ar_c)) for r in kept) == [(1, "7.0", "-0.0"), (3, "-0.0", "0.0")]
+
+
 def test_running_counts_survive_restart(spark, tmp_path):
     landing, sites = tmp_path / "landing", tmp_path / "locais"
     spark.createDataFrame([(1, 1.0, 1.0, "Anexo 3"), (2, 1.0, 1.0, None)],
