Merged view: compare the sources once per load

Symptom: stream_sample_view reads all samples and photos so far four times for each load of new samples.
Evidence: over 3,000,000 samples in four loads it read 87.9 million rows; the comparison with the last state ran twice in each merge, and a restart merged once before and once after the new samples.
Fix: A merge writes its comparison, one row per bucket of ids, and uses it twice; it reads sources only in the range of ids that changed, and a job merges on its own only if it finds no new samples.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 1276 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 17.67 -> 9.60 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8085 -> 6499 s, shuffle 39.20 -> 39.20 GB, spill 0.18 -> 0.15 GB, read 110.40 -> 59.61 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1550 -> 1402 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 17.61 -> 9.57 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -20,6 +20,7 @@ batches with smaller ids only.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import reduce
 
@@ -92,12 +93,12 @@ def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: st
     Each batch adds its samples to those that arrived before and merges the
     view (:mod:`hydrolens.operators.maintenance`): samples arrive in id order,
     so it rewrites the newest bucket of ids and those whose sites or photos
-    changed.  The same merge runs when the job starts, so new sites and photos
-    take effect without a new sample.  A sample whose site is not known yet
+    changed.  A job that finds no new samples merges once as well, so new sites
+    and photos take effect without them.  A sample whose site is not known yet
     has no rows until the site is.  A replayed batch replaces its samples,
     and merging again changes nothing.
     """
-    root = output.rstrip("/")
+    root, samples_written = output.rstrip("/"), threading.Event()
 
     def merge() -> None:
         arrived = read_batches(spark, f"{root}/samples")
@@ -108,10 +109,15 @@ def sample_view_stream(spark: SparkSession, coletas_folder: str, locais_path: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/samples", batch_id)
+        samples_written.set()
         merge()
 
-    merge()
-    return _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
+    query = _run(read_stream(spark, coletas_folder, "coletas", files_per_batch), handle, checkpoint)
+    while query.isActive and not samples_written.wait(0.1):
+        pass
+    if not samples_written.is_set():
+        merge()
+    return query
 
 
 def read_sample_view(spark: SparkSession, output: str) -> DataFrame:

@@ -68,6 +68,33 @@ def test_a_failed_write_leaves_the_state_before_it(spark, merged, written_before
     merged(photos=[(2, "w")])
 
 
+def test_sources_are_read_once_to_compare_and_once_to_write(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sites, photos = spark.createDataFrame([(0, 1.0, 2.0, "a")], schemas.LOCAIS), spark.createDataFrame([], schemas.FOTOS)
+
+    def rows_read(samples):
+        before = read.value
+        maintenance.merge_view(coletas_df(spark, samples).mapInArrow(counted, schemas.COLETAS), sites, photos, str(tmp_path), bits=3)
+        return read.value - before
+
+    assert rows_read(SAMPLES) == 2 * len(SAMPLES)
+    assert rows_read(SAMPLES) == len(SAMPLES)
+    assert rows_read(SAMPLES[:-1]) == 2 * len(SAMPLES[:-1])
+
+
+def test_changes_far_apart_leave_buckets_between_them(merged):
+    """Ids may be negative, and the first and the last bucket change together."""
+    samples = [{"coleta_id": i, "local_id": 1} for i in (-9, -1, 0, 7, 8, 2**62)]
+    assert merged(samples) == [-2, -1, 0, 1, 2**59]
+    assert merged(samples, photos=[(1, "u"), (1, "u"), (-9, "v"), (2**62, "w")]) == [-2, 2**59]
+
+
 def test_small_buckets_are_single_files(merged, tmp_path):
     assert merged() == [0, 1, 2, 3, 4]
     assert len(list(tmp_path.glob("view/rows/*/*/*.parquet"))) == 5

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from hydrolens import schemas
 from hydrolens.streaming import jobs as streams
 from tests.test_edge_cases import coletas_df
@@ -56,6 +59,38 @@ def test_new_sites_and_photos_need_no_new_sample(spark, tmp_path):
     assert rows() == rows() == [(10, None), (11, "u"), (11, "v"), (12, None)]
 
 
+def test_each_load_is_merged_once(spark, tmp_path, monkeypatch):
+    merges, merge_view = [], streams.maintenance.merge_view
+    monkeypatch.setattr(streams.maintenance, "merge_view", lambda *tables: merges.append(merge_view(*tables)))
+    spark.createDataFrame([(1, 1.0, 1.0, "a")], schemas.LOCAIS).write.parquet(str(tmp_path / "locais"))
+    spark.createDataFrame([], schemas.FOTOS).write.parquet(str(tmp_path / "fotos"))
+    for i in range(2):
+        _arrive(spark, [{"coleta_id": i, "local_id": 1}], str(tmp_path / f"landing/c{i}"))
+        for _ in ("new samples", "none"):
+            streams.run_to_end(streams.sample_view_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/locais",
+                                                          f"{tmp_path}/fotos", f"{tmp_path}/out", f"{tmp_path}/ckpt"))
+    assert merges == [[0], [], [0], []]
+
+
+def test_new_photos_show_though_new_samples_cannot_be_read(spark, tmp_path):
+    """The unreadable file is made up for the test."""
+    spark.createDataFrame([(1, 1.0, 1.0, "a")], schemas.LOCAIS).write.parquet(str(tmp_path / "locais"))
+    spark.createDataFrame([(1, "u")], schemas.FOTOS).write.parquet(str(tmp_path / "fotos/p0"))
+    _arrive(spark, [{"coleta_id": 1, "local_id": 1}], str(tmp_path / "landing/c0"))
+
+    def run():
+        streams.run_to_end(streams.sample_view_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/locais",
+                                                      f"{tmp_path}/fotos/*", f"{tmp_path}/out", f"{tmp_path}/ckpt"))
+
+    run()
+    spark.createDataFrame([(1, "v")], schemas.FOTOS).write.parquet(str(tmp_path / "fotos/p1"))
+    (tmp_path / "landing/c1").mkdir()
+    (tmp_path / "landing/c1/broken.parquet").write_text("not a table")
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert sorted(r.url_foto for r in streams.read_sample_view(spark, f"{tmp_path}/out").collect()) == ["u", "v"]
+
+
 def _late_rows(spark, tmp_path, cuts):
     base = dt.datetime(2024, 1, 20)
     times = [base, base + dt.timedelta(days=3), base - dt.timedelta(days=5), None,
