@@ -25,7 +25,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -264,9 +264,9 @@ def dedupe_samples_stream(spark: SparkSession, coletas_folder: str, root: str, c
         before = read_batches(spark, f"{root}/last", before=batch_id)
         last = None if before is None else before.agg(F.max("coleta_id")).first()[0]
         firsts = batch.select("coleta_id", *[value(c) for c in DEDUPE_FIELDS])
-        write_batch(firsts if last is None else firsts.where(F.col("coleta_id") > last), f"{root}/kept", batch_id)
-        kept = spark.read.schema(firsts.schema).parquet(_batch_path(f"{root}/kept", batch_id))
-        write_batch(kept.agg(F.max("coleta_id").alias("coleta_id")), f"{root}/last", batch_id)
+        new, largest = firsts if last is None else firsts.where(F.col("coleta_id") > last), Observation()
+        write_batch(new.observe(largest, F.max("coleta_id").alias("coleta_id")), f"{root}/kept", batch_id)
+        write_batch(spark.createDataFrame([(largest.get["coleta_id"],)], "coleta_id bigint"), f"{root}/last", batch_id)
 
     stream = read_stream(spark, coletas_folder, "coletas", files_per_batch)
     zeros = reduce(Column.__add__, [F.when((F.col(c) == 0) & (F.col(c).cast("string") == "-0.0"), bit).otherwise(0)

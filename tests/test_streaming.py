@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from hydrolens import schemas
 from hydrolens.streaming import jobs as streams
@@ -144,6 +145,19 @@ def test_dedupe_keeps_values_exactly(spark, tmp_path):
     assert sorted((r.coleta_id, str(r.ph), str(r.temp_ar_c)) for r in kept) == [(1, "7.0", "-0.0"), (3, "-0.0", "0.0")]
 
 
+def test_dedupe_does_not_read_again_what_it_passed_on(spark, tmp_path, monkeypatch):
+    """Loads with new samples, with repeats only and without rows, each after a restart."""
+    root, read, parquet = str(tmp_path / "dedupe"), [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or parquet(self, *paths))
+    same = {"local_id": None, "ph": 7.0}
+    for i, rows in enumerate([[{"coleta_id": 1, **same}, {"coleta_id": 2, "ph": 8.0}], [{"coleta_id": 3, **same}], [],
+                              [{"coleta_id": 4, **same}, {"coleta_id": 5, "ph": 9.0}]]):
+        _arrive(spark, rows, str(tmp_path / f"landing/c{i}"))
+        streams.run_to_end(streams.dedupe_samples_stream(spark, f"{tmp_path}/landing/*", root, f"{root}/ckpt"))
+    assert read and not [path for path in read if "/kept" in path]
+    assert sorted(r.coleta_id for r in streams.read_batches(spark, f"{root}/kept").collect()) == [1, 2, 5]
+
+
 def test_running_counts_survive_restart(spark, tmp_path):
     landing, sites = tmp_path / "landing", tmp_path / "locais"
     spark.createDataFrame([(1, 1.0, 1.0, "Anexo 3"), (2, 1.0, 1.0, None)],
